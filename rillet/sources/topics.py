@@ -64,14 +64,32 @@ def distinct_records(records: DataFrame, columns: list[str] | None = None) -> Da
     return records.select(*cols).distinct()
 
 
-def stream_records(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+def stream_path(path: str) -> str:
+    """A path Spark's file stream source accepts.
+
+    The file stream source lists a folder or a glob; a single landed file is
+    given as a glob that matches only that file.
+    """
+    if path.endswith(".parquet"):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read landed topic files as a stream, in arrival (file) order."""
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("latestFirst", "false")
+    """Read landed Parquet files as a stream, in arrival (file) order."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(stream_path(path))
+
+
+def stream_records(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read landed topic files as a stream of records."""
+    return stream_files(spark, path, RECORD_SCHEMA, max_files_per_trigger)
 
 
 def kafka_stream_options(
