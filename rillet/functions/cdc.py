@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.once import select_once
+
 CANAL_SCHEMA = "type string, table variant, data variant, es string, isDdl variant, _corrupt string"
 MAXWELL_SCHEMA = "type string, table variant, data variant, ts string, _corrupt string"
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
@@ -53,20 +55,19 @@ def with_canal_fields(records: DataFrame, keep: list[str]) -> DataFrame:
     array).
     """
     j = F.from_json(F.col("value"), CANAL_SCHEMA, JSON_OPTIONS)
-    parsed = records.select(*keep, j.alias("_m"))
+    parsed = select_once(records, keep, {"_m": j})
     m = F.col("_m")
     rows = F.try_variant_get(m["data"], "$", "array<variant>")
-    return parsed.select(
-        *keep,
-        is_json_object(m).alias("is_object"),
-        m["type"].alias("type"),
-        F.try_variant_get(m["table"], "$", "string").alias("table"),
-        (F.schema_of_variant(m["table"]) == F.lit("STRING")).alias("table_is_text"),
-        rows.alias("rows"),
-        F.when(rows.isNotNull(), F.size(rows)).cast("int").alias("data_size"),
-        F.try_variant_get(m["isDdl"], "$", "boolean").alias("is_ddl"),
-        F.when(m["es"].rlike(r"^-?[0-9]+$"), F.expr("try_cast(_m.es AS BIGINT)")).alias("commit_ms"),
-    ).withColumn("is_object", F.coalesce(F.col("is_object"), F.lit(False)))
+    return select_once(parsed, keep, {
+        "is_object": F.coalesce(is_json_object(m), F.lit(False)),
+        "type": m["type"],
+        "table": F.try_variant_get(m["table"], "$", "string"),
+        "table_is_text": F.schema_of_variant(m["table"]) == F.lit("STRING"),
+        "rows": rows,
+        "data_size": F.when(rows.isNotNull(), F.size(rows)).cast("int"),
+        "is_ddl": F.try_variant_get(m["isDdl"], "$", "boolean"),
+        "commit_ms": F.when(m["es"].rlike(r"^-?[0-9]+$"), F.expr("try_cast(_m.es AS BIGINT)")),
+    })
 
 
 def canal_reject_reason() -> Column:
@@ -89,18 +90,18 @@ def with_maxwell_fields(records: DataFrame, keep: list[str]) -> DataFrame:
     row_json has_row commit_ms``.
     """
     j = F.from_json(F.col("value"), MAXWELL_SCHEMA, JSON_OPTIONS)
-    parsed = records.select(*keep, j.alias("_m"))
+    parsed = select_once(records, keep, {"_m": j})
     m = F.col("_m")
-    row_json = variant_json(m["data"])
-    return parsed.select(
+    with_json = select_once(parsed, [*keep, "_m"], {"row_json": variant_json(m["data"])})
+    return with_json.select(
         *keep,
         F.coalesce(is_json_object(m), F.lit(False)).alias("is_object"),
         m["type"].alias("type"),
         F.try_variant_get(m["table"], "$", "string").alias("table"),
         (F.schema_of_variant(m["table"]) == F.lit("STRING")).alias("table_is_text"),
         m["data"].alias("row"),
-        row_json.alias("row_json"),
-        F.coalesce(row_json.startswith("{"), F.lit(False)).alias("has_row"),
+        "row_json",
+        F.coalesce(F.col("row_json").startswith("{"), F.lit(False)).alias("has_row"),
         F.when(m["ts"].rlike(r"^-?[0-9]+$"), F.expr("try_cast(_m.ts AS BIGINT)") * F.lit(1000)).alias("commit_ms"),
     )
 

@@ -18,12 +18,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.once import select_once
 from rillet.functions.timefmt import MAX_EVENT_MS, day_of, hour_of
 
 # Top-level fields read from an event. ``_corrupt`` receives the raw text of
 # a record the JSON reader could not parse.
 EVENT_SCHEMA = "common variant, ts string, page variant, start variant, _corrupt string"
 EVENT_SCHEMA_CORE = "common variant, ts string, _corrupt string"
+FAST_SCHEMA = (
+    "common struct<mid: string, uid: string, ar: string, ch: string, vc: string>, "
+    "ts string, _corrupt string"
+)
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 # Device fields of ``common`` carried into the device-day row, in row order.
@@ -54,26 +59,42 @@ def with_event_fields(records: DataFrame, tz: str = "UTC", keep: list[str] | Non
     Added columns: ``mid uid ar ch vc`` (text as sent), ``ts`` (long, null
     unless valid), ``dt`` and ``hr`` (event day and hour in ``tz``) and
     ``reason``. ``keep`` lists record columns to carry along.
+
+    Records are parsed with a flat struct schema first, which is the fast
+    path for well-formed events. The struct reader also gives up on a
+    well-formed event whose ``common`` is not an object; only those rare
+    records are parsed again with ``common`` as a variant, which tells a
+    malformed record apart from one without a device id.
     """
     keep = keep if keep is not None else ["partition", "offset"]
-    j = F.col("_ev")
-    parsed = records.select(*keep, parse_event(F.col("value")).alias("_ev"))
-
-    is_object = j.isNotNull() & j["_corrupt"].isNull()
-    ts_text = j["ts"]
-    ts_is_int = ts_text.rlike(r"^-?[0-9]+$")
-    ts_long = F.expr("try_cast(_ev.ts AS BIGINT)")
+    parsed = select_once(
+        records, keep,
+        {"_value": F.col("value"), "_fast": F.from_json(F.col("value"), FAST_SCHEMA, JSON_OPTIONS)},
+    )
+    fast = F.col("_fast")
+    retry = fast.isNull() | fast["_corrupt"].isNotNull()
+    slow = parse_event(F.col("_value"))
+
+    def pick(fast_value, slow_value):
+        return F.when(retry, slow_value).otherwise(fast_value)
+
+    is_object = pick(F.lit(True), F.coalesce(slow.isNotNull() & slow["_corrupt"].isNull(), F.lit(False)))
+    ts_text = pick(fast["ts"], slow["ts"])
+    fields = {
+        name: pick(fast["common"][name], variant_text(slow["common"], f"$.{name}"))
+        for name in COMMON_FIELDS
+    }
+    step = select_once(parsed, keep, {"_is_object": is_object, "_ts_text": ts_text, **fields})
+    ts_is_int = F.col("_ts_text").rlike(r"^-?[0-9]+$")
+    ts_long = F.expr("try_cast(_ts_text AS BIGINT)")
     in_range = ts_long.isNotNull() & (ts_long >= 0) & (ts_long < F.lit(MAX_EVENT_MS))
-    mid = variant_text(j["common"], "$.mid")
-
     reason = (
-        F.when(~is_object | is_object.isNull(), F.lit(REASON_MALFORMED))
-        .when(ts_text.isNull() | ~ts_is_int, F.lit(REASON_NO_TS))
+        F.when(~F.col("_is_object"), F.lit(REASON_MALFORMED))
+        .when(F.col("_ts_text").isNull() | ~ts_is_int, F.lit(REASON_NO_TS))
         .when(~in_range, F.lit(REASON_TS_OUT_OF_RANGE))
-        .when(mid.isNull(), F.lit(REASON_NO_MID))
+        .when(F.col("mid").isNull(), F.lit(REASON_NO_MID))
     )
-    fields = [variant_text(j["common"], f"$.{name}").alias(name) for name in COMMON_FIELDS]
-    out = parsed.select(*keep, *fields, F.when(in_range, ts_long).alias("ts"), reason.alias("reason"))
+    out = step.select(*keep, *COMMON_FIELDS, F.when(in_range, ts_long).alias("ts"), reason.alias("reason"))
     return out.withColumns(
         {
             "dt": F.when(F.col("reason").isNull(), day_of(F.col("ts"), tz)),

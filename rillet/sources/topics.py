@@ -49,7 +49,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_records(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """Read a landed topic table with the declared record schema."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(table_path(tables_dir, table))
+    return spread(spark.read.schema(RECORD_SCHEMA).parquet(table_path(tables_dir, table)))
+
+
+def spread(records: DataFrame) -> DataFrame:
+    """Give JSON parsing every core when a scan arrives in too few splits.
+
+    A large landed topic is many files and row groups, so its scan is
+    already parallel and is left alone (no extra shuffle). A scan with fewer
+    splits than the cluster has cores (one big row group) is hash-partitioned
+    by ``(partition, offset)``: deterministic under task retries, evenly
+    spread, and already clustered for the per-record de-duplication that
+    follows.
+    """
+    target = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= target:
+        return records
+    return records.repartition(target, "partition", "offset")
 
 
 def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
