@@ -185,6 +185,6 @@ def duplicate_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = ["event_log", "change_log", "maxwell_log"]
     recs = None
     for t in tables:
-        r = read_records(spark, tables_dir, t).select("topic", "partition", "offset")
+        r = read_records(spark, tables_dir, t, for_parsing=False).select("topic", "partition", "offset")
         recs = r if recs is None else recs.unionByName(r)
     return activity.landing_repeats(recs)

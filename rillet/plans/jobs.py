@@ -266,7 +266,7 @@ class RawLander:
 
 def maxwell_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the Maxwell feed's raw records unchanged, with positions per batch."""
-    records = read_records(spark, tables_dir, "maxwell_log")
+    records = read_records(spark, tables_dir, "maxwell_log", for_parsing=False)
     lander = RawLander(spark, records, out_dir or new_run_dir(spark, "maxwell-lander"), "maxwell_lander",
                        ["topic", "partition", "offset", "key", "value"], LANDED_SCHEMA)
     lander.run()

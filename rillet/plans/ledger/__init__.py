@@ -20,14 +20,14 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = None
     for t in TOPIC_TABLES:
-        r = read_records(spark, tables_dir, t)
+        r = read_records(spark, tables_dir, t, for_parsing=False)
         out = r if out is None else out.unionByName(r)
     return out
 
 
 def topic_scan(spark: SparkSession, tables_dir: str, table: str = "event_log") -> DataFrame:
     """One row per distinct record of a landed topic, with the record schema."""
-    return distinct_records(read_records(spark, tables_dir, table))
+    return distinct_records(read_records(spark, tables_dir, table, for_parsing=False))
 
 
 def midpoint_starts(records: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def topic_scan_from_offsets(
     no rows. Without ``starts``, each partition starts half way through its
     offset range.
     """
-    recs = read_records(spark, tables_dir, table)
+    recs = read_records(spark, tables_dir, table, for_parsing=False)
     start_df = offsets.starts_frame(spark, starts) if starts is not None else midpoint_starts(recs)
     return distinct_records(offsets.records_from(recs, start_df, unsaved="skip"))
 
@@ -68,7 +68,7 @@ def resume_ingest(
     partitions the group never saved. A group with no save at all starts at
     the latest position, so it gets nothing.
     """
-    recs = read_records(spark, tables_dir, table)
+    recs = read_records(spark, tables_dir, table, for_parsing=False)
     topic = _topic_name(recs)
     led = _ledger(spark, tables_dir)
     pos = offsets.positions(led.where((F.col("topic") == topic) & (F.col("group_id") == group_id)))
@@ -79,7 +79,7 @@ def resume_ingest(
 
 
 def offset_ranges(spark: SparkSession, tables_dir: str, table: str = "event_log") -> DataFrame:
-    return offsets.offset_ranges(read_records(spark, tables_dir, table))
+    return offsets.offset_ranges(read_records(spark, tables_dir, table, for_parsing=False))
 
 
 def offset_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def offset_commit(
     ledger. Returns the ledger after the save.
     """
     store = LedgerStore(spark, new_run_dir(spark, "ledger") + "/saves", base=_ledger(spark, tables_dir))
-    ranges = offsets.offset_ranges(read_records(spark, tables_dir, table))
+    ranges = offsets.offset_ranges(read_records(spark, tables_dir, table, for_parsing=False))
     store.save(offsets.batch_saves(ranges, group_id, run_no, batch_id))
     return store.read().select(*offsets.LEDGER_COLUMNS)
 

@@ -47,9 +47,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_records(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Read a landed topic table with the declared record schema."""
-    return spread(spark.read.schema(RECORD_SCHEMA).parquet(table_path(tables_dir, table)))
+def read_records(spark: SparkSession, tables_dir: str, table: str, for_parsing: bool = True) -> DataFrame:
+    """Read a landed topic table with the declared record schema.
+
+    ``for_parsing`` spreads a scan that arrives in too few splits (see
+    :func:`spread`); queries that only look at positions pass ``False``.
+    """
+    records = spark.read.schema(RECORD_SCHEMA).parquet(table_path(tables_dir, table))
+    return spread(records) if for_parsing else records
 
 
 def spread(records: DataFrame) -> DataFrame:
