@@ -29,13 +29,15 @@ def latest_writes(writes: DataFrame) -> DataFrame:
     )
 
 
-def apply_writes(index: DataFrame, writes: DataFrame) -> DataFrame:
+def apply_writes(index: DataFrame | None, writes: DataFrame) -> DataFrame:
     """Merge writes into the index by ``doc_id``.
 
     A write never replaces a document whose ``last_seq`` is greater or equal,
     so applying the same writes again changes nothing.
     """
     w = latest_writes(writes).alias("w")
+    if index is None:
+        return w.select("doc_id", *FIELDS, F.col("seq").alias("last_seq"))
     i = index.alias("i")
     joined = i.join(w, F.col("i.doc_id") == F.col("w.doc_id"), "full_outer")
     take = F.col("w.seq").isNotNull() & (F.col("i.last_seq").isNull() | (F.col("w.seq") > F.col("i.last_seq")))

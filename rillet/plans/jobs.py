@@ -136,18 +136,23 @@ def daily_bulk_sink(spark: SparkSession, tables_dir: str, batch_id: int = 0, out
 # --- Canal router -------------------------------------------------------------
 
 
-class CanalRouter:
-    """Routes inserted rows of Canal messages to ``ods_<table>`` destinations.
+class Router:
+    """Routes rows of change messages to ``ods_<table>`` destinations, resumably.
 
     Per batch: de-duplicate repeated landings, route valid inserts, write the
     rows under ``topic=<destination>/run_no=/batch_id=`` in one write,
     quarantine rejects, and only then save the batch's positions.
     """
 
-    def __init__(self, spark: SparkSession, records: DataFrame, out_dir: str, group_id: str = "canal_router",
+    def __init__(self, spark: SparkSession, records: DataFrame, out_dir: str, group_id: str,
+                 route, rejects, routed_schema: str, routed_columns: list[str],
                  base_ledger: DataFrame | None = None):
         self.spark = spark
         self.out_dir = out_dir
+        self.route = route
+        self.rejects = rejects
+        self.routed_schema = routed_schema
+        self.routed_columns = routed_columns
         self.store = LedgerStore(spark, f"{out_dir}/ledger", base_ledger)
         topic = records.select("topic").limit(1).first()
         self.topic = topic["topic"] if topic else ""
@@ -155,14 +160,9 @@ class CanalRouter:
 
     def handle(self, batch: DataFrame, key: BatchKey) -> None:
         recs = distinct_records(batch, ["partition", "offset", "value"])
-        routed = cdc.route_canal(recs).withColumns(
-            {"run_no": F.lit(key.run_no).cast("long"), "batch_id": F.lit(key.batch_id).cast("long")}
-        )
-        overwrite_partitions(routed, f"{self.out_dir}/routed", "topic", "run_no", "batch_id")
-        rejects = cdc.canal_rejects(recs).withColumns(
-            {"run_no": F.lit(key.run_no).cast("long"), "batch_id": F.lit(key.batch_id).cast("long")}
-        )
-        overwrite_partitions(rejects, f"{self.out_dir}/rejects", "run_no", "batch_id")
+        tag = {"run_no": F.lit(key.run_no).cast("long"), "batch_id": F.lit(key.batch_id).cast("long")}
+        overwrite_partitions(self.route(recs).withColumns(tag), f"{self.out_dir}/routed", "topic", "run_no", "batch_id")
+        overwrite_partitions(self.rejects(recs).withColumns(tag), f"{self.out_dir}/rejects", "run_no", "batch_id")
 
     def run(self, max_records: int | None = None, stop: dict[int, int] | None = None,
             fail_after_data: int | None = None) -> list[BatchKey]:
@@ -170,10 +170,50 @@ class CanalRouter:
 
     def routed(self) -> DataFrame:
         """Routed rows of committed batches."""
-        data = read_or_none(self.spark, f"{self.out_dir}/routed", ROUTED_SCHEMA)
+        data = read_or_none(self.spark, f"{self.out_dir}/routed", self.routed_schema)
         if data is None:
-            return self.spark.createDataFrame([], "partition int, offset long, pos int, topic string, value string")
-        return self.consumer.committed(data).select(*ROUTED_COLUMNS)
+            return self.spark.createDataFrame([], self.routed_schema).select(*self.routed_columns)
+        return self.consumer.committed(data).select(*self.routed_columns)
+
+
+class CanalRouter(Router):
+    def __init__(self, spark: SparkSession, records: DataFrame, out_dir: str, group_id: str = "canal_router",
+                 base_ledger: DataFrame | None = None):
+        super().__init__(spark, records, out_dir, group_id, cdc.route_canal, cdc.canal_rejects,
+                         ROUTED_SCHEMA, ROUTED_COLUMNS, base_ledger)
+
+
+MAXWELL_ROUTED_SCHEMA = "partition int, offset long, value string, topic string, run_no long, batch_id long"
+
+
+class MaxwellRouter(Router):
+    def __init__(self, spark: SparkSession, records: DataFrame, out_dir: str, group_id: str = "maxwell_router",
+                 base_ledger: DataFrame | None = None):
+        super().__init__(spark, records, out_dir, group_id, cdc.route_maxwell, cdc.maxwell_rejects,
+                         MAXWELL_ROUTED_SCHEMA, ["partition", "offset", "topic", "value"], base_ledger)
+
+
+def maxwell_parse_route(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Route Maxwell inserts to ``ods_<table>`` as a resumable job; returns the stored rows."""
+    router = MaxwellRouter(spark, read_records(spark, tables_dir, "maxwell_log"),
+                           out_dir or new_run_dir(spark, "maxwell-router"))
+    router.run()
+    return router.routed()
+
+
+def dau_index_documents(spark: SparkSession, tables_dir: str, tz: str = "UTC", out_dir: str | None = None) -> DataFrame:
+    """Device-day documents stored per daily collection, keyed by ``dt:mid``.
+
+    Each run replaces the collections it writes (``index_name=`` partitions),
+    so replaying a day never stores a device-day twice.
+    """
+    from rillet.plans.activity import dau_index_documents as documents
+
+    path = (out_dir or new_run_dir(spark, "dau-documents")) + "/documents"
+    overwrite_partitions(documents(spark, tables_dir, tz), path, "index_name")
+    return spark.read.schema("doc_id string, body string, index_name string").parquet(path).select(
+        "index_name", "doc_id", "body"
+    )
 
 
 def canal_routing_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

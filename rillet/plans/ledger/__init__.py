@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from rillet.operators import offsets
 from rillet.session import new_run_dir
 from rillet.sinks.ledger import LedgerStore
-from rillet.sources.topics import RECORD_COLUMNS, distinct_records, read_records, read_table
+from rillet.sources.topics import (
+    RECORD_COLUMNS,
+    RECORD_SCHEMA,
+    distinct_records,
+    read_records,
+    read_table,
+    stream_records,
+    table_path,
+)
 
 TOPIC_TABLES = ["event_log", "change_log", "maxwell_log"]
 
@@ -25,9 +33,28 @@ def _all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def topic_scan(spark: SparkSession, tables_dir: str, table: str = "event_log") -> DataFrame:
-    """One row per distinct record of a landed topic, with the record schema."""
-    return distinct_records(read_records(spark, tables_dir, table, for_parsing=False))
+def topic_scan(
+    spark: SparkSession, tables_dir: str, table: str = "event_log", streaming: bool = False,
+    out_dir: str | None = None, dedup_delay: str = "1 hour",
+) -> DataFrame:
+    """One row per distinct record of a landed topic, with the record schema.
+
+    With ``streaming`` the table is read as a stream and landed to Parquet;
+    repeated landings of a record (identical rows, same ``append_time``) are
+    dropped within an ``append_time`` watermark, so the state stays bounded.
+    """
+    if not streaming:
+        return distinct_records(read_records(spark, tables_dir, table, for_parsing=False))
+    out = out_dir or new_run_dir(spark, f"scan-{table}")
+    recs = stream_records(spark, table_path(tables_dir, table))
+    once = recs.withWatermark("append_time", dedup_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+    q = (
+        once.select(*RECORD_COLUMNS).writeStream.format("parquet")
+        .option("path", f"{out}/records").option("checkpointLocation", f"{out}/_checkpoints/records")
+        .trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    return spark.read.schema(RECORD_SCHEMA).parquet(f"{out}/records").select(*RECORD_COLUMNS)
 
 
 def midpoint_starts(records: DataFrame) -> DataFrame:

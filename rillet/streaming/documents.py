@@ -1,57 +1,35 @@
 """Continuous upserts into a keyed document index.
 
-The index is a Parquet table bucketed into ``bucket=`` partitions by a hash
-of ``doc_id``. Each micro-batch reduces its writes to the latest per key,
-reads only the buckets those keys fall in, merges, and replaces just those
-buckets. The merge only takes a write whose ``seq`` is greater than the
-document's ``last_seq``, so a replayed batch (``foreachBatch`` is
-at-least-once) changes nothing, and a batch interrupted half way converges
-when it is replayed.
+The index is a :class:`~rillet.sinks.keyed.BucketedTable` keyed by
+``doc_id``. Each micro-batch reduces its writes to the latest per key,
+merges them into only the buckets those keys fall in, and replaces just
+those buckets. The merge only takes a write whose ``seq`` is greater than
+the document's ``last_seq``, so a replayed batch (``foreachBatch`` is
+at-least-once) changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillet.operators import upsert
-from rillet.sinks.files import overwrite_partitions, read_or_none
+from rillet.sinks.keyed import BucketedTable
 
-INDEX_SCHEMA = (
-    "doc_id string, index_name string, id string, movie_name string, name string, last_seq long, bucket int"
-)
-
-
-def bucket_of(doc_id, buckets: int):
-    return F.pmod(F.xxhash64(doc_id), F.lit(buckets)).cast("int")
+INDEX_SCHEMA = "doc_id string, index_name string, id string, movie_name string, name string, last_seq long"
 
 
 class DocumentIndex:
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark = spark
-        self.path = path
-        self.buckets = buckets
-
-    def read(self) -> DataFrame | None:
-        return read_or_none(self.spark, self.path, INDEX_SCHEMA)
+        self.table = BucketedTable(spark, path, INDEX_SCHEMA, "doc_id", buckets)
 
     def initialize(self, store: DataFrame) -> None:
         """Load the stored documents, unless the index already exists."""
-        if self.read() is not None:
-            return
-        idx = upsert.index_from_store(store).withColumn("bucket", bucket_of(F.col("doc_id"), self.buckets))
-        overwrite_partitions(idx, self.path, "bucket")
+        if self.table.read() is None:
+            self.table.merge(upsert.index_from_store(store), lambda current, new: new)
 
     def apply(self, writes: DataFrame) -> None:
-        latest = upsert.latest_writes(writes).withColumn("bucket", bucket_of(F.col("doc_id"), self.buckets))
-        latest = latest.checkpoint()
-        touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = self.read().where(F.col("bucket").isin(touched)).drop("bucket")
-        merged = upsert.apply_writes(current, latest.drop("bucket"))
-        merged = merged.withColumn("bucket", bucket_of(F.col("doc_id"), self.buckets)).checkpoint()
-        overwrite_partitions(merged, self.path, "bucket")
+        latest = upsert.latest_writes(writes)
+        self.table.merge(latest, lambda current, new: upsert.apply_writes(current, new))
 
     def documents(self) -> DataFrame:
-        return self.read().select(*upsert.INDEX_COLUMNS)
+        return self.table.rows().select(*upsert.INDEX_COLUMNS)

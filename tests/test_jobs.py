@@ -139,3 +139,20 @@ def test_offset_commit_twice_gives_same_ledger(spark, odd):
     a = rows_of(L.offset_commit(spark, odd, run_no=7, batch_id=1))
     b = rows_of(L.offset_commit(spark, odd, run_no=7, batch_id=1))
     assert a == b
+
+
+def test_maxwell_router_job_matches_reference(spark, odd, scratch):
+    routed = J.maxwell_parse_route(spark, odd, out_dir=os.path.join(scratch, "mx"))
+    assert_same(routed, odd, CR.MAXWELL_PARSE_ROUTE, ("value",))
+
+
+def test_index_documents_replay_replaces(spark, odd, scratch):
+    out = os.path.join(scratch, "docs")
+    J.dau_index_documents(spark, odd, out_dir=out)
+    assert_same(J.dau_index_documents(spark, odd, out_dir=out), odd, AR.DAU_INDEX_DOCUMENTS)
+
+
+def test_topic_scan_streaming_equals_batch(spark, odd, scratch):
+    from rillet.plans.ledger import reference_sql as LR
+
+    assert_same(L.topic_scan(spark, odd, streaming=True, out_dir=os.path.join(scratch, "scan")), odd, LR.TOPIC_SCAN)
