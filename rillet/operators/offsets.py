@@ -58,7 +58,7 @@ def commit(ledger: DataFrame, saves: DataFrame) -> DataFrame:
     """The ledger after ``saves``: earlier rows of the same batch are replaced."""
     base = ledger.select(*LEDGER_COLUMNS).distinct()
     batches = saves.select("topic", "group_id", "run_no", "batch_id").distinct()
-    kept = base.join(F.broadcast(batches), ["topic", "group_id", "run_no", "batch_id"], "left_anti")
+    kept = join_dimension(base, batches, ["topic", "group_id", "run_no", "batch_id"], "left_anti")
     return kept.select(*LEDGER_COLUMNS).unionByName(saves.select(*LEDGER_COLUMNS))
 
 

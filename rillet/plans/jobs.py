@@ -195,7 +195,7 @@ class MaxwellRouter(Router):
 
 def maxwell_parse_route(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route Maxwell inserts to ``ods_<table>`` as a resumable job; returns the stored rows."""
-    router = MaxwellRouter(spark, read_records(spark, tables_dir, "maxwell_log"),
+    router = MaxwellRouter(spark, read_records(spark, tables_dir, "maxwell_log", for_parsing=False),
                            out_dir or new_run_dir(spark, "maxwell-router"))
     router.run()
     return router.routed()
@@ -218,7 +218,7 @@ def dau_index_documents(spark: SparkSession, tables_dir: str, tz: str = "UTC", o
 
 def canal_routing_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route the whole Canal feed in one batch, saving positions after the data."""
-    router = CanalRouter(spark, read_records(spark, tables_dir, "change_log"), out_dir or new_run_dir(spark, "canal-router"))
+    router = CanalRouter(spark, read_records(spark, tables_dir, "change_log", for_parsing=False), out_dir or new_run_dir(spark, "canal-router"))
     router.run()
     return router.routed()
 
@@ -244,7 +244,7 @@ def canal_routing_resume(
 ) -> DataFrame:
     """Stop the router part way, fail once between a data and a position
     write, restart from the saved positions, and return all routed rows."""
-    records = read_records(spark, tables_dir, "change_log")
+    records = read_records(spark, tables_dir, "change_log", for_parsing=False)
     out = out_dir or new_run_dir(spark, "canal-resume")
     first = CanalRouter(spark, records, out)
     first.run(stop=stop if stop is not None else midpoint_stop(records))
@@ -262,7 +262,7 @@ def canal_catch_up_batches(
 ) -> DataFrame:
     """From the router group's saved positions, route what is left in batches
     of at most ``max_records`` offsets per partition until caught up."""
-    records = read_records(spark, tables_dir, "change_log")
+    records = read_records(spark, tables_dir, "change_log", for_parsing=False)
     base = read_table(spark, tables_dir, "offset_ledger")
     router = CanalRouter(spark, records, out_dir or new_run_dir(spark, "canal-catch-up"), base_ledger=base)
     router.run(max_records=max_records)
@@ -319,7 +319,7 @@ PROVINCE_SCHEMA = "topic string, partition int, offset long, pos int, value stri
 def province_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route the Canal feed, then land its ``ods_base_province`` rows resumably."""
     out = out_dir or new_run_dir(spark, "province-lander")
-    router = CanalRouter(spark, read_records(spark, tables_dir, "change_log"), f"{out}/router")
+    router = CanalRouter(spark, read_records(spark, tables_dir, "change_log", for_parsing=False), f"{out}/router")
     router.run()
     provinces = router.routed().where(F.col("topic") == "ods_base_province")
     lander = RawLander(spark, provinces, f"{out}/lander", "province_lander",

@@ -24,6 +24,10 @@ from rillet.operators.joins import join_dimension
 from rillet.sinks.ledger import LedgerStore
 
 
+# Above this many topic partitions a batch is selected by a join, not a predicate.
+MAX_PREDICATE_PARTITIONS = 64
+
+
 class BatchKey:
     def __init__(self, run_no: int, batch_id: int):
         self.run_no = run_no
@@ -109,6 +113,18 @@ class LedgerConsumer:
         return done
 
     def batch(self, ranges: dict[int, tuple[int, int]]) -> DataFrame:
+        """Records in the batch's offset ranges.
+
+        A few partitions become one pushed-down predicate (row groups outside
+        the ranges are skipped); many partitions become a join with the
+        (size-checked, broadcast) range table.
+        """
+        if len(ranges) > MAX_PREDICATE_PARTITIONS:
+            bounds = self.spark.createDataFrame(
+                [(p, lo, hi) for p, (lo, hi) in sorted(ranges.items())], "partition int, lo long, hi long"
+            )
+            joined = join_dimension(self.records, bounds, ["partition"], "inner")
+            return joined.where((F.col("offset") >= F.col("lo")) & (F.col("offset") < F.col("hi"))).drop("lo", "hi")
         cond = None
         for p, (lo, hi) in sorted(ranges.items()):
             c = (F.col("partition") == p) & (F.col("offset") >= lo) & (F.col("offset") < hi)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.sinks.files import overwrite_partitions
+from rillet.streaming.device_days import local_first_per_key
 
 
 def write_updates(updates: DataFrame, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -37,13 +38,15 @@ def current_values(spark: SparkSession, path: str, schema: str, keys: list[str],
 
 def devices_per_day(events: DataFrame) -> DataFrame:
     """Distinct devices per event day as a streaming aggregation."""
-    return events.dropDuplicates(["dt", "mid"]).groupBy("dt").agg(F.count(F.lit(1)).alias("devices"))
+    pairs = local_first_per_key(events.select("dt", "mid"), ["dt", "mid"], ["dt", "mid"])
+    return pairs.dropDuplicates(["dt", "mid"]).groupBy("dt").agg(F.count(F.lit(1)).alias("devices"))
 
 
 def devices_per_hour_window(events: DataFrame) -> DataFrame:
     """Distinct devices per one-hour event-time window (aligned to UTC hours)."""
     w = F.window(F.timestamp_millis("ts"), "1 hour")
     timed = events.select("mid", w.start.alias("window_start"), w.end.alias("window_end"))
+    timed = local_first_per_key(timed, ["window_start", "mid"], ["window_start", "mid"])
     return (
         timed.dropDuplicates(["window_start", "mid"])
         .groupBy("window_start", "window_end")

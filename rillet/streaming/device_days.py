@@ -36,14 +36,38 @@ def tag_events(records: DataFrame, tz: str = "UTC") -> DataFrame:
     return with_event_fields(records, tz, keep=["partition", "offset", "value"])
 
 
-def first_seen_stream(events: DataFrame) -> DataFrame:
+def local_first_per_key(events: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Keep the first row per key within each Arrow batch of each task.
+
+    A stateless map-side combine for streams: Spark's stateful
+    de-duplication shuffles every row to the task owning its key, so a
+    device sending a large share of a micro-batch would load one task. This
+    narrow step, run before that shuffle, cuts a hot key to one row per
+    batch of ``spark.sql.execution.arrow.maxRecordsPerBatch`` rows.
+    """
+    schema = events.schema
+
+    def combine(batches):
+        for pdf in batches:
+            if len(pdf) > 1:
+                pdf = pdf.sort_values(order, kind="stable").drop_duplicates(subset=keys, keep="first")
+            yield pdf
+
+    return events.mapInPandas(combine, schema)
+
+
+def first_seen_stream(events: DataFrame, local_combine: bool = True) -> DataFrame:
     """Pass each ``(dt, mid)`` once, across micro-batches and restarts."""
+    if local_combine:
+        events = local_first_per_key(events, ["dt", "mid"], ["ts", "partition", "offset"])
     return events.dropDuplicates(["dt", "mid"])
 
 
-def first_seen_expiring(events: DataFrame, expiry: str = DEFAULT_EXPIRY) -> DataFrame:
+def first_seen_expiring(events: DataFrame, expiry: str = DEFAULT_EXPIRY, local_combine: bool = True) -> DataFrame:
     """Pass each ``(dt, mid)`` once while its day is within ``expiry`` of the
     watermark; drop records that arrive later than that."""
+    if local_combine:
+        events = local_first_per_key(events, ["dt", "mid"], ["ts", "partition", "offset"])
     timed = events.withColumn("event_time", F.timestamp_millis("ts"))
     return (
         timed.withWatermark("event_time", expiry)

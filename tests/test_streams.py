@@ -129,3 +129,16 @@ def test_expiring_first_seen_drops_late_days_and_keeps_state_bounded(spark, scra
                                                          max_files_per_trigger=1)
     got = sorted((r.dt, r.mid) for r in emitted.collect())
     assert got == [("2024-01-01", "a"), ("2024-01-01", "b"), ("2024-01-02", "a"), ("2024-01-06", "c")]
+
+
+def test_local_combine_keeps_first_per_key_and_shrinks_hot_keys(spark):
+    from rillet.streaming.device_days import local_first_per_key
+
+    # Made-up rows: one hot device with many events, one ordinary device.
+    rows = [("2024-01-01", "hot", 1000 - i, 0, i) for i in range(500)] + [("2024-01-01", "cold", 5, 1, 0)]
+    df = spark.createDataFrame(rows, "dt string, mid string, ts long, partition int, offset long").repartition(4)
+    combined = local_first_per_key(df, ["dt", "mid"], ["ts", "partition", "offset"]).collect()
+    hot = [r for r in combined if r.mid == "hot"]
+    assert 1 <= len(hot) <= 4
+    assert min(r.ts for r in hot) == 501
+    assert [r.ts for r in combined if r.mid == "cold"] == [5]
