@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.events import with_event_fields
-from rillet.operators import cdc, dedup, offsets, upsert
+from rillet.operators import cdc, dedup, upsert
 from rillet.plans.activity import DEFAULT_INDEX_PREFIX, index_name
 from rillet.session import new_run_dir
 from rillet.sinks.files import append_batch_by_day, overwrite_partitions, read_or_none

@@ -156,3 +156,14 @@ def test_topic_scan_streaming_equals_batch(spark, odd, scratch):
     from rillet.plans.ledger import reference_sql as LR
 
     assert_same(L.topic_scan(spark, odd, streaming=True, out_dir=os.path.join(scratch, "scan")), odd, LR.TOPIC_SCAN)
+
+
+def test_batches_selected_by_join_when_many_partitions(spark, odd, scratch, monkeypatch):
+    from rillet.streaming import consumer
+
+    monkeypatch.setattr(consumer, "MAX_PREDICATE_PARTITIONS", 1)
+    records = read_records(spark, odd, "maxwell_log", for_parsing=False)
+    lander = J.RawLander(spark, records, os.path.join(scratch, "mxj"), "maxwell_lander",
+                         ["topic", "partition", "offset", "key", "value"], J.LANDED_SCHEMA)
+    lander.run(max_records=300)
+    assert rows_of(lander.landed()) == rows_of(distinct_records(records))
