@@ -220,3 +220,30 @@ def delivery_delay(stats: DataFrame) -> DataFrame:
         F.max("delay_ms").alias("max_delay_ms"),
         F.sum("delay_ms").cast("long").alias("total_delay_ms"),
     )
+
+
+def outcome_column(reason, routable):
+    """``routed``, ``skipped`` (a type the router does not forward) or the reject reason."""
+    return F.when(reason.isNotNull(), reason).when(routable, F.lit("routed")).otherwise(F.lit("skipped"))
+
+
+def canal_outcomes(records: DataFrame) -> DataFrame:
+    """Per record: ``feed partition offset append_time outcome`` of the Canal router."""
+    m = with_canal_fields(records, ["topic", *POS, "append_time"]).withColumn("reason", canal_reject_reason())
+    routable = F.col("type") == F.lit(CANAL_INSERT)
+    return m.select(F.col("topic").alias("feed"), *POS, "append_time",
+                    outcome_column(F.col("reason"), routable).alias("outcome"))
+
+
+def maxwell_outcomes(records: DataFrame) -> DataFrame:
+    """Per record: ``feed partition offset append_time outcome`` of the Maxwell router."""
+    m = with_maxwell_fields(records, ["topic", *POS, "append_time"]).withColumn("reason", maxwell_reject_reason())
+    routable = F.col("type").isin(*MAXWELL_INSERT_TYPES)
+    return m.select(F.col("topic").alias("feed"), *POS, "append_time",
+                    outcome_column(F.col("reason"), routable).alias("outcome"))
+
+
+def outcomes_by_arrival_day(outcomes: DataFrame) -> DataFrame:
+    """Messages per feed, arrival day (UTC) and outcome. ``outcomes`` is one row per record."""
+    day = day_of(F.unix_millis("append_time"), "UTC").alias("arrival_day")
+    return outcomes.groupBy("feed", day, "outcome").agg(F.count(F.lit(1)).alias("messages"))

@@ -123,3 +123,16 @@ def cdc_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cdc_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.delivery_delay(_message_stats(spark, tables_dir))
+
+
+def cdc_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per change feed, arrival day and router outcome.
+
+    The outcome is ``routed`` for inserts the router forwards, ``skipped``
+    for change types it does not forward, or the reject reason. It is the
+    change-feed counterpart of the event quality report: a sudden rise of
+    rejects or skipped types on one day points at a producer change.
+    """
+    canal = cdc.canal_outcomes(_canal(spark, tables_dir))
+    maxwell = cdc.maxwell_outcomes(_maxwell(spark, tables_dir))
+    return cdc.outcomes_by_arrival_day(canal.unionByName(maxwell).distinct())

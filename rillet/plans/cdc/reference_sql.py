@@ -183,3 +183,17 @@ SELECT feed, "table", strftime(epoch_ms(commit_ms), '%Y-%m-%d') AS day, count(*)
     CAST(sum(epoch_us(append_time) // 1000 - commit_ms) AS BIGINT) AS total_delay_ms
 FROM stats WHERE commit_ms IS NOT NULL GROUP BY ALL
 """)
+
+CDC_QUALITY_REPORT = f"""
+WITH c AS ({CANAL_BASE} SELECT topic AS feed, append_time,
+        CASE WHEN reason IS NOT NULL THEN reason WHEN type = 'INSERT' THEN 'routed' ELSE 'skipped' END AS outcome
+    FROM tagged),
+mx AS ({MAXWELL_BASE} SELECT topic AS feed, append_time,
+        CASE WHEN reason IS NOT NULL THEN reason
+             WHEN type IN ('insert', 'bootstrap-insert') THEN 'routed' ELSE 'skipped' END AS outcome
+    FROM tagged)
+SELECT feed, strftime(make_timestamp(epoch_us(append_time)), '%Y-%m-%d') AS arrival_day, outcome,
+    count(*) AS messages
+FROM (SELECT * FROM c UNION ALL SELECT * FROM mx)
+GROUP BY ALL
+"""

@@ -21,6 +21,7 @@ CASES = [
     (C.maxwell_table_snapshot, R.MAXWELL_TABLE_SNAPSHOT, ("value",)),
     (C.cdc_message_counts, R.CDC_MESSAGE_COUNTS, ()),
     (C.cdc_delivery_delay, R.CDC_DELIVERY_DELAY, ()),
+    (C.cdc_quality_report, R.CDC_QUALITY_REPORT, ()),
 ]
 
 
