@@ -46,6 +46,7 @@ def run_device_day_stream(
     q_rej = device_days.write_rejects(tagged, f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects", trigger)
     q_rows.awaitTermination()
     q_rej.awaitTermination()
+    device_days.record_progress(spark, q_rows, f"{out_dir}/progress")
     return spark.read.schema(DAU_SCHEMA).parquet(f"{out_dir}/device_days").select(*device_days.DAU_COLUMNS)
 
 

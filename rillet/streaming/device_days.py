@@ -108,3 +108,24 @@ def write_rejects(tagged: DataFrame, path: str, checkpoint: str, trigger: dict)
         .trigger(**trigger)
         .start()
     )
+
+
+PROGRESS_SCHEMA = "run_id string, batch_id long, input_rows long, state_rows long, dropped_by_watermark long"
+
+
+def record_progress(spark: SparkSession, query: StreamingQuery, path: str) -> None:
+    """Append the finished run's micro-batch progress to a small table.
+
+    One row per micro-batch: input rows, rows held in state afterwards and
+    rows dropped as later than the watermark, summed over stateful operators.
+    """
+    rows = []
+    for p in query.recentProgress:
+        ops = p.get("stateOperators") or []
+        rows.append((
+            p["runId"], int(p["batchId"]), int(p.get("numInputRows") or 0),
+            sum(int(o.get("numRowsTotal") or 0) for o in ops),
+            sum(int(o.get("numRowsDroppedByWatermark") or 0) for o in ops),
+        ))
+    if rows:
+        spark.createDataFrame(rows, PROGRESS_SCHEMA).write.mode("append").parquet(path)

@@ -129,6 +129,11 @@ def test_expiring_first_seen_drops_late_days_and_keeps_state_bounded(spark, scra
                                                          max_files_per_trigger=1)
     got = sorted((r.dt, r.mid) for r in emitted.collect())
     assert got == [("2024-01-01", "a"), ("2024-01-01", "b"), ("2024-01-02", "a"), ("2024-01-06", "c")]
+    progress = spark.read.parquet(os.path.join(out, "progress")).orderBy("batch_id").collect()
+    data_batches = [r for r in progress if r.input_rows > 0]
+    assert [r.state_rows for r in data_batches][:4] == [1, 2, 2, 3]
+    assert progress[-1].state_rows == 1
+    assert sum(r.dropped_by_watermark for r in progress) == 1
 
 
 def test_local_combine_keeps_first_per_key_and_shrinks_hot_keys(spark):
