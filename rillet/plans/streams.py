@@ -34,10 +34,18 @@ def run_device_day_stream(
     tz: str = "UTC",
     expiry: str | None = None,
     trigger: dict = AVAILABLE_NOW,
+    max_ahead_ms: int = device_days.DEFAULT_MAX_AHEAD_MS,
 ) -> DataFrame:
-    """Device-day rows and rejects from a record stream; returns stored rows."""
+    """Device-day rows and rejects from a record stream; returns stored rows.
+
+    With ``expiry`` the stream runs on an event-time watermark; events more
+    than ``max_ahead_ms`` ahead of their arrival are then quarantined, since
+    one wild timestamp would otherwise push the watermark past all real data.
+    """
     device_days.use_rocksdb_state(spark)
     tagged = device_days.tag_events(records, tz)
+    if expiry is not None:
+        tagged = device_days.guard_future(tagged, max_ahead_ms)
     valid = tagged.where(F.col("reason").isNull())
     firsts = device_days.first_seen_stream(valid) if expiry is None else device_days.first_seen_expiring(valid, expiry)
     q_rows = device_days.write_device_days(

@@ -32,8 +32,25 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
+# Events further ahead of their broker append time than this do not drive
+# the event-time watermark of an expiring stream.
+DEFAULT_MAX_AHEAD_MS = 86_400_000
+REASON_AHEAD = "ts_ahead_of_arrival"
+
+
 def tag_events(records: DataFrame, tz: str = "UTC") -> DataFrame:
-    return with_event_fields(records, tz, keep=["partition", "offset", "value"])
+    return with_event_fields(records, tz, keep=["partition", "offset", "value", "append_time"])
+
+
+def guard_future(tagged: DataFrame, max_ahead_ms: int = DEFAULT_MAX_AHEAD_MS) -> DataFrame:
+    """Reject valid events whose ``ts`` is more than ``max_ahead_ms`` after arrival.
+
+    Only for watermarked streams: the watermark follows the largest event
+    time seen, so one far-future timestamp would make every later record
+    late. Records with no append time are left as they are.
+    """
+    ahead = F.col("reason").isNull() & (F.col("ts") > F.unix_millis("append_time") + F.lit(max_ahead_ms))
+    return tagged.withColumn("reason", F.when(ahead, F.lit(REASON_AHEAD)).otherwise(F.col("reason")))
 
 
 def local_first_per_key(events: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -122,9 +122,12 @@ def test_expiring_first_seen_drops_late_days_and_keeps_state_bounded(spark, scra
 
     out = os.path.join(scratch, "exp")
     emitted = None
+    arrival = dt.datetime(2024, 1, 6, 1, tzinfo=dt.timezone.utc)
     for i, (mid, when) in enumerate(seq):
-        df = spark.createDataFrame([("app_event_log", 0, i, None, _event(mid, ms(when)), None)], RECORD_SCHEMA)
-        df.toPandas().to_parquet(os.path.join(folder, f"part-{i:03d}.parquet"))
+        landed = max(dt.datetime.fromisoformat(when).replace(tzinfo=dt.timezone.utc), arrival) if i == 5 else \
+            dt.datetime.fromisoformat(when).replace(tzinfo=dt.timezone.utc) + dt.timedelta(minutes=1)
+        df = spark.createDataFrame([("app_event_log", 0, i, None, _event(mid, ms(when)), landed)], RECORD_SCHEMA)
+        df.toPandas().to_parquet(os.path.join(folder, f"part-{i:03d}.parquet"), coerce_timestamps="us")
         emitted = S.daily_active_devices_stream_expiring(spark, os.path.join(scratch, "tables"), out_dir=out,
                                                          max_files_per_trigger=1)
     got = sorted((r.dt, r.mid) for r in emitted.collect())
@@ -147,3 +150,25 @@ def test_local_combine_keeps_first_per_key_and_shrinks_hot_keys(spark):
     assert 1 <= len(hot) <= 4
     assert min(r.ts for r in hot) == 501
     assert [r.ts for r in combined if r.mid == "cold"] == [5]
+
+
+def test_far_future_event_does_not_poison_the_watermark(spark, scratch):
+    # Made-up records: a device on day one, a wild timestamp, then a normal record.
+    import datetime as dt
+
+    from rillet.sources.topics import RECORD_SCHEMA
+
+    t0 = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+    ms = int(t0.timestamp() * 1000)
+    folder = os.path.join(scratch, "tables", "event_log.parquet")
+    os.makedirs(folder)
+    rows = [(0, _event("a", ms)), (1, _event("x", ms + 50 * 365 * 86_400_000)), (2, _event("b", ms + 60_000))]
+    out = os.path.join(scratch, "exp")
+    for i, v in rows:
+        df = spark.createDataFrame([("app_event_log", 0, i, None, v, t0 + dt.timedelta(minutes=i))], RECORD_SCHEMA)
+        df.toPandas().to_parquet(os.path.join(folder, f"part-{i:03d}.parquet"), coerce_timestamps="us")
+        got = S.daily_active_devices_stream_expiring(spark, os.path.join(scratch, "tables"), out_dir=out,
+                                                     max_files_per_trigger=1)
+    assert sorted(r.mid for r in got.collect()) == ["a", "b"]
+    rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
+    assert [(r.offset, r.reason) for r in rejects] == [(1, "ts_ahead_of_arrival")]
