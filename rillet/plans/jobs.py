@@ -8,7 +8,7 @@ what it stored, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.events import with_event_fields
@@ -161,8 +161,18 @@ class Router:
     def handle(self, batch: DataFrame, key: BatchKey) -> None:
         recs = distinct_records(batch, ["partition", "offset", "value"])
         tag = {"run_no": F.lit(key.run_no).cast("long"), "batch_id": F.lit(key.batch_id).cast("long")}
-        overwrite_partitions(self.route(recs).withColumns(tag), f"{self.out_dir}/routed", "topic", "run_no", "batch_id")
+        seen = Observation(f"routed-{key.name}")
+        routed = self.route(recs).withColumns(tag).observe(seen, F.count(F.lit(1)).alias("rows"))
+        overwrite_partitions(routed, f"{self.out_dir}/routed", "topic", "run_no", "batch_id")
         overwrite_partitions(self.rejects(recs).withColumns(tag), f"{self.out_dir}/rejects", "run_no", "batch_id")
+        report = self.spark.createDataFrame(
+            [(key.run_no, key.batch_id, int(seen.get["rows"]))], "run_no long, batch_id long, rows long"
+        )
+        overwrite_partitions(report, f"{self.out_dir}/batch_rows", "run_no", "batch_id")
+
+    def batch_rows(self) -> DataFrame | None:
+        """Rows each batch's write held, as counted while it was written."""
+        return read_or_none(self.spark, f"{self.out_dir}/batch_rows", "rows long, run_no long, batch_id long")
 
     def run(self, max_records: int | None = None, stop: dict[int, int] | None = None,
             fail_after_data: int | None = None) -> list[BatchKey]:

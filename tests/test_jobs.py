@@ -66,6 +66,8 @@ def test_canal_router_matches_reference(spark, odd, scratch):
     assert_same(routed, odd, CR.CANAL_ROUTED_ROWS, ("value",))
     counts = {r.topic: r.rows for r in J.write_counts(spark, odd).collect()}
     assert counts == {r[0]: r[1] for r in sql_rows(odd, CR.WRITE_COUNTS)}
+    written = J.CanalRouter(spark, read_records(spark, odd, "change_log"), os.path.join(scratch, "router"))
+    assert sum(r.rows for r in written.batch_rows().collect()) == sum(counts.values())
 
 
 def test_resume_after_stop_and_failure_equals_one_run(spark, odd, scratch):
