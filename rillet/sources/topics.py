@@ -67,8 +67,14 @@ def spread(records: DataFrame) -> DataFrame:
     spread, and already clustered for the per-record de-duplication that
     follows.
     """
-    target = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= target:
+    try:
+        target = records.sparkSession.sparkContext.defaultParallelism
+        splits = records.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) plan scans remotely;
+        # leave the scan as it is there.
+        return records
+    if splits >= target:
         return records
     return records.repartition(target, "partition", "offset")
 
