@@ -34,6 +34,7 @@ ODS_PREFIX = "ods_"
 
 
 def is_json_object(j: Column) -> Column:
+    """True when the JSON reader parsed the value as an object."""
     return j.isNotNull() & j["_corrupt"].isNull()
 
 

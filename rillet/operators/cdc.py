@@ -166,6 +166,7 @@ def route_maxwell(records: DataFrame, prefix: str = "ods_") -> DataFrame:
 
 
 def maxwell_rejects(records: DataFrame) -> DataFrame:
+    """Maxwell messages that cannot be routed, with the first reason that applies."""
     m = with_maxwell_fields(records, [*POS, "value"]).withColumn("reason", maxwell_reject_reason())
     return m.where(F.col("reason").isNotNull()).select(*POS, "reason", "value").distinct()
 
@@ -186,6 +187,7 @@ def canal_message_stats(records: DataFrame) -> DataFrame:
 
 
 def maxwell_message_stats(records: DataFrame) -> DataFrame:
+    """Per-message facts of Maxwell messages with a table: ``feed table type rows commit_ms append_time``."""
     m = with_maxwell_fields(records, ["topic", *POS, "append_time"])
     ok = m.where(F.col("is_object") & F.col("table").isNotNull())
     return ok.select(

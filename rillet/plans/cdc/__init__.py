@@ -23,18 +23,22 @@ def _maxwell(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_canal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, table, row-array size and DDL flag of every Canal message that parses as an object."""
     return cdc.parse_canal(_canal(spark, tables_dir))
 
 
 def filter_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canal messages whose type is exactly INSERT, with their table."""
     return cdc.filter_inserts(_canal(spark, tables_dir))
 
 
 def explode_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per element of each INSERT message's row array, with its 0-based position."""
     return cdc.explode_rows(_canal(spark, tables_dir))
 
 
 def canal_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canal messages the router cannot route, with the first reject reason and the value unchanged."""
     return cdc.canal_rejects(_canal(spark, tables_dir))
 
 
@@ -44,6 +48,7 @@ def canal_routed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Destination name (``ods_`` + table) and message count of every text table seen in inserts."""
     return cdc.canal_route_names(_canal(spark, tables_dir))
 
 
@@ -94,10 +99,12 @@ def province_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def maxwell_parse_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routed rows of valid Maxwell inserts: destination and the row as JSON text."""
     return cdc.route_maxwell(_maxwell(spark, tables_dir)).distinct()
 
 
 def maxwell_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maxwell messages the router cannot route, with the first reject reason and the value unchanged."""
     return cdc.maxwell_rejects(_maxwell(spark, tables_dir))
 
 
@@ -118,10 +125,12 @@ def _message_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cdc_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and rows per feed, source table, change type and commit day."""
     return cdc.message_counts(_message_stats(spark, tables_dir))
 
 
 def cdc_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commit-to-landing delay per feed, source table and commit day."""
     return cdc.delivery_delay(_message_stats(spark, tables_dir))
 
 

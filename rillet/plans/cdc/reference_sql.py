@@ -74,6 +74,7 @@ GROUP BY 1
 
 
 def canal_table_snapshot(table: str) -> str:
+    """Reference SQL for the current rows of one Canal source table."""
     return CANAL_BASE + f"""
 , ch AS (
     SELECT json_extract_string(elem, '$.id') AS id, "partition", "offset", pos, type,
@@ -136,6 +137,7 @@ SELECT "partition", "offset", reason, value FROM tagged WHERE reason IS NOT NULL
 
 
 def maxwell_table_snapshot(table: str) -> str:
+    """Reference SQL for the current rows of one Maxwell source table."""
     return MAXWELL_BASE + f"""
 , ch AS (
     SELECT CAST(json_extract_string(row, '$.id') AS BIGINT) AS id, "partition", "offset", type,

@@ -85,7 +85,11 @@ class DeviceDayJob:
 
 
 def daily_active_devices_job(
-    spark: SparkSession, tables_dir: str, tz: str = "UTC", prefix: str = DEFAULT_INDEX_PREFIX, out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    tz: str = "UTC",
+    prefix: str = DEFAULT_INDEX_PREFIX,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Run the device-day job over the whole event topic; returns the stored rows."""
     job = DeviceDayJob(spark, out_dir or new_run_dir(spark, "device-days"), tz, prefix)
@@ -228,7 +232,8 @@ def dau_index_documents(spark: SparkSession, tables_dir: str, tz: str = "UTC", o
 
 def canal_routing_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route the whole Canal feed in one batch, saving positions after the data."""
-    router = CanalRouter(spark, read_records(spark, tables_dir, "change_log", for_parsing=False), out_dir or new_run_dir(spark, "canal-router"))
+    records = read_records(spark, tables_dir, "change_log", for_parsing=False)
+    router = CanalRouter(spark, records, out_dir or new_run_dir(spark, "canal-router"))
     router.run()
     return router.routed()
 

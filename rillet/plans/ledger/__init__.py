@@ -106,10 +106,12 @@ def resume_ingest(
 
 
 def offset_ranges(spark: SparkSession, tables_dir: str, table: str = "event_log") -> DataFrame:
+    """Half-open offset range and record count per partition of one landed topic."""
     return offsets.offset_ranges(read_records(spark, tables_dir, table, for_parsing=False))
 
 
 def offset_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current position of every (topic, group, partition): the latest save, even when it rewinds."""
     return offsets.positions(_ledger(spark, tables_dir))
 
 
@@ -134,12 +136,15 @@ def offset_commit(
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, end offset and unread records for every group and partition of its topic."""
     return offsets.lag(_all_records(spark, tables_dir), _ledger(spark, tables_dir))
 
 
 def offset_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saves that moved a group's position in a partition backwards."""
     return offsets.rewinds(_ledger(spark, tables_dir))
 
 
 def ledger_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per saved batch: partitions saved, latest save time and how far positions moved."""
     return offsets.batch_summary(_ledger(spark, tables_dir))

@@ -106,7 +106,9 @@ def dau_count_streaming(
     out = out_dir or new_run_dir(spark, "dau-count-stream")
     device_days.use_rocksdb_state(spark)
     valid = valid_events(_event_stream(spark, tables_dir, max_files_per_trigger), tz)
-    q = counts.write_updates(counts.devices_per_day(valid), f"{out}/updates", f"{out}/_checkpoints/updates", AVAILABLE_NOW)
+    q = counts.write_updates(
+        counts.devices_per_day(valid), f"{out}/updates", f"{out}/_checkpoints/updates", AVAILABLE_NOW
+    )
     q.awaitTermination()
     return counts.current_values(spark, f"{out}/updates", "dt string, devices long", ["dt"], ["devices"])
 

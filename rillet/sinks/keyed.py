@@ -19,6 +19,7 @@ from rillet.sinks.files import overwrite_partitions, read_or_none
 
 
 def bucket_of(key: str, buckets: int):
+    """Hash bucket of a key column, ``0 .. buckets - 1``."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 

@@ -39,6 +39,7 @@ RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value"]
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a named landed table in a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

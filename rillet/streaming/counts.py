@@ -17,6 +17,7 @@ from rillet.streaming.device_days import local_first_per_key
 
 
 def write_updates(updates: DataFrame, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Run an update-mode aggregation, storing each micro-batch's updated groups under its batch id."""
     def store(batch: DataFrame, batch_id: int) -> None:
         overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path, "batch_id")
 

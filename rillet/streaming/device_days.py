@@ -39,6 +39,7 @@ REASON_AHEAD = "ts_ahead_of_arrival"
 
 
 def tag_events(records: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Parsed event fields and reject reasons of a record stream, keeping value and append time."""
     return with_event_fields(records, tz, keep=["partition", "offset", "value", "append_time"])
 
 
@@ -94,6 +95,7 @@ def first_seen_expiring(events: DataFrame, expiry: str = DEFAULT_EXPIRY, local_c
 
 
 def as_dau_rows(events: DataFrame) -> DataFrame:
+    """The nine-column device-day row of each passed event."""
     return events.select("mid", "uid", "ar", "ch", "vc", "dt", "hr", F.lit("00").alias("mi"), "ts")
 
 
@@ -116,6 +118,7 @@ def write_device_days(rows: DataFrame, path: str, checkpoint: str, trigger: dict
 
 
 def write_rejects(tagged: DataFrame, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Append rejected records with their reasons to a Parquet table, exactly once."""
     rejects = tagged.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
     return (
         rejects.writeStream.format("parquet")
