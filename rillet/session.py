@@ -33,3 +33,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     streaming checkpoints by accident.
     """
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint()`` at the session's checkpoint root.
+
+    ``spark.checkpoint.dir`` set after the SparkContext started does not
+    reach the context; set the context's folder from it when it has none.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{checkpoint_root(spark)}/dataframes")

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.session import ensure_checkpoint_dir
 from rillet.sinks.files import overwrite_partitions, read_or_none
 
 
@@ -40,6 +41,7 @@ class BucketedTable:
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
         """Merge ``updates`` into the table with ``combine(current, updates)``."""
+        ensure_checkpoint_dir(self.spark)
         upd = updates.withColumn("bucket", bucket_of(self.key, self.buckets)).checkpoint()
         touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
         if not touched:
