@@ -106,11 +106,10 @@ def dau_count_streaming(
     out = out_dir or new_run_dir(spark, "dau-count-stream")
     device_days.use_rocksdb_state(spark)
     valid = valid_events(_event_stream(spark, tables_dir, max_files_per_trigger), tz)
-    q = counts.write_updates(
-        counts.devices_per_day(valid), f"{out}/updates", f"{out}/_checkpoints/updates", AVAILABLE_NOW
-    )
+    values = counts.RunningValues(spark, f"{out}/counts", "dt string, devices long", "dt")
+    q = counts.write_updates(counts.devices_per_day(valid), values, f"{out}/_checkpoints/counts", AVAILABLE_NOW)
     q.awaitTermination()
-    return counts.current_values(spark, f"{out}/updates", "dt string, devices long", ["dt"], ["devices"])
+    return values.current().select("dt", "devices")
 
 
 def hourly_active_devices_window(
@@ -120,14 +119,14 @@ def hourly_active_devices_window(
     out = out_dir or new_run_dir(spark, "hourly-devices-stream")
     device_days.use_rocksdb_state(spark)
     valid = valid_events(_event_stream(spark, tables_dir, max_files_per_trigger))
+    values = counts.RunningValues(
+        spark, f"{out}/counts", "window_start timestamp, window_end timestamp, devices long", "window_start"
+    )
     q = counts.write_updates(
-        counts.devices_per_hour_window(valid), f"{out}/updates", f"{out}/_checkpoints/updates", AVAILABLE_NOW
+        counts.devices_per_hour_window(valid), values, f"{out}/_checkpoints/counts", AVAILABLE_NOW
     )
     q.awaitTermination()
-    return counts.current_values(
-        spark, f"{out}/updates", "window_start timestamp, window_end timestamp, devices long",
-        ["window_start", "window_end"], ["devices"],
-    )
+    return values.current().select("window_start", "window_end", "devices")
 
 
 DOC_WRITES_SCHEMA = (

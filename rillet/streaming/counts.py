@@ -1,9 +1,11 @@
 """Running counts kept current while a topic streams in.
 
 A streaming aggregation in update mode emits, per micro-batch, the groups
-that batch changed. Each batch's updates are stored under its own
-``batch_id`` (a replayed batch rewrites its own files), and the current
-value of a group is the one from its latest batch.
+that batch changed, with their new absolute values. Each batch merges those
+rows into a keyed table (:class:`~rillet.sinks.keyed.BucketedTable`), only
+rewriting the buckets its groups fall in. A group keeps the value of the
+newest batch that touched it, so replaying a batch changes nothing and the
+table holds one row per group however long the stream runs.
 """
 
 from __future__ import annotations
@@ -12,31 +14,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.sinks.files import overwrite_partitions
+from rillet.sinks.keyed import BucketedTable
 from rillet.streaming.device_days import local_first_per_key
 
 
-def write_updates(updates: DataFrame, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Run an update-mode aggregation, storing each micro-batch's updated groups under its batch id."""
-    def store(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path, "batch_id")
+def newest_per_key(current: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
+    """Per key, the row of the greatest ``batch_id``."""
+    rows = updates if current is None else updates.unionByName(current)
+    values = [c for c in rows.columns if c not in (key, "batch_id")]
+    last = F.max(F.struct("batch_id", *values)).alias("w")
+    return rows.groupBy(key).agg(last).select(key, "w.batch_id", *[F.col(f"w.{v}").alias(v) for v in values])
+
+
+class RunningValues:
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int = 16):
+        self.key = key
+        self.table = BucketedTable(spark, path, schema + ", batch_id long", key, buckets)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        upd = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self.table.merge(upd, lambda current, new: newest_per_key(current, new, self.key))
+
+    def current(self) -> DataFrame:
+        rows = self.table.rows()
+        return rows.drop("batch_id")
 
+
+def write_updates(updates: DataFrame, values: RunningValues, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Run an update-mode aggregation, merging each micro-batch's groups into ``values``."""
     return (
         updates.writeStream.outputMode("update")
-        .foreachBatch(store)
+        .foreachBatch(values.store)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
 
 
-def current_values(spark: SparkSession, path: str, schema: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Latest stored value of each group."""
-    stored = spark.read.schema(schema + ", batch_id long").parquet(path)
-    last = F.max(F.struct("batch_id", *values)).alias("w")
-    return stored.groupBy(*keys).agg(last).select(*keys, *[F.col(f"w.{v}").alias(v) for v in values])
-
-
 def devices_per_day(events: DataFrame) -> DataFrame:
     """Distinct devices per event day as a streaming aggregation."""
     pairs = local_first_per_key(events.select("dt", "mid"), ["dt", "mid"], ["dt", "mid"])

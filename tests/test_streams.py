@@ -172,3 +172,14 @@ def test_far_future_event_does_not_poison_the_watermark(spark, scratch):
     assert sorted(r.mid for r in got.collect()) == ["a", "b"]
     rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
     assert [(r.offset, r.reason) for r in rejects] == [(1, "ts_ahead_of_arrival")]
+
+
+def test_running_values_keep_the_newest_batch(spark, scratch):
+    from rillet.streaming.counts import RunningValues
+
+    values = RunningValues(spark, os.path.join(scratch, "rv"), "dt string, devices long", "dt", buckets=2)
+    values.store(spark.createDataFrame([("d1", 5), ("d2", 1)], "dt string, devices long"), 0)
+    values.store(spark.createDataFrame([("d1", 7)], "dt string, devices long"), 1)
+    values.store(spark.createDataFrame([("d1", 7)], "dt string, devices long"), 1)
+    values.store(spark.createDataFrame([("d1", 5), ("d2", 1)], "dt string, devices long"), 0)
+    assert sorted(values.current().collect()) == [("d1", 7), ("d2", 1)]
