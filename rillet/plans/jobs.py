@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rillet.functions.events import with_event_fields
 from rillet.operators import cdc, dedup, upsert
-from rillet.plans.activity import DEFAULT_INDEX_PREFIX, index_name
+from rillet.plans.activity import DEFAULT_INDEX_PREFIX, device_day_rows, index_name
+from rillet.plans.activity import dau_index_documents as index_documents
 from rillet.session import new_run_dir
 from rillet.sinks.files import append_batch_by_day, overwrite_partitions, read_or_none
 from rillet.sinks.ledger import LedgerStore
@@ -22,6 +23,9 @@ from rillet.streaming.consumer import BatchKey, LedgerConsumer
 
 DAU_SCHEMA = "mid string, uid string, ar string, ch string, vc string, dt string, hr string, mi string, ts long"
 DAU_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]
+# Bounds of an open day range (event days are yyyy-MM-dd text).
+FIRST_DAY = "0000-01-01"
+LAST_DAY = "9999-12-31"
 ROUTED_SCHEMA = "partition int, offset long, pos int, value string, topic string, run_no long, batch_id long"
 ROUTED_COLUMNS = ["partition", "offset", "pos", "topic", "value"]
 
@@ -108,20 +112,17 @@ def daily_active_devices_backfill(
 
     The stored table first holds what a live job saw: records that landed
     before the last arrival day. The backfill then replaces only the day
-    partitions in range. Without a range, every event day is recomputed.
+    partitions in range. A missing end leaves the range open on that side;
+    without a range every event day is recomputed.
     Returns the stored rows of the days in range.
     """
     job = DeviceDayJob(spark, out_dir or new_run_dir(spark, "device-days-backfill"), tz)
     records = read_records(spark, tables_dir, "event_log")
     last_day = records.agg(F.max(F.to_date("append_time")).alias("d")).first()["d"]
     job.run(records.where(F.to_date("append_time") < F.lit(last_day)))
-    if from_day is None or to_day is None:
-        job.run(records)
-        bounds = job.table().agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
-        from_day, to_day = from_day or bounds["lo"], to_day or bounds["hi"]
-    else:
-        job.run(records, (from_day, to_day))
-    return job.table().where(F.col("dt").between(from_day, to_day))
+    days = (from_day or FIRST_DAY, to_day or LAST_DAY)
+    job.run(records, days)
+    return job.table().where(F.col("dt").between(*days))
 
 
 def daily_bulk_sink(spark: SparkSession, tables_dir: str, batch_id: int = 0, out_dir: str | None = None) -> DataFrame:
@@ -130,8 +131,6 @@ def daily_bulk_sink(spark: SparkSession, tables_dir: str, batch_id: int = 0, out
     The batch is written under its id, so writing it again leaves the table
     unchanged. Returns the table read back with ``dt`` as text.
     """
-    from rillet.plans.activity import device_day_rows
-
     path = (out_dir or new_run_dir(spark, "bulk-sink")) + "/device_days"
     append_batch_by_day(device_day_rows(spark, tables_dir), path, batch_id)
     return spark.read.schema(DAU_SCHEMA + ", batch_id long").parquet(path).select(*DAU_COLUMNS)
@@ -221,10 +220,8 @@ def dau_index_documents(spark: SparkSession, tables_dir: str, tz: str = "UTC", o
     Each run replaces the collections it writes (``index_name=`` partitions),
     so replaying a day never stores a device-day twice.
     """
-    from rillet.plans.activity import dau_index_documents as documents
-
     path = (out_dir or new_run_dir(spark, "dau-documents")) + "/documents"
-    overwrite_partitions(documents(spark, tables_dir, tz), path, "index_name")
+    overwrite_partitions(index_documents(spark, tables_dir, tz), path, "index_name")
     return spark.read.schema("doc_id string, body string, index_name string").parquet(path).select(
         "index_name", "doc_id", "body"
     )
