@@ -10,6 +10,7 @@ from rillet.plans import jobs as J
 from rillet.plans import ledger as L
 from rillet.plans.activity import reference_sql as AR
 from rillet.plans.cdc import reference_sql as CR
+from rillet.plans import reference_sql as PR
 from rillet.sources.topics import distinct_records, read_records, read_table
 
 from .compare import assert_same, rows_of, sql_rows
@@ -118,23 +119,11 @@ def test_province_lander_gets_routed_province_rows(spark, odd, scratch):
     assert got == sorted([(r[0], r[1], r[2], r[4]) for r in routed], key=lambda t: tuple(str(x) for x in t))
 
 
-KEYED_UPSERT_SQL = """
-WITH w AS (
-    SELECT DISTINCT doc_id, seq, index_name, id, movie_name, name FROM doc_writes
-    QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY seq DESC) = 1
-)
-SELECT coalesce(w.doc_id, s.doc_id) AS doc_id,
-    CASE WHEN w.doc_id IS NOT NULL THEN w.index_name ELSE s.index_name END AS index_name,
-    CASE WHEN w.doc_id IS NOT NULL THEN w.id ELSE s.id END AS id,
-    CASE WHEN w.doc_id IS NOT NULL THEN w.movie_name ELSE s.movie_name END AS movie_name,
-    CASE WHEN w.doc_id IS NOT NULL THEN w.name ELSE s.name END AS name,
-    w.seq AS last_seq
-FROM doc_store s FULL OUTER JOIN w ON s.doc_id = w.doc_id
-"""
+
 
 
 def test_keyed_upsert_matches_reference(spark, odd, scratch):
-    assert_same(J.keyed_upsert(spark, odd, out_dir=os.path.join(scratch, "docs")), odd, KEYED_UPSERT_SQL)
+    assert_same(J.keyed_upsert(spark, odd, out_dir=os.path.join(scratch, "docs")), odd, PR.KEYED_UPSERT)
 
 
 def test_offset_commit_twice_gives_same_ledger(spark, odd):
@@ -169,3 +158,12 @@ def test_batches_selected_by_join_when_many_partitions(spark, odd, scratch, monk
                          ["topic", "partition", "offset", "key", "value"], J.LANDED_SCHEMA)
     lander.run(max_records=300)
     assert rows_of(lander.landed()) == rows_of(distinct_records(records))
+
+
+def test_maxwell_lander_matches_reference(spark, odd, scratch):
+    assert_same(J.maxwell_ingest_job(spark, odd, out_dir=os.path.join(scratch, "ml")), odd, PR.MAXWELL_INGEST_JOB)
+
+
+def test_backfill_without_range_matches_reference(spark, odd, scratch):
+    got = J.daily_active_devices_backfill(spark, odd, out_dir=os.path.join(scratch, "bf"))
+    assert_same(got, odd, PR.DAILY_ACTIVE_DEVICES_BACKFILL)

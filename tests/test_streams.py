@@ -6,10 +6,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from rillet.plans import streams as S
+from rillet.plans import reference_sql as PR
 from rillet.plans.activity import reference_sql as AR
 
 from .compare import rows_of, sql_rows
-from .test_jobs import KEYED_UPSERT_SQL
 
 
 def split_table(src_dir, name, dst_dir, parts, order_by="offset"):
@@ -61,12 +61,7 @@ def test_running_day_counts_equal_batch_counts(spark, odd, scratch):
     assert got == sql_rows(odd, AR.DAU_COUNT_BY_DAY)
 
 
-HOURLY_SQL = AR.EVENT_BASE + """
-SELECT time_bucket(INTERVAL 1 HOUR, epoch_ms(ts)) AS window_start,
-    time_bucket(INTERVAL 1 HOUR, epoch_ms(ts)) + INTERVAL 1 HOUR AS window_end,
-    count(DISTINCT mid) AS devices
-FROM ev GROUP BY 1, 2
-"""
+
 
 
 def test_hourly_windows_equal_batch_distinct_counts(spark, odd, scratch):
@@ -74,7 +69,7 @@ def test_hourly_windows_equal_batch_distinct_counts(spark, odd, scratch):
     write_some(split_table(odd, "event_log", tables, 3), 3)
     got = rows_of(S.hourly_active_devices_window(spark, tables, out_dir=os.path.join(scratch, "h"),
                                                  max_files_per_trigger=1))
-    assert got == sql_rows(odd, HOURLY_SQL)
+    assert got == sql_rows(odd, PR.HOURLY_ACTIVE_DEVICES_WINDOW)
 
 
 def test_document_stream_equals_one_batch_upsert_in_any_order(spark, odd, scratch):
@@ -87,7 +82,7 @@ def test_document_stream_equals_one_batch_upsert_in_any_order(spark, odd, scratc
     S.doc_index_stream_upsert(spark, tables, out_dir=out, buckets=8, max_files_per_trigger=1)
     write_some(files, 4)
     got = rows_of(S.doc_index_stream_upsert(spark, tables, out_dir=out, buckets=8, max_files_per_trigger=1))
-    assert got == sql_rows(odd, KEYED_UPSERT_SQL)
+    assert got == sql_rows(odd, PR.KEYED_UPSERT)
 
 
 def test_replayed_document_batch_changes_nothing(spark, odd, scratch):
@@ -100,7 +95,7 @@ def test_replayed_document_batch_changes_nothing(spark, odd, scratch):
     once = rows_of(index.documents())
     index.apply(writes.where("seq % 2 = 0"))
     assert rows_of(index.documents()) == once
-    assert once == sql_rows(odd, KEYED_UPSERT_SQL)
+    assert once == sql_rows(odd, PR.KEYED_UPSERT)
 
 
 def _event(mid, ts):
