@@ -84,7 +84,9 @@ def first_seen_expiring(
     """The events passed by the expiring first-seen filter: ``dt mid partition offset ts``."""
     out = out_dir or new_run_dir(spark, "first-seen-expiring")
     device_days.use_rocksdb_state(spark)
-    valid = valid_events(_event_stream(spark, tables_dir, max_files_per_trigger), tz)
+    records = _event_stream(spark, tables_dir, max_files_per_trigger)
+    tagged = device_days.guard_future(device_days.tag_events(records, tz))
+    valid = tagged.where(F.col("reason").isNull())
     passed = device_days.first_seen_expiring(valid).select("dt", "mid", "partition", "offset", "ts")
     q = (
         passed.writeStream.format("parquet")
