@@ -55,20 +55,16 @@ def route_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 SNAPSHOT_COLUMNS = "partition int, offset long, pos int, deleted boolean, value string"
 
 
-def apply_in_increments(spark: SparkSession, records: DataFrame, changes_of, key_type: str, out_dir: str) -> DataFrame:
-    """Store a keyed snapshot and merge changes into it increment by increment.
-
-    The first increment is what landed before the last arrival day, the
-    second the rest, so the stored snapshot is built and then merged into,
-    as a job run every day would. Deleted keys stay as tombstones in the
-    stored table (a replayed old insert cannot resurrect them) and are left
-    out of the returned current rows.
+def apply_changes(spark: SparkSession, changes: DataFrame, key_type: str, out_dir: str) -> DataFrame:
+    """Merge row changes into the keyed snapshot kept in ``out_dir``.
+
+    The snapshot is created when there is none; otherwise the changes merge
+    into it, bucket by bucket. Deleted keys stay as tombstones in the stored
+    table (a replayed old insert cannot resurrect them) and are left out of
+    the returned current rows.
     """
     snap = BucketedTable(spark, out_dir, f"id {key_type}, {SNAPSHOT_COLUMNS}", "id")
-    last_day = records.agg(F.max(F.to_date("append_time")).alias("d")).first()["d"]
-    arrived = F.to_date("append_time") < F.lit(last_day)
-    for part in (records.where(arrived), records.where(~arrived | F.col("append_time").isNull())):
-        snap.merge(changes_of(part), lambda current, new: cdc.merge_changes(new, current))
+    snap.merge(changes, lambda current, new: cdc.merge_changes(new, current))
     rows = snap.rows()
     if rows is None:
         return spark.createDataFrame([], f"id {key_type}, partition int, offset long, value string")
@@ -83,9 +79,7 @@ def canal_table_snapshot(
     Returns ``id partition offset value`` of the stored snapshot.
     """
     out = out_dir or new_run_dir(spark, f"snapshot-{table}")
-    return apply_in_increments(
-        spark, _canal(spark, tables_dir), lambda r: cdc.canal_changes(r, table), "string", out
-    )
+    return apply_changes(spark, cdc.canal_changes(_canal(spark, tables_dir), table), "string", out)
 
 
 def province_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,11 +105,9 @@ def maxwell_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def maxwell_table_snapshot(
     spark: SparkSession, tables_dir: str, table: str = "cart_info", out_dir: str | None = None
 ) -> DataFrame:
-    """Current rows of one Maxwell source table, stored and merged in increments."""
+    """Current rows of one Maxwell source table, stored as a keyed snapshot."""
     out = out_dir or new_run_dir(spark, f"maxwell-snapshot-{table}")
-    return apply_in_increments(
-        spark, _maxwell(spark, tables_dir), lambda r: cdc.maxwell_changes(r, table), "bigint", out
-    )
+    return apply_changes(spark, cdc.maxwell_changes(_maxwell(spark, tables_dir), table), "bigint", out)
 
 
 def _message_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

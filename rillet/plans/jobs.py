@@ -110,18 +110,15 @@ def daily_active_devices_backfill(
 ) -> DataFrame:
     """Recompute device-day rows for ``[from_day, to_day]`` from the whole log.
 
-    The stored table first holds what a live job saw: records that landed
-    before the last arrival day. The backfill then replaces only the day
-    partitions in range. A missing end leaves the range open on that side;
-    without a range every event day is recomputed.
-    Returns the stored rows of the days in range.
+    Replaces only the day partitions in range of the device-day table kept
+    in ``out_dir`` (created when there is none), from every record whatever
+    its arrival time; other days stay untouched and a rerun changes nothing.
+    A missing end leaves the range open on that side. Returns the stored
+    rows of the days in range.
     """
     job = DeviceDayJob(spark, out_dir or new_run_dir(spark, "device-days-backfill"), tz)
-    records = read_records(spark, tables_dir, "event_log")
-    last_day = records.agg(F.max(F.to_date("append_time")).alias("d")).first()["d"]
-    job.run(records.where(F.to_date("append_time") < F.lit(last_day)))
     days = (from_day or FIRST_DAY, to_day or LAST_DAY)
-    job.run(records, days)
+    job.run(read_records(spark, tables_dir, "event_log"), days)
     return job.table().where(F.col("dt").between(*days))
 
 
@@ -254,16 +251,16 @@ def midpoint_stop(records: DataFrame) -> dict[int, int]:
 def canal_routing_resume(
     spark: SparkSession, tables_dir: str, stop: dict[int, int] | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Stop the router part way, fail once between a data and a position
-    write, restart from the saved positions, and return all routed rows."""
+    """Run the router up to a stop point, then restart it from its saved positions.
+
+    The first run reads each partition up to ``stop`` (default: half way
+    through its offsets) and saves positions after its data; the second run,
+    a fresh router on the same folder, reads from those positions on. The
+    routed rows of both runs equal one uninterrupted run.
+    """
     records = read_records(spark, tables_dir, "change_log", for_parsing=False)
     out = out_dir or new_run_dir(spark, "canal-resume")
-    first = CanalRouter(spark, records, out)
-    first.run(stop=stop if stop is not None else midpoint_stop(records))
-    try:
-        CanalRouter(spark, records, out).run(max_records=None, fail_after_data=0)
-    except RuntimeError:
-        pass
+    CanalRouter(spark, records, out).run(stop=stop if stop is not None else midpoint_stop(records))
     second = CanalRouter(spark, records, out)
     second.run()
     return second.routed()

@@ -78,6 +78,29 @@ def test_resume_after_stop_and_failure_equals_one_run(spark, odd, scratch):
         got = rows_of(J.canal_routing_resume(spark, odd, stop=stop, out_dir=out), ("value",))
         assert len(got) == len(set(got))
         assert set(got) == whole
+    records = read_records(spark, odd, "change_log", for_parsing=False)
+    out = os.path.join(scratch, "resume-failure")
+    J.CanalRouter(spark, records, out).run(stop=J.midpoint_stop(records))
+    try:
+        J.CanalRouter(spark, records, out).run(fail_after_data=0)
+    except RuntimeError:
+        pass
+    J.CanalRouter(spark, records, out).run()
+    got = rows_of(J.CanalRouter(spark, records, out).routed(), ("value",))
+    assert len(got) == len(set(got))
+    assert set(got) == whole
+
+
+def test_snapshot_merges_changes_in_increments(spark, odd, scratch):
+    from rillet.operators import cdc
+
+    records = read_records(spark, odd, "change_log", for_parsing=False)
+    out = os.path.join(scratch, "snap")
+    first = records.where("offset < 500")
+    C.apply_changes(spark, cdc.canal_changes(first, "order_info"), "string", out)
+    C.apply_changes(spark, cdc.canal_changes(records.where("offset >= 500"), "order_info"), "string", out)
+    got = C.apply_changes(spark, cdc.canal_changes(first, "order_info"), "string", out)
+    assert_same(got, odd, CR.CANAL_TABLE_SNAPSHOT, ("value",))
 
 
 def test_catch_up_routes_each_unread_record_once_whatever_the_batch_size(spark, odd, scratch):
