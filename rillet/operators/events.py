@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from rillet.functions.events import (
     COMMON_FIELDS,
+    JSON_OPTIONS,
     parse_event,
     valid_events,
     variant_text,
     with_event_fields,
 )
+from rillet.functions.once import select_once
 from rillet.functions.timefmt import day_of, hour_of
 
 DAU_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]
@@ -45,23 +47,35 @@ def extract_fields(records: DataFrame) -> DataFrame:
     """Text of nested event fields for every record that parses as an object.
 
     A string gives its text as is, a number its decimal text, and a missing
-    path, JSON null or non-object parent gives null.
+    path, JSON null or non-object parent gives null. A flat struct schema
+    reads well-formed events; records it rejects (a section that is not an
+    object) are read again with the sections as variants.
     """
-    j = F.col("_ev")
-    parsed = records.select("partition", "offset", parse_event(F.col("value"), True).alias("_ev"))
-    is_object = j.isNotNull() & j["_corrupt"].isNull()
-    return (
-        parsed.where(is_object)
-        .select(
-            "partition",
-            "offset",
-            *[variant_text(j["common"], f"$.{c}").alias(c) for c in COMMON_FIELDS],
-            variant_text(j["common"], "$.is_new").alias("is_new"),
-            variant_text(j["page"], "$.page_id").alias("page_id"),
-            variant_text(j["start"], "$.entry").alias("entry"),
-        )
-        .distinct()
+    fast_schema = (
+        "common struct<mid: string, uid: string, ar: string, ch: string, vc: string, is_new: string>, "
+        "page struct<page_id: string>, start struct<entry: string>, _corrupt string"
+    )
+    keep = ["partition", "offset"]
+    parsed = select_once(
+        records, keep,
+        {"_value": F.col("value"), "_fast": F.from_json(F.col("value"), fast_schema, JSON_OPTIONS)},
     )
+    fast = F.col("_fast")
+    retry = fast.isNull() | fast["_corrupt"].isNotNull()
+    slow = parse_event(F.col("_value"), True)
+
+    def pick(fast_value, slow_value):
+        return F.when(retry, slow_value).otherwise(fast_value)
+
+    paths = {c: ("common", c) for c in [*COMMON_FIELDS, "is_new"]}
+    paths.update({"page_id": ("page", "page_id"), "entry": ("start", "entry")})
+    fields = {
+        name: pick(fast[section][leaf], variant_text(slow[section], f"$.{leaf}"))
+        for name, (section, leaf) in paths.items()
+    }
+    is_object = pick(F.lit(True), F.coalesce(slow.isNotNull() & slow["_corrupt"].isNull(), F.lit(False)))
+    out = select_once(parsed, keep, {"_is_object": is_object, **fields})
+    return out.where("_is_object").select(*keep, *paths).distinct()
 
 
 def event_day_hour(events: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -91,3 +91,21 @@ def test_snapshot_applies_changes_in_order_and_merges(spark):
     assert rows == {"1": '{"id":"1"}', "6": '{"id":"6"}'}
     again = cdc.merge_changes(cdc.canal_changes(recs, "order_info"), snap)
     assert sorted(cdc.current_rows(again).collect()) == sorted(cdc.current_rows(snap).collect())
+
+
+def test_extract_fields_when_sections_are_not_objects(spark):
+    # Made-up event values with odd section types.
+    values = [
+        '{"common":{"mid":"m1","is_new":1},"page":{"page_id":"home"},"start":{"entry":"icon"}}',
+        '{"common":"abc","page":"home","start":[1]}',
+        '{"common":{"mid":5,"ch":"web"},"page":null,"start":{"entry":7}}',
+        '{"common":{"mid":"m2"},"page":{"page_id":{"x":1}}}',
+        '[1]',
+        '{"common":',
+    ]
+    got = {r.offset: r for r in events.extract_fields(_records(spark, values)).collect()}
+    assert sorted(got) == [0, 1, 2, 3]
+    assert (got[0].mid, got[0].is_new, got[0].page_id, got[0].entry) == ("m1", "1", "home", "icon")
+    assert (got[1].mid, got[1].page_id, got[1].entry) == (None, None, None)
+    assert (got[2].mid, got[2].ch, got[2].page_id, got[2].entry) == ("5", "web", None, "7")
+    assert got[3].page_id == '{"x":1}'
