@@ -26,6 +26,7 @@ DAU_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]
 # Bounds of an open day range (event days are yyyy-MM-dd text).
 FIRST_DAY = "0000-01-01"
 LAST_DAY = "9999-12-31"
+REJECTS_SCHEMA = "partition int, offset long, reason string, value string"
 ROUTED_SCHEMA = "partition int, offset long, pos int, value string, topic string, run_no long, batch_id long"
 ROUTED_COLUMNS = ["partition", "offset", "pos", "topic", "value"]
 
@@ -60,7 +61,7 @@ class DeviceDayJob:
         narrow = tagged.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
         path = f"{self.out_dir}/{name}"
         narrow.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(narrow.schema).parquet(path)
 
     def run(self, records: DataFrame, days: tuple[str, str] | None = None) -> DataFrame:
         staged = self.stage(records)
@@ -82,10 +83,10 @@ class DeviceDayJob:
         counts = self.table().groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
         rep = counts.select("dt", index_name(F.col("dt"), self.prefix).alias("index_name"), "rows")
         rep.write.mode("overwrite").parquet(f"{self.out_dir}/collections")
-        return self.spark.read.parquet(f"{self.out_dir}/collections")
+        return self.spark.read.schema(rep.schema).parquet(f"{self.out_dir}/collections")
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out_dir}/rejects")
+        return self.spark.read.schema(REJECTS_SCHEMA).parquet(f"{self.out_dir}/rejects")
 
 
 def daily_active_devices_job(

@@ -190,3 +190,13 @@ def test_maxwell_lander_matches_reference(spark, odd, scratch):
 def test_backfill_without_range_matches_reference(spark, odd, scratch):
     got = J.daily_active_devices_backfill(spark, odd, out_dir=os.path.join(scratch, "bf"))
     assert_same(got, odd, PR.DAILY_ACTIVE_DEVICES_BACKFILL)
+
+
+def test_jobs_on_an_empty_topic(spark, scratch):
+    from rillet.sources.topics import RECORD_SCHEMA
+
+    tables = os.path.join(scratch, "empty")
+    for name in ["event_log", "change_log"]:
+        spark.createDataFrame([], RECORD_SCHEMA).write.parquet(os.path.join(tables, f"{name}.parquet"))
+    assert J.daily_active_devices_job(spark, tables, out_dir=os.path.join(scratch, "dau")).count() == 0
+    assert J.canal_routing_job(spark, tables, out_dir=os.path.join(scratch, "router")).count() == 0
