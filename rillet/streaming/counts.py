@@ -28,6 +28,8 @@ def newest_per_key(current: DataFrame | None, updates: DataFrame, key: str) -> D
 
 class RunningValues:
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int = 16):
+        self.spark = spark
+        self.schema = schema
         self.key = key
         self.table = BucketedTable(spark, path, schema + ", batch_id long", key, buckets)
 
@@ -37,6 +39,8 @@ class RunningValues:
 
     def current(self) -> DataFrame:
         rows = self.table.rows()
+        if rows is None:
+            return self.spark.createDataFrame([], self.schema)
         return rows.drop("batch_id")
 
 

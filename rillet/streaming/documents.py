@@ -32,4 +32,7 @@ class DocumentIndex:
         self.table.merge(latest, lambda current, new: upsert.apply_writes(current, new))
 
     def documents(self) -> DataFrame:
-        return self.table.rows().select(*upsert.INDEX_COLUMNS)
+        rows = self.table.rows()
+        if rows is None:
+            return self.table.spark.createDataFrame([], INDEX_SCHEMA)
+        return rows.select(*upsert.INDEX_COLUMNS)

@@ -178,3 +178,21 @@ def test_running_values_keep_the_newest_batch(spark, scratch):
     values.store(spark.createDataFrame([("d1", 7)], "dt string, devices long"), 1)
     values.store(spark.createDataFrame([("d1", 5), ("d2", 1)], "dt string, devices long"), 0)
     assert sorted(values.current().collect()) == [("d1", 7), ("d2", 1)]
+
+
+def test_streams_on_empty_tables(spark, scratch):
+    from rillet.sources.topics import RECORD_SCHEMA
+
+    tables = os.path.join(scratch, "empty")
+    spark.createDataFrame([], RECORD_SCHEMA).write.parquet(os.path.join(tables, "event_log.parquet"))
+    spark.createDataFrame([], PR_DOC_STORE).write.parquet(os.path.join(tables, "doc_store.parquet"))
+    spark.createDataFrame([], S.DOC_WRITES_SCHEMA).write.parquet(os.path.join(tables, "doc_writes.parquet"))
+    assert S.daily_active_devices_stream(spark, tables, out_dir=os.path.join(scratch, "a")).count() == 0
+    assert S.dau_count_streaming(spark, tables, out_dir=os.path.join(scratch, "b")).count() == 0
+    assert S.doc_index_stream_upsert(spark, tables, out_dir=os.path.join(scratch, "c")).count() == 0
+
+
+PR_DOC_STORE = (
+    "doc_id string, index_name string, id string, movie_name string, name string, version long, "
+    "indexed_at timestamp"
+)
