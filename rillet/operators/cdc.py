@@ -59,10 +59,30 @@ def explode_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def tag_canal(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Parsed Canal fields of each message with its reject ``reason`` (null when routable)."""
+    keep = keep if keep is not None else [*POS, "value"]
+    return with_canal_fields(records, keep).withColumn("reason", canal_reject_reason())
+
+
+def canal_rejects_from_tagged(tagged: DataFrame) -> DataFrame:
+    """Rejected messages of a tagged frame: ``partition offset reason value``."""
+    return tagged.where(F.col("reason").isNotNull()).select(*POS, "reason", "value")
+
+
+def canal_routes_from_tagged(tagged: DataFrame, prefix: str = "ods_") -> DataFrame:
+    """Routed rows of a tagged frame: ``partition offset pos topic value``."""
+    ok = tagged.where(
+        F.col("is_object") & (F.col("type") == F.lit(CANAL_INSERT)) & F.col("reason").isNull()
+    )
+    return ok.select(
+        *POS, route_name(F.col("table"), prefix).alias("topic"), F.posexplode("rows").alias("pos", "row")
+    ).select(*POS, F.col("pos").cast("int").alias("pos"), "topic", F.to_json("row").alias("value"))
+
+
 def canal_rejects(records: DataFrame) -> DataFrame:
     """Messages the router cannot route, with the first reason that applies."""
-    m = with_canal_fields(records, [*POS, "value"]).withColumn("reason", canal_reject_reason())
-    return m.where(F.col("reason").isNotNull()).select(*POS, "reason", "value").distinct()
+    return canal_rejects_from_tagged(tag_canal(records)).distinct()
 
 
 def route_canal(records: DataFrame, prefix: str = "ods_") -> DataFrame:
@@ -71,13 +91,7 @@ def route_canal(records: DataFrame, prefix: str = "ods_") -> DataFrame:
     Narrow: no shuffle. Callers that read landed tables with repeated
     records de-duplicate the input first (:func:`rillet.sources.topics.distinct_records`).
     """
-    m = with_canal_fields(records, POS).withColumn("reason", canal_reject_reason())
-    ok = m.where(
-        F.col("is_object") & (F.col("type") == F.lit(CANAL_INSERT)) & F.col("reason").isNull()
-    )
-    return ok.select(
-        *POS, route_name(F.col("table"), prefix).alias("topic"), F.posexplode("rows").alias("pos", "row")
-    ).select(*POS, F.col("pos").cast("int").alias("pos"), "topic", F.to_json("row").alias("value"))
+    return canal_routes_from_tagged(tag_canal(records, POS), prefix)
 
 
 def canal_route_names(records: DataFrame, prefix: str = "ods_") -> DataFrame:
@@ -158,17 +172,31 @@ def current_rows(snapshot: DataFrame) -> DataFrame:
     return snapshot.where(~F.col("deleted")).select("id", "partition", "offset", "value")
 
 
+def tag_maxwell(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Parsed Maxwell fields of each message with its reject ``reason`` (null when routable)."""
+    keep = keep if keep is not None else [*POS, "value"]
+    return with_maxwell_fields(records, keep).withColumn("reason", maxwell_reject_reason()).drop("row")
+
+
+def maxwell_rejects_from_tagged(tagged: DataFrame) -> DataFrame:
+    """Rejected messages of a tagged frame: ``partition offset reason value``."""
+    return tagged.where(F.col("reason").isNotNull()).select(*POS, "reason", "value")
+
+
+def maxwell_routes_from_tagged(tagged: DataFrame, prefix: str = "ods_") -> DataFrame:
+    """Routed rows of a tagged frame: ``partition offset topic value``."""
+    ok = tagged.where(F.col("is_object") & F.col("type").isin(*MAXWELL_INSERT_TYPES) & F.col("reason").isNull())
+    return ok.select(*POS, route_name(F.col("table"), prefix).alias("topic"), F.col("row_json").alias("value"))
+
+
 def route_maxwell(records: DataFrame, prefix: str = "ods_") -> DataFrame:
     """Routed rows of valid Maxwell inserts: ``partition offset topic value``."""
-    m = with_maxwell_fields(records, POS).withColumn("reason", maxwell_reject_reason())
-    ok = m.where(F.col("is_object") & F.col("type").isin(*MAXWELL_INSERT_TYPES) & F.col("reason").isNull())
-    return ok.select(*POS, route_name(F.col("table"), prefix).alias("topic"), F.col("row_json").alias("value"))
+    return maxwell_routes_from_tagged(tag_maxwell(records, POS), prefix)
 
 
 def maxwell_rejects(records: DataFrame) -> DataFrame:
     """Maxwell messages that cannot be routed, with the first reason that applies."""
-    m = with_maxwell_fields(records, [*POS, "value"]).withColumn("reason", maxwell_reject_reason())
-    return m.where(F.col("reason").isNotNull()).select(*POS, "reason", "value").distinct()
+    return maxwell_rejects_from_tagged(tag_maxwell(records)).distinct()
 
 
 def canal_message_stats(records: DataFrame) -> DataFrame:

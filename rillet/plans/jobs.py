@@ -140,18 +140,20 @@ def daily_bulk_sink(spark: SparkSession, tables_dir: str, batch_id: int = 0, out
 class Router:
     """Routes rows of change messages to ``ods_<table>`` destinations, resumably.
 
-    Per batch: de-duplicate repeated landings, route valid inserts, write the
-    rows under ``topic=<destination>/run_no=/batch_id=`` in one write,
-    quarantine rejects, and only then save the batch's positions.
+    Per batch: de-duplicate repeated landings, parse and tag every message
+    once into a staging table under the batch's key, then write the routed
+    rows under ``topic=<destination>/run_no=/batch_id=`` in one write and the
+    rejects beside them, and only then save the batch's positions.
     """
 
     def __init__(self, spark: SparkSession, records: DataFrame, out_dir: str, group_id: str,
-                 route, rejects, routed_schema: str, routed_columns: list[str],
+                 tag, routes_from, rejects_from, routed_schema: str, routed_columns: list[str],
                  base_ledger: DataFrame | None = None):
         self.spark = spark
         self.out_dir = out_dir
-        self.route = route
-        self.rejects = rejects
+        self.tag = tag
+        self.routes_from = routes_from
+        self.rejects_from = rejects_from
         self.routed_schema = routed_schema
         self.routed_columns = routed_columns
         self.store = LedgerStore(spark, f"{out_dir}/ledger", base_ledger)
@@ -159,13 +161,22 @@ class Router:
         self.topic = topic["topic"] if topic else ""
         self.consumer = LedgerConsumer(spark, records, self.store, self.topic, group_id)
 
-    def handle(self, batch: DataFrame, key: BatchKey) -> None:
+    def stage(self, batch: DataFrame, key: BatchKey) -> DataFrame:
+        """Parse the batch once; rejects keep their raw value, other rows drop it."""
         recs = distinct_records(batch, ["partition", "offset", "value"])
+        tagged = self.tag(recs).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+        path = f"{self.out_dir}/staging/run_no={key.run_no}/batch_id={key.batch_id}"
+        tagged.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(tagged.schema).parquet(path)
+
+    def handle(self, batch: DataFrame, key: BatchKey) -> None:
+        staged = self.stage(batch, key)
         tag = {"run_no": F.lit(key.run_no).cast("long"), "batch_id": F.lit(key.batch_id).cast("long")}
         seen = Observation(f"routed-{key.name}")
-        routed = self.route(recs).withColumns(tag).observe(seen, F.count(F.lit(1)).alias("rows"))
+        routed = self.routes_from(staged).withColumns(tag).observe(seen, F.count(F.lit(1)).alias("rows"))
         overwrite_partitions(routed, f"{self.out_dir}/routed", "topic", "run_no", "batch_id")
-        overwrite_partitions(self.rejects(recs).withColumns(tag), f"{self.out_dir}/rejects", "run_no", "batch_id")
+        rejects = self.rejects_from(staged).withColumns(tag)
+        overwrite_partitions(rejects, f"{self.out_dir}/rejects", "run_no", "batch_id")
         report = self.spark.createDataFrame(
             [(key.run_no, key.batch_id, int(seen.get["rows"]))], "run_no long, batch_id long, rows long"
         )
@@ -190,8 +201,8 @@ class Router:
 class CanalRouter(Router):
     def __init__(self, spark: SparkSession, records: DataFrame, out_dir: str, group_id: str = "canal_router",
                  base_ledger: DataFrame | None = None):
-        super().__init__(spark, records, out_dir, group_id, cdc.route_canal, cdc.canal_rejects,
-                         ROUTED_SCHEMA, ROUTED_COLUMNS, base_ledger)
+        super().__init__(spark, records, out_dir, group_id, cdc.tag_canal, cdc.canal_routes_from_tagged,
+                         cdc.canal_rejects_from_tagged, ROUTED_SCHEMA, ROUTED_COLUMNS, base_ledger)
 
 
 MAXWELL_ROUTED_SCHEMA = "partition int, offset long, value string, topic string, run_no long, batch_id long"
@@ -200,8 +211,9 @@ MAXWELL_ROUTED_SCHEMA = "partition int, offset long, value string, topic string,
 class MaxwellRouter(Router):
     def __init__(self, spark: SparkSession, records: DataFrame, out_dir: str, group_id: str = "maxwell_router",
                  base_ledger: DataFrame | None = None):
-        super().__init__(spark, records, out_dir, group_id, cdc.route_maxwell, cdc.maxwell_rejects,
-                         MAXWELL_ROUTED_SCHEMA, ["partition", "offset", "topic", "value"], base_ledger)
+        super().__init__(spark, records, out_dir, group_id, cdc.tag_maxwell, cdc.maxwell_routes_from_tagged,
+                         cdc.maxwell_rejects_from_tagged, MAXWELL_ROUTED_SCHEMA,
+                         ["partition", "offset", "topic", "value"], base_ledger)
 
 
 def maxwell_parse_route(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
