@@ -56,3 +56,24 @@ def test_positions_take_latest_save_even_when_it_rewinds(spark):
     assert got == {("g1", 0): 9, ("g1", 1): 3, ("g2", 0): 2}
     rw = [(r.group_id, r.prev_until_offset, r.until_offset) for r in offsets.rewinds(ledger).collect()]
     assert rw == [("g2", 8, 2)]
+
+
+def test_ledger_store_replaces_a_saved_batch(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from rillet.sinks.ledger import LedgerStore
+
+    cols = "topic string, group_id string, partition int, until_offset long, run_no long, batch_id long"
+    # Made-up ledger rows: a base save of batch (0, 0) and a later save of batch (0, 1).
+    base = spark.createDataFrame([("t", "g", 0, 5, 0, 0), ("t", "g", 1, 7, 0, 0)], cols)
+    base = base.withColumn("saved_at", F.current_timestamp())
+    store = LedgerStore(spark, os.path.join(scratch, "ledger"), base)
+    store.save(spark.createDataFrame([("t", "g", 0, 9, 0, 1)], cols))
+    store.save(spark.createDataFrame([("t", "g", 0, 6, 0, 0)], cols))
+    store.save(spark.createDataFrame([("t", "g", 0, 6, 0, 0)], cols))
+    rows = sorted((r.partition, r.until_offset, r.run_no, r.batch_id) for r in store.read().collect())
+    assert rows == [(0, 6, 0, 0), (0, 9, 0, 1)]
+    assert {r.partition: r.until_offset for r in store.positions("t", "g").collect()} == {0: 9}
+    assert store.next_run_no("t", "g") == 1
