@@ -15,8 +15,8 @@ from rillet.llm.language_id import UNKNOWN, language_column, train_language_mode
 from rillet.llm.line_dedup import remove_repeated_lines
 from rillet.llm.packing import pack_documents
 from rillet.llm.shingle_join import near_duplicate_groups
+from rillet.llm.stored import join_by_size
 from rillet.llm.token_counts import read_definition, tokenizer_file
-from rillet.operators.joins import join_dimension
 from rillet.session import new_run_dir
 
 
@@ -37,13 +37,13 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near duplicates."""
     copies = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return join_dimension(docs, copies, "doc_id", "left_anti")
+    return join_by_size(docs, copies, "doc_id", "left_anti")
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return join_dimension(docs, leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    return join_by_size(docs, leaks.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.session import new_run_dir
+from rillet.llm.stored import stored
 
 
 def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
@@ -30,12 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     every component, until nothing changes. Each round is stored in the shared
     checkpoint folder. Smallest members themselves are left out.
     """
-    spark = links.sparkSession
     now, state = links.toDF("a", "b").where("a <> b"), None
     while True:
-        path = new_run_dir(spark, "components")
-        _to_smallest(_to_smallest(now, larger=True), larger=False).write.parquet(path)
-        now = spark.read.schema("a long, b long").parquet(path)
+        now = stored(_to_smallest(_to_smallest(now, larger=True), larger=False), "components")
         before, state = state, now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return now.toDF("node", "component")

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.joins import join_dimension
+from rillet.llm.stored import join_by_size
+
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -87,7 +88,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Where in a text an item would begin, by size of the item.
     places = item_shingles.select("shingle", F.col("place").alias("into"), "size").distinct()
     begins = (
-        join_dimension(exploded_shingles(texts, "doc_id"), places, "shingle", "inner")
+        join_by_size(exploded_shingles(texts, "doc_id"), places, "shingle", "inner")
         .select("doc_id", F.greatest(F.col("place") - F.col("into"), F.lit(0)).alias("first_word"), "size")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("first_word", "size")).alias("begins"))

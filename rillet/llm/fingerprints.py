@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.joins import join_dimension
-from rillet.session import new_run_dir
+from rillet.llm.stored import join_by_size, stored
 
 SHINGLE = 5
 SAMPLES = 32
@@ -91,11 +90,8 @@ def following_documents(docs: DataFrame) -> DataFrame:
     Ids are dealt into ranges, each range is ordered on its own, and only the
     ends of the ranges are ordered together.
     """
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "ordered-ids")
     lengths = docs.groupBy("doc_id").agg(F.max(F.coalesce(F.char_length("text"), F.lit(0))).cast("long").alias("n_chars"))
-    lengths.repartitionByRange("doc_id").withColumn("range", F.spark_partition_id()).write.parquet(path)
-    ids = spark.read.schema("doc_id long, n_chars long, range int").parquet(path)
+    ids = stored(lengths.repartitionByRange("doc_id").withColumn("range", F.spark_partition_id()), "ordered-ids")
     ends = ids.groupBy("range").agg(F.max("doc_id").alias("top"))
     below = Window.orderBy(F.desc("range"))
     everything = below.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -116,14 +112,10 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
     rows that share an id are taken once, with the greatest text.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    order = following_documents(docs)
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "next-documents")
-    order.write.parquet(path)
-    order = spark.read.schema("doc_id long, n_chars long, next_id long").parquet(path)
+    order = stored(following_documents(docs), "next-documents")
     # What each document lends to the one before it.
     wanted = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to"), F.expr("n_chars div 2").alias("half"))
-    lent = join_dimension(docs, wanted, "doc_id", "inner").select(F.col("to").alias("doc_id"), F.expr("left(text, half)").alias("lent"))
+    lent = join_by_size(docs, wanted, "doc_id", "inner").select(F.col("to").alias("doc_id"), F.expr("left(text, half)").alias("lent"))
     text = F.coalesce("text", F.lit(""))
     n_chars = F.char_length(text).cast("long")
     both = docs.join(lent, "doc_id").groupBy("doc_id").agg(F.max(F.struct(text.alias("text"), F.coalesce("lent", F.lit("")).alias("lent"))).alias("t"))
@@ -138,9 +130,7 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
         F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text"), F.sha2("edited", 256).alias("sha256")),
     )
     prints = fingerprints(pairs.select("doc_id", "n_chars", F.inline(versions)), ["doc_id", "n_chars", "is_edited", "sha256"])
-    stored = new_run_dir(spark, "fingerprints")
-    prints.write.parquet(stored)
-    prints = spark.read.parquet(stored)
+    prints = stored(prints, "fingerprints")
     own = prints.where("not is_edited").select("doc_id", "n_chars", "fingerprint")
     edited = prints.where("is_edited").select("doc_id", F.col("sha256").alias("edited_sha256"), F.col("fingerprint").alias("edited_fingerprint"))
     following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))

@@ -80,7 +80,8 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 400, sym
                     columns = [pa.array([language] * len(n), pa.string()), pa.array(grams, pa.int64()), pa.array(n, pa.int64())]
                     yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
 
-    sample = known.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"]).select("lang", "text")
+    # At most ``texts_per_language`` ids a language are sent out.
+    sample = known.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "text")
     table = sample.mapInArrow(count, GRAM_SCHEMA).groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     groups = sorted(table.groupby("lang"), key=lambda x: x[0])
     return LanguageModel(

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.pieces import PieceEncoder
+from rillet.llm.stored import stored
 from rillet.llm.text_arrays import slices, utf8_column
 from rillet.llm.token_counts import read_definition, tokenizer_file
-from rillet.session import new_run_dir
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, rank_in_part long"
 PLACED_SCHEMA = (
@@ -141,10 +141,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 0, capacity:
     empty table gives no rows. Pieces are stored once before they are counted,
     so a lost executor cannot change their ranks.
     """
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "pieces")
-    cut_pieces(docs, definition, end_id, capacity).write.parquet(path)
-    pieces = spark.read.schema(PIECE_SCHEMA).parquet(path)
+    pieces = stored(cut_pieces(docs, definition, end_id, capacity), "pieces")
 
     sizes = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.components import connected_components
+from rillet.llm.stored import join_by_size, stored
 from rillet.llm.text_arrays import BYTE_VALUES, PrefixHash, mix, slices, utf8_column
-from rillet.operators.joins import join_dimension
-from rillet.session import new_run_dir
 
 SHINGLE = 5
 # Similarity in hundredths: 100 * shared >= PERCENT * union.
@@ -171,26 +170,18 @@ def linked(a: Column, b: Column) -> Column:
 
 def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of documents whose whole shingle sets reach the similarity."""
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "pairs")
-    pairs.write.parquet(path)
-    pairs = spark.read.schema("a long, b long").parquet(path)
+    pairs = stored(pairs, "pairs")
 
     def store(batches):
         for ids, sets in _each_set(batches):
             yield pa.RecordBatch.from_arrays([ids, pa.array([x.tobytes() for x in sets], pa.binary())], ["id", "shingles"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    involved = join_dimension(docs.select("doc_id", "text"), wanted, "doc_id", "left_semi")
-    sets = involved.mapInArrow(store, "id long, shingles binary").dropDuplicates(["id"])
-    stored = new_run_dir(spark, "shingle-sets")
-    sets.write.parquet(stored)
-    sets = spark.read.schema("id long, shingles binary").parquet(stored)
+    involved = join_by_size(docs.select("doc_id", "text"), wanted, "doc_id", "left_semi")
+    sets = stored(involved.mapInArrow(store, "id long, shingles binary").dropDuplicates(["id"]), "shingle-sets")
     left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    links = pairs.join(right, "b").join(left, "a").where(linked(F.col("set_a"), F.col("set_b"))).select("a", "b")
-    found = new_run_dir(spark, "links")
-    links.write.parquet(found)
-    return spark.read.schema("a long, b long").parquet(found)
+    links = pairs.join(right, "b").join(left, "a").where(linked(F.col("set_a"), F.col("set_b")))
+    return stored(links.select("a", "b"), "links")
 
 
 def bucket_pairs(sets: DataFrame) -> DataFrame:
@@ -202,7 +193,6 @@ def bucket_pairs(sets: DataFrame) -> DataFrame:
 
 def prefix_pairs(sets: DataFrame, tied: DataFrame) -> DataFrame:
     """Pairs that share enough prefix shingles and are not yet tied to the same document."""
-    spark = sets.sparkSession
     tie = tied.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("tie"))
     entries = sets.join(tie, "doc_id", "left").select(
         F.explode("prefix").alias("shingle"),
@@ -215,9 +205,7 @@ def prefix_pairs(sets: DataFrame, tied: DataFrame) -> DataFrame:
     mixed = (
         entries.withColumn("low", F.min("tie").over(same)).withColumn("high", F.max("tie").over(same)).where("low < high")
     )
-    path = new_run_dir(spark, "prefix-lists")
-    mixed.drop("low", "high").write.parquet(path)
-    lists = spark.read.schema("shingle long, doc_id long, tie long, n int, shared int").parquet(path)
+    lists = stored(mixed.drop("low", "high"), "prefix-lists")
     x, y = lists.alias("x"), lists.alias("y")
     close = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * PERCENT
     return (
@@ -238,11 +226,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     and keep their own id. Repeated rows give repeated results; other columns
     are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    path = new_run_dir(spark, "prefixes")
-    prefix_table(docs, shingle_frequencies(docs)).write.parquet(path)
-    sets = spark.read.schema(SET_SCHEMA).parquet(path)
+    sets = stored(prefix_table(docs, shingle_frequencies(docs)), "prefixes")
 
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     equal = filled.groupBy("set1", "set2", "n_shingles").agg(F.min("doc_id").alias("first"))

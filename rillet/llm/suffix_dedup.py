@@ -23,12 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillet.llm.stored import join_by_size, stored
 from rillet.llm.text_arrays import BYTE_VALUES, PrefixHash, mix, slices, utf8_column
-from rillet.operators.joins import join_dimension
-from rillet.session import new_run_dir
 
 LENGTH = 400
 GRAM = 200
@@ -232,12 +231,6 @@ def different_strings(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(strings, STRING_SCHEMA)
 
 
-def _stored(frame: DataFrame, name: str, schema: str) -> DataFrame:
-    path = new_run_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(schema).parquet(path)
-
-
 def _twins_and_open(rows: DataFrame, shared: list[str], whole: str) -> tuple[DataFrame, DataFrame]:
     """Rows whose ``whole`` occurs twice, and one row of each ``whole`` that shares its key with another."""
     kinds = rows.groupBy(*shared, whole).agg(F.count("*").alias("n"), F.min(F.struct("doc", "first", "last", "at")).alias("one"))
@@ -249,7 +242,16 @@ def _twins_and_open(rows: DataFrame, shared: list[str], whole: str) -> tuple[Dat
 def _with_open(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """The texts that have open rows, each with its list of them."""
     lists = rows.groupBy(F.col("doc").alias("id")).agg(F.collect_list(F.struct("part", "first", "last", "at")).alias("open"))
-    return join_dimension(docs, lists, "id", "inner").select("id", "text", "open")
+    return join_by_size(docs, lists, "id", "inner").select("id", "text", "open")
+
+
+def joined_spans(starts: DataFrame) -> DataFrame:
+    """Stretches of string starts, with those joined whose strings touch."""
+    order = Window.partitionBy("id").orderBy("first", "last")
+    reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)) + LENGTH
+    begins = starts.withColumn("begins", F.coalesce((F.col("first") > reach).cast("int"), F.lit(1)))
+    numbered = begins.withColumn("span", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("id", "span").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("span")
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
@@ -261,15 +263,15 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     input, not on what other removals leave.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.col("text").cast("string"))
-    runs = _stored(find_runs(docs), "string-runs", RUN_SCHEMA)
+    runs = stored(find_runs(docs), "string-runs")
     twin_runs, open_runs = _twins_and_open(runs, ["part"], "span")
-    blocks = _stored(cut_blocks(_with_open(docs, open_runs)), "string-blocks", BLOCK_SCHEMA)
+    blocks = stored(cut_blocks(_with_open(docs, open_runs)), "string-blocks")
     twin_blocks, open_blocks = _twins_and_open(blocks, ["part", "block", "core"], "outer")
-    strings = _stored(different_strings(_with_open(docs, open_blocks)), "strings", STRING_SCHEMA)
+    strings = stored(different_strings(_with_open(docs, open_blocks)), "strings")
     repeated = strings.groupBy("part", "string").agg(F.sum("n").alias("all")).where("all > 1").select("part", "string")
     twins = strings.join(repeated, ["part", "string"], "left_semi").select(F.inline(F.arrays_zip("docs", "starts")))
     covered = twin_runs.union(twin_blocks).union(twins.select("docs", "starts", F.col("starts")))
-    spans = covered.toDF("id", "first", "last").groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    spans = joined_spans(covered.toDF("id", "first", "last"))
 
     def remove(batches):
         for batch in batches:
@@ -290,9 +292,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in RESULT_SCHEMA.split(", ")])
 
-    return join_dimension(docs, _stored(spans, "repeated-spans", "id long, spans array<struct<first: long, last: long>>"), "id").select(
-        "id", "text", "spans"
-    ).mapInArrow(remove, RESULT_SCHEMA)
+    lists = spans.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return join_by_size(docs, lists, "id").select("id", "text", "spans").mapInArrow(remove, RESULT_SCHEMA)
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,8 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.joins import join_dimension
-from rillet.session import new_run_dir
+from rillet.llm.stored import join_by_size, stored
 
 # (rule, verdict): a host with all its subdomains, then the beginning of the path.
 RULES = (
@@ -72,17 +71,13 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     Trust follows the links and distrust runs against them, each divided by
     weight among the hosts that it reaches.
     """
-    spark = links.sparkSession
     ahead = links.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"), "links")
     back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("from"), F.col("source").alias("to"), "links")
     edges = ahead.union(back)
     total = edges.groupBy("kind", "from").agg(F.sum("links").alias("total"))
-    path = new_run_dir(spark, "host-links")
-    edges.join(total, ["kind", "from"]).select("kind", "from", "to", (F.col("links") / F.col("total")).alias("share")).write.parquet(path)
-    edges = spark.read.schema("kind string, from string, to string, share double").parquet(path)
-    path = new_run_dir(spark, "host-seeds")
-    seeds.unpivot("host", ["trust", "distrust"], "kind", "seed").where("seed > 0").write.parquet(path)
-    seeds = spark.read.schema("host string, kind string, seed double").parquet(path)
+    shares = edges.join(total, ["kind", "from"]).select("kind", "from", "to", (F.col("links") / F.col("total")).alias("share"))
+    edges = stored(shares, "host-links")
+    seeds = stored(seeds.unpivot("host", ["trust", "distrust"], "kind", "seed").where("seed > 0"), "host-seeds")
     scores = seeds.withColumnRenamed("seed", "score")
     for step in range(1, STEPS + 1):
         passed = scores.join(edges.withColumnRenamed("from", "host"), ["host", "kind"]).select(
@@ -91,9 +86,7 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
         kept = seeds.select("host", "kind", (F.col("seed") * (1 - DAMPING)).alias("score"))
         scores = passed.union(kept).groupBy("host", "kind").agg(F.sum("score").alias("score"))
         if step % STORE_EVERY == 0:  # keeps the plan short and the work safe
-            path = new_run_dir(spark, "host-scores")
-            scores.write.parquet(path)
-            scores = spark.read.schema("host string, kind string, score double").parquet(path)
+            scores = stored(scores, "host-scores")
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 
@@ -112,7 +105,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     share = lambda verdict: F.avg((F.coalesce("ruled", F.lit("")) == verdict).cast("double"))
     seeds = ruled.where("host <> ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
     scores = propagate(host_links(read), seeds)
-    judged = join_dimension(ruled.drop("html"), scores, "host", "left")
+    judged = join_by_size(ruled.drop("html"), scores, "host", "left")
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     by_host = F.when((distrust >= DISTRUST) & (distrust > trust), "block").otherwise("allow")
     return judged.select(
