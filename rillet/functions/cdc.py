@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.once import select_once
+from rillet.functions.timefmt import representable
 
 CANAL_SCHEMA = "type string, table variant, data variant, es string, isDdl variant, _corrupt string"
 MAXWELL_SCHEMA = "type string, table variant, data variant, ts string, _corrupt string"
@@ -67,7 +68,7 @@ def with_canal_fields(records: DataFrame, keep: list[str]) -> DataFrame:
         "rows": rows,
         "data_size": F.when(rows.isNotNull(), F.size(rows)).cast("int"),
         "is_ddl": F.try_variant_get(m["isDdl"], "$", "boolean"),
-        "commit_ms": F.when(m["es"].rlike(r"^-?[0-9]+$"), F.expr("try_cast(_m.es AS BIGINT)")),
+        "commit_ms": representable(F.when(m["es"].rlike(r"^-?[0-9]+$"), F.expr("try_cast(_m.es AS BIGINT)"))),
     })
 
 
@@ -103,7 +104,7 @@ def with_maxwell_fields(records: DataFrame, keep: list[str]) -> DataFrame:
         m["data"].alias("row"),
         "row_json",
         F.coalesce(F.col("row_json").startswith("{"), F.lit(False)).alias("has_row"),
-        F.when(m["ts"].rlike(r"^-?[0-9]+$"), F.expr("try_cast(_m.ts AS BIGINT)") * F.lit(1000)).alias("commit_ms"),
+        representable(F.when(m["ts"].rlike(r"^-?[0-9]+$"), F.expr("try_multiply(try_cast(_m.ts AS BIGINT), 1000L)"))).alias("commit_ms"),
     )
 
 

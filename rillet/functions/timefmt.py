@@ -18,9 +18,17 @@ MS_PER_HOUR = 3_600_000
 # epoch milliseconds. Larger values cannot be formatted as a four-digit year.
 MAX_EVENT_MS = 253_402_300_800_000
 
+# 0001-01-01T00:00:00Z.
+MIN_MS = -62_135_596_800_000
+
 _UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UTC+0", "Zulu"}
 
 
+def representable(ms: Column) -> Column:
+    """``ms`` where it lies in the years 0001 to 9999, else null."""
+    return F.when((ms >= MIN_MS) & (ms < MAX_EVENT_MS), ms)
+
+
 def local_millis(ms: Column, tz: str = "UTC") -> Column:
     """Epoch milliseconds shifted by the offset of ``tz`` at that instant."""
     if tz in _UTC_NAMES:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest dimension, as JSON text, that is shipped to every executor.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def join_dimension(
@@ -14,14 +14,14 @@ def join_dimension(
     dim: DataFrame,
     on: Column | list[str] | str,
     how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``fact`` to ``dim``, broadcasting ``dim`` only when it is small.
 
-    The dimension is counted first (it is expected to be small, so this is a
-    cheap job); above ``max_broadcast_rows`` the join falls back to Spark's
-    own choice, a shuffled sort-merge join.
+    The dimension's bytes are summed first (it is expected to be small, so this
+    is a cheap job); above ``max_broadcast_bytes`` the join falls back to
+    Spark's own choice, a shuffled sort-merge join.
     """
-    n = dim.count()
-    side = F.broadcast(dim) if n <= max_broadcast_rows else dim
+    size = dim.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    side = F.broadcast(dim) if size <= max_broadcast_bytes else dim
     return fact.join(side, on, how)

@@ -71,12 +71,19 @@ class DeviceDayJob:
         if days is not None:
             valid = valid.where(F.col("dt").between(days[0], days[1]))
         rows = dedup.device_day_rows(valid)
+        stored = read_or_none(self.spark, self.table_path, DAU_SCHEMA)
+        if days is not None and stored is not None:
+            # A stored day that gets no rows any more is replaced by a row without a device.
+            old = stored.select("dt").where(F.col("dt").between(days[0], days[1])).distinct()
+            gone = old.join(valid.select("dt").distinct(), "dt", "left_anti")
+            rows = rows.unionByName(gone, allowMissingColumns=True)
         overwrite_partitions(rows, self.table_path, "dt")
         self.report()
         return self.table()
 
     def table(self) -> DataFrame:
-        return self.spark.read.schema(DAU_SCHEMA).parquet(self.table_path).select(*DAU_COLUMNS)
+        rows = self.spark.read.schema(DAU_SCHEMA).parquet(self.table_path)
+        return rows.where(F.col("mid").isNotNull()).select(*DAU_COLUMNS)
 
     def report(self) -> DataFrame:
         """Rows stored per day, with the day's collection name."""
@@ -186,6 +193,15 @@ class Router:
         """Rows each batch's write held, as counted while it was written."""
         return read_or_none(self.spark, f"{self.out_dir}/batch_rows", "rows long, run_no long, batch_id long")
 
+    def rejects(self) -> DataFrame:
+        """Rejected messages of committed batches."""
+        columns = ["partition", "offset", "reason", "value"]
+        schema = REJECTS_SCHEMA + ", run_no long, batch_id long"
+        data = read_or_none(self.spark, f"{self.out_dir}/rejects", schema)
+        if data is None:
+            return self.spark.createDataFrame([], schema).select(*columns)
+        return self.consumer.committed(data).select(*columns)
+
     def run(self, max_records: int | None = None, stop: dict[int, int] | None = None,
             fail_after_data: int | None = None) -> list[BatchKey]:
         return self.consumer.run(self.handle, max_records, stop, fail_after_data)

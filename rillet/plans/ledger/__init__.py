@@ -35,19 +35,24 @@ def _all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_scan(
     spark: SparkSession, tables_dir: str, table: str = "event_log", streaming: bool = False,
-    out_dir: str | None = None, dedup_delay: str = "1 hour",
+    out_dir: str | None = None, dedup_delay: str | None = None,
 ) -> DataFrame:
     """One row per distinct record of a landed topic, with the record schema.
 
-    With ``streaming`` the table is read as a stream and landed to Parquet;
-    repeated landings of a record (identical rows, same ``append_time``) are
-    dropped within an ``append_time`` watermark, so the state stays bounded.
+    With ``streaming`` the table is read as a stream and landed to Parquet,
+    with the same result in whatever order files arrive. The stream then
+    remembers the position of every record. ``dedup_delay`` bounds that state:
+    repeats are dropped within an ``append_time`` watermark of this delay, and
+    so are records that land later than it.
     """
     if not streaming:
         return distinct_records(read_records(spark, tables_dir, table, for_parsing=False))
     out = out_dir or new_run_dir(spark, f"scan-{table}")
     recs = stream_records(spark, table_path(tables_dir, table))
-    once = recs.withWatermark("append_time", dedup_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+    if dedup_delay is None:
+        once = recs.dropDuplicates(["partition", "offset"])
+    else:
+        once = recs.withWatermark("append_time", dedup_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
     q = (
         once.select(*RECORD_COLUMNS).writeStream.format("parquet")
         .option("path", f"{out}/records").option("checkpointLocation", f"{out}/_checkpoints/records")

@@ -46,7 +46,8 @@ def run_device_day_stream(
     tagged = device_days.tag_events(records, tz)
     if expiry is not None:
         tagged = device_days.guard_future(tagged, max_ahead_ms)
-    valid = tagged.where(F.col("reason").isNull())
+    # The raw JSON goes no further than the parse.
+    valid = tagged.where(F.col("reason").isNull()).drop("value", "append_time", "reason")
     firsts = device_days.first_seen_stream(valid) if expiry is None else device_days.first_seen_expiring(valid, expiry)
     q_rows = device_days.write_device_days(
         device_days.as_dau_rows(firsts), f"{out_dir}/device_days", f"{out_dir}/_checkpoints/device_days", trigger

@@ -27,7 +27,9 @@ def read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | Non
     """Read a table written by these sinks, or ``None`` when nothing is there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -1,7 +1,7 @@
 """A consumer position ledger kept as files.
 
 The store starts from an existing ledger table (read only) and records new
-saves under ``group_id=/run_no=/batch_id=`` partitions of its own folder. A
+saves under ``topic=/group_id=/run_no=/batch_id=`` partitions of its own folder. A
 save replaces any earlier save of the same batch, so a replayed batch never
 appends a second row. Reading merges both: saved batches override base rows
 of the same ``(topic, group_id, run_no, batch_id)``.
@@ -16,9 +16,10 @@ from rillet.operators import offsets
 from rillet.sinks.files import overwrite_partitions, read_or_none
 
 SAVES_SCHEMA = (
-    "topic string, partition int, until_offset long, saved_at timestamp, "
-    "group_id string, run_no long, batch_id long"
+    "partition int, until_offset long, saved_at timestamp, "
+    "topic string, group_id string, run_no long, batch_id long"
 )
+RUNS_SCHEMA = "topic string, group_id string, run_no long"
 
 
 class LedgerStore:
@@ -33,7 +34,7 @@ class LedgerStore:
             "topic", "partition", "until_offset", F.current_timestamp().alias("saved_at"),
             "group_id", "run_no", "batch_id",
         )
-        overwrite_partitions(rows, self.path, "group_id", "run_no", "batch_id")
+        overwrite_partitions(rows, self.path, "topic", "group_id", "run_no", "batch_id")
 
     def saved(self) -> DataFrame | None:
         return read_or_none(self.spark, self.path, SAVES_SCHEMA)
@@ -58,10 +59,21 @@ class LedgerStore:
         led = self.read().where((F.col("topic") == topic) & (F.col("group_id") == group_id))
         return offsets.positions(led)
 
-    def next_run_no(self, topic: str, group_id: str) -> int:
-        led = self.read().where((F.col("topic") == topic) & (F.col("group_id") == group_id))
-        row = led.agg(F.max("run_no").alias("m")).first()
-        return 0 if row is None or row["m"] is None else int(row["m"]) + 1
+    def start_run(self, topic: str, group_id: str) -> int:
+        """A run number that no earlier run has used, not even one that saved nothing.
+
+        What a crashed run wrote under its own number thus never counts as
+        saved by a later one.
+        """
+        runs = self.read().select("topic", "group_id", "run_no")
+        begun = read_or_none(self.spark, f"{self.path}-runs", RUNS_SCHEMA)
+        if begun is not None:
+            runs = runs.unionByName(begun)
+        row = runs.where((F.col("topic") == topic) & (F.col("group_id") == group_id)).agg(F.max("run_no").alias("m")).first()
+        run_no = 0 if row["m"] is None else int(row["m"]) + 1
+        started = self.spark.createDataFrame([(topic, group_id, run_no)], RUNS_SCHEMA)
+        started.write.mode("append").parquet(f"{self.path}-runs")
+        return run_no
 
 
 _LEDGER_TYPES = [

@@ -38,6 +38,10 @@ RECORD_SCHEMA = StructType(
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value"]
 
 
+# Scans of this many splits are never shuffled before parsing.
+SPREAD_BELOW = 8
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named landed table in a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -62,9 +66,9 @@ def spread(records: DataFrame) -> DataFrame:
     """Give JSON parsing every core when a scan arrives in too few splits.
 
     A large landed topic is many files and row groups, so its scan is
-    already parallel and is left alone (no extra shuffle). A scan with fewer
-    splits than the cluster has cores (one big row group) is hash-partitioned
-    by ``(partition, offset)``: deterministic under task retries, evenly
+    already parallel and is left alone (no extra shuffle), however many cores
+    the cluster has. A scan of fewer than ``SPREAD_BELOW`` splits (about a
+    gigabyte) is hash-partitioned by ``(partition, offset)``: deterministic under task retries, evenly
     spread, and already clustered for the per-record de-duplication that
     follows.
     """
@@ -75,7 +79,7 @@ def spread(records: DataFrame) -> DataFrame:
         # Sessions without a SparkContext (Spark Connect) plan scans remotely;
         # leave the scan as it is there.
         return records
-    if splits >= target:
+    if splits >= min(target, SPREAD_BELOW):
         return records
     return records.repartition(target, "partition", "offset")
 
@@ -126,9 +130,13 @@ def kafka_stream_options(
     group_id_prefix: str | None = None,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options for ``spark.readStream.format("kafka")`` reading one topic.
 
+    The stream stops when offsets that it still needs have expired, unless
+    ``fail_on_data_loss`` is off, which skips them.
+
     The Kafka source yields ``key`` and ``value`` as binary; pass the result
     through :func:`from_kafka` to get the record schema.
     """
@@ -136,7 +144,7 @@ def kafka_stream_options(
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if group_id_prefix:
         opts["groupIdPrefix"] = group_id_prefix

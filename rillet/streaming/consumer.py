@@ -20,7 +20,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.joins import join_dimension
 from rillet.sinks.ledger import LedgerStore
 
 
@@ -89,7 +88,7 @@ class LedgerConsumer:
         and before its positions are saved (for recovery tests).
         """
         bounds = self.bounds(stop)
-        run_no = self.store.next_run_no(self.topic, self.group_id)
+        run_no = self.store.start_run(self.topic, self.group_id)
         done: list[BatchKey] = []
         batch_id = 0
         while any(s < e for s, e in bounds.values()):
@@ -116,14 +115,16 @@ class LedgerConsumer:
         """Records in the batch's offset ranges.
 
         A few partitions become one pushed-down predicate (row groups outside
-        the ranges are skipped); many partitions become a join with the
-        (size-checked, broadcast) range table.
+        the ranges are skipped). Many partitions become a predicate on their
+        common range and a join with the range table, one row per partition.
         """
         if len(ranges) > MAX_PREDICATE_PARTITIONS:
             bounds = self.spark.createDataFrame(
                 [(p, lo, hi) for p, (lo, hi) in sorted(ranges.items())], "partition int, lo long, hi long"
             )
-            joined = join_dimension(self.records, bounds, ["partition"], "inner")
+            low, high = min(lo for lo, _ in ranges.values()), max(hi for _, hi in ranges.values())
+            tail = self.records.where((F.col("offset") >= low) & (F.col("offset") < high))
+            joined = tail.join(F.broadcast(bounds), ["partition"])
             return joined.where((F.col("offset") >= F.col("lo")) & (F.col("offset") < F.col("hi"))).drop("lo", "hi")
         cond = None
         for p, (lo, hi) in sorted(ranges.items()):
@@ -136,4 +137,4 @@ class LedgerConsumer:
         led = self.store.read().where(
             (F.col("topic") == self.topic) & (F.col("group_id") == self.group_id)
         ).select("run_no", "batch_id").distinct()
-        return join_dimension(data, led, ["run_no", "batch_id"], "left_semi")
+        return data.join(led, ["run_no", "batch_id"], "left_semi")

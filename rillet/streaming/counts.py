@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.functions.timefmt import MS_PER_HOUR
 from rillet.sinks.keyed import BucketedTable
 from rillet.streaming.device_days import local_first_per_key
 
@@ -63,11 +64,10 @@ def devices_per_day(events: DataFrame) -> DataFrame:
 
 def devices_per_hour_window(events: DataFrame) -> DataFrame:
     """Distinct devices per one-hour event-time window (aligned to UTC hours)."""
-    w = F.window(F.timestamp_millis("ts"), "1 hour")
-    timed = events.select("mid", w.start.alias("window_start"), w.end.alias("window_end"))
-    timed = local_first_per_key(timed, ["window_start", "mid"], ["window_start", "mid"])
-    return (
-        timed.dropDuplicates(["window_start", "mid"])
-        .groupBy("window_start", "window_end")
-        .agg(F.count(F.lit(1)).alias("devices"))
-    )
+    # Hours are numbers until the end: pandas timestamps stop in the year 2262.
+    timed = events.select("mid", F.expr("ts div 3600000").alias("hour"))
+    timed = local_first_per_key(timed, ["hour", "mid"], ["hour", "mid"])
+    counts = timed.dropDuplicates(["hour", "mid"]).groupBy("hour").agg(F.count(F.lit(1)).alias("devices"))
+    start = F.timestamp_millis(F.col("hour") * MS_PER_HOUR)
+    end = F.timestamp_millis((F.col("hour") + 1) * MS_PER_HOUR)
+    return counts.select(start.alias("window_start"), end.alias("window_end"), "devices")

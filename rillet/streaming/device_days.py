@@ -24,8 +24,15 @@ DAU_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]
 DEFAULT_EXPIRY = "26 hours"
 
 
+# Micro-batches of one run whose progress is kept; Spark's own limit is 100.
+MOST_PROGRESS_UPDATES = 1_000_000
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state off the JVM heap, unless a store is chosen."""
+    """Keep large streaming state off the JVM heap, unless a store is chosen,
+    and the progress of every micro-batch until the run ends.
+    """
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(MOST_PROGRESS_UPDATES))
     key = "spark.sql.streaming.stateStore.providerClass"
     default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     if spark.conf.get(key, default) == default:

@@ -14,7 +14,7 @@ def test_small_dimension_is_broadcast_and_large_one_is_not(spark):
         fact = spark.range(1000).withColumnRenamed("id", "k")
         dim = spark.range(10).withColumnRenamed("id", "k")
         small = join_dimension(fact, dim, ["k"], "inner")
-        large = join_dimension(fact, dim, ["k"], "inner", max_broadcast_rows=5)
+        large = join_dimension(fact, dim, ["k"], "inner", max_broadcast_bytes=50)
         assert "BroadcastHashJoin" in _plan(small)
         assert "BroadcastHashJoin" not in _plan(large)
         assert small.count() == large.count() == 10
