@@ -76,4 +76,4 @@ def test_ledger_store_replaces_a_saved_batch(spark, scratch):
     rows = sorted((r.partition, r.until_offset, r.run_no, r.batch_id) for r in store.read().collect())
     assert rows == [(0, 6, 0, 0), (0, 9, 0, 1)]
     assert {r.partition: r.until_offset for r in store.positions("t", "g").collect()} == {0: 9}
-    assert store.next_run_no("t", "g") == 1
+    assert [store.start_run("t", "g") for _ in range(2)] == [1, 2]
