@@ -69,4 +69,5 @@ def test_plan_uses_exact_complements():
     for length, n in {60: 6, 40: 2, 25: 2, 15: 2, 20: 4, 10: 2}.items():
         counts[length] = n
     plan = packing.complement_plan(counts)
-    assert plan[:, 3].max() + 1 <= 6
+    # 620 places need seven sequences of 100, six of them full.
+    assert plan[:, 3].max() + 1 == 7
