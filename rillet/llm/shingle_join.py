@@ -191,29 +191,45 @@ def bucket_pairs(sets: DataFrame) -> DataFrame:
     return entries.join(first, ["seed", "bucket"]).where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
 
 
+def enough(shared: Column, sizes: Column) -> Column:
+    """Whether so many shared shingles can reach the similarity for two sets of ``sizes`` together."""
+    return shared * (100 + PERCENT) >= sizes * PERCENT
+
+
 def prefix_pairs(sets: DataFrame, tied: DataFrame) -> DataFrame:
-    """Pairs that share enough prefix shingles and are not yet tied to the same document."""
+    """Pairs that share enough prefix shingles and are not yet tied to the same document.
+
+    All prefixes follow one order, so nothing before a document's first listed
+    shingle is shared with any other, and nothing outside the prefixes comes
+    before the last match. Both bound what two sets can share at most. Two sets
+    that each have too little left to share with one of their own size cannot
+    link at all, so such sets never meet.
+    """
     tie = tied.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("tie"))
     entries = sets.join(tie, "doc_id", "left").select(
-        F.explode("prefix").alias("shingle"),
+        F.posexplode("prefix").alias("position", "shingle"),
         "doc_id",
         F.coalesce("tie", "doc_id").alias("tie"),
-        F.col("n_shingles").cast("int").alias("n"),
+        F.col("n_shingles").alias("n"),
         "shared",
     )
     same = Window.partitionBy("shingle")
     mixed = (
         entries.withColumn("low", F.min("tie").over(same)).withColumn("high", F.max("tie").over(same)).where("low < high")
     )
-    lists = stored(mixed.drop("low", "high"), "prefix-lists")
-    x, y = lists.alias("x"), lists.alias("y")
-    close = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * PERCENT
+    reach = F.col("n") - F.min("position").over(Window.partitionBy("doc_id"))
+    lists = stored(mixed.drop("low", "high").withColumn("reach", reach), "prefix-lists")
+    lists = lists.withColumn("open", enough(F.col("reach"), 2 * F.col("n")))
+    x, y = lists.where("open").alias("x"), lists.alias("y")
+    after = F.least(F.col("x.n") - F.max("x.position"), F.col("y.n") - F.max("y.position")) - 1
     return (
         x.join(y, F.col("x.shingle") == F.col("y.shingle"))
-        .where((F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.tie") != F.col("y.tie")) & close)
-        .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-        .agg(F.count("*").alias("n"), F.min(F.least("x.shared", "y.shared")).alias("shared"))
-        .where("n >= shared")
+        .where((F.col("x.doc_id") < F.col("y.doc_id")) | ~F.col("y.open"))
+        .where((F.col("x.tie") != F.col("y.tie")) & enough(F.least("x.reach", "y.reach"), F.col("x.n") + F.col("y.n")))
+        .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), "x.n", "y.n")
+        .agg(F.count("*").alias("matches"), F.min(F.least("x.shared", "y.shared")).alias("shared"), after.alias("after"))
+        .where(F.col("matches") >= F.col("shared"))
+        .where(enough(F.col("matches") + F.col("after"), F.col("x.n") + F.col("y.n")))
         .select("a", "b")
     )
 
