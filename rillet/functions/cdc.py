@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.once import select_once
+from rillet.functions.strict_json import STRICT_SYNTAX, is_one_json_value
 from rillet.functions.timefmt import representable
 
 CANAL_SCHEMA = "type string, table variant, data variant, es string, isDdl variant, _corrupt string"
 MAXWELL_SCHEMA = "type string, table variant, data variant, ts string, _corrupt string"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", **STRICT_SYNTAX}
 
 # Change types the Canal router forwards, and the ones a table snapshot applies.
 CANAL_INSERT = "INSERT"
@@ -56,7 +57,7 @@ def with_canal_fields(records: DataFrame, keep: list[str]) -> DataFrame:
     ``rows`` is the ``data`` array as variants (null unless ``data`` is an
     array).
     """
-    j = F.from_json(F.col("value"), CANAL_SCHEMA, JSON_OPTIONS)
+    j = F.when(is_one_json_value(F.col("value")), F.from_json(F.col("value"), CANAL_SCHEMA, JSON_OPTIONS))
     parsed = select_once(records, keep, {"_m": j})
     m = F.col("_m")
     rows = F.try_variant_get(m["data"], "$", "array<variant>")
@@ -91,7 +92,7 @@ def with_maxwell_fields(records: DataFrame, keep: list[str]) -> DataFrame:
     """Parse Maxwell messages; adds ``is_object type table table_is_text
     row_json has_row commit_ms``.
     """
-    j = F.from_json(F.col("value"), MAXWELL_SCHEMA, JSON_OPTIONS)
+    j = F.when(is_one_json_value(F.col("value")), F.from_json(F.col("value"), MAXWELL_SCHEMA, JSON_OPTIONS))
     parsed = select_once(records, keep, {"_m": j})
     m = F.col("_m")
     with_json = select_once(parsed, [*keep, "_m"], {"row_json": variant_json(m["data"])})

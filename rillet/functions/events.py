@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.once import select_once
+from rillet.functions.strict_json import STRICT_SYNTAX, is_one_json_value
 from rillet.functions.timefmt import MAX_EVENT_MS, day_of, hour_of
 
 # Top-level fields read from an event. ``_corrupt`` receives the raw text of
@@ -29,7 +30,7 @@ FAST_SCHEMA = (
     "common struct<mid: string, uid: string, ar: string, ch: string, vc: string>, "
     "ts string, _corrupt string"
 )
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", **STRICT_SYNTAX}
 
 # Device fields of ``common`` carried into the device-day row, in row order.
 COMMON_FIELDS = ["mid", "uid", "ar", "ch", "vc"]
@@ -69,7 +70,11 @@ def with_event_fields(records: DataFrame, tz: str = "UTC", keep: list[str] | Non
     keep = keep if keep is not None else ["partition", "offset"]
     parsed = select_once(
         records, keep,
-        {"_value": F.col("value"), "_fast": F.from_json(F.col("value"), FAST_SCHEMA, JSON_OPTIONS)},
+        {
+            "_value": F.col("value"),
+            "_strict": is_one_json_value(F.col("value")),
+            "_fast": F.from_json(F.col("value"), FAST_SCHEMA, JSON_OPTIONS),
+        },
     )
     fast = F.col("_fast")
     retry = fast.isNull() | fast["_corrupt"].isNotNull()
@@ -84,7 +89,7 @@ def with_event_fields(records: DataFrame, tz: str = "UTC", keep: list[str] | Non
         name: pick(fast["common"][name], variant_text(slow["common"], f"$.{name}"))
         for name in COMMON_FIELDS
     }
-    step = select_once(parsed, keep, {"_is_object": is_object, "_ts_text": ts_text, **fields})
+    step = select_once(parsed, keep, {"_is_object": F.col("_strict") & is_object, "_ts_text": ts_text, **fields})
     ts_is_int = F.col("_ts_text").rlike(r"^-?[0-9]+$")
     ts_long = F.expr("try_cast(_ts_text AS BIGINT)")
     in_range = ts_long.isNotNull() & (ts_long >= 0) & (ts_long < F.lit(MAX_EVENT_MS))

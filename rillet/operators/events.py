@@ -14,6 +14,7 @@ from rillet.functions.events import (
     with_event_fields,
 )
 from rillet.functions.once import select_once
+from rillet.functions.strict_json import is_one_json_value
 from rillet.functions.timefmt import day_of, hour_of
 
 DAU_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]
@@ -58,8 +59,12 @@ def extract_fields(records: DataFrame) -> DataFrame:
     keep = ["partition", "offset"]
     parsed = select_once(
         records, keep,
-        {"_value": F.col("value"), "_fast": F.from_json(F.col("value"), fast_schema, JSON_OPTIONS)},
-    )
+        {
+            "_value": F.col("value"),
+            "_strict": is_one_json_value(F.col("value")),
+            "_fast": F.from_json(F.col("value"), fast_schema, JSON_OPTIONS),
+        },
+    ).where("_strict")
     fast = F.col("_fast")
     retry = fast.isNull() | fast["_corrupt"].isNotNull()
     slow = parse_event(F.col("_value"), True)

@@ -109,3 +109,19 @@ def test_extract_fields_when_sections_are_not_objects(spark):
     assert (got[1].mid, got[1].page_id, got[1].entry) == (None, None, None)
     assert (got[2].mid, got[2].ch, got[2].page_id, got[2].entry) == ("5", "web", None, "7")
     assert got[3].page_id == '{"x":1}'
+
+
+def test_only_strict_json_is_parsed(spark):
+    # Made-up values: a good one, then a good one with something behind it or loose syntax.
+    event = '{"common":{"mid":"m1"},"ts":1}'
+    behind = [" trailing", event, "," + event, "}", "]", "],[" + event]
+    loose = ["{'common':{'mid':'m1'},'ts':1}", '{"common":{"mid":"m1"},"ts":1,"x":NaN}', "", None]
+    recs = _records(spark, [f" {event}\n", *[event + b for b in behind], *loose])
+    assert [r.offset for r in events.parse_events(recs).collect()] == [0]
+    assert [r.offset for r in events.extract_fields(recs).collect()] == [0]
+    assert {r.reason for r in events.event_rejects(recs).collect()} == {"malformed"}
+    assert events.event_rejects(recs).count() == len(behind) + len(loose)
+
+    feed = _records(spark, [CANAL[0], CANAL[0] + " trailing", CANAL[0] + CANAL[0]])
+    assert [r.offset for r in cdc.parse_canal(feed).collect()] == [0]
+    assert {r.offset: r.reason for r in cdc.canal_rejects(feed).collect()} == {1: "malformed", 2: "malformed"}
