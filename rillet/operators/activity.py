@@ -49,12 +49,9 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 
 def new_devices_per_day(events: DataFrame) -> DataFrame:
     """Devices whose first day in the log is each day; 0 on days with none."""
-    first = events.groupBy("mid").agg(F.min("dt").alias("dt"))
-    counts = first.groupBy("dt").agg(F.count(F.lit(1)).alias("new_devices"))
-    days = events.select("dt").distinct()
-    return days.join(counts, "dt", "left").select(
-        "dt", F.coalesce(F.col("new_devices"), F.lit(0)).cast("long").alias("new_devices")
-    )
+    first = F.min("dt").over(Window.partitionBy("mid"))
+    active = events.select("dt", "mid").distinct().withColumn("is_new", F.col("dt") == first)
+    return active.groupBy("dt").agg(F.count_if("is_new").alias("new_devices"))
 
 
 def _active_days(events: DataFrame) -> DataFrame:
@@ -75,8 +72,10 @@ def next_day_retention(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("devices"),
         F.coalesce(F.sum("kept"), F.lit(0)).cast("long").alias("retained"),
     )
-    days = active.select(F.date_sub(F.col("d"), 1).alias("d")).distinct()
-    return per_day.join(days, "d", "inner").select(
+    # One row per day, so a single task can order them.
+    following = F.lead("d").over(Window.orderBy("d"))
+    reported = per_day.withColumn("following", following).where(F.col("following") == F.date_add("d", 1))
+    return reported.select(
         F.col("d").cast("string").alias("dt"),
         "devices",
         "retained",
@@ -90,18 +89,18 @@ def rolling_active_devices(events: DataFrame, days: int = 7) -> DataFrame:
     Each device-day covers the window ends ``d .. d + days - 1``; the cover
     is cut short where the device's next active day takes over, so every
     ``(end day, device)`` pair is produced once and a plain count per end day
-    is exact without a distinct over the expanded rows.
+    is exact without a distinct over the expanded rows. End days without any
+    activity of their own are left out.
     """
     active = _active_days(events)
     with_next = active.withColumn("nxt", F.lead("d").over(Window.partitionBy("mid").orderBy("d")))
     last = F.date_add(F.col("d"), days - 1)
     until = F.when(F.col("nxt").isNull(), last).otherwise(F.least(last, F.date_sub("nxt", 1)))
-    covered = with_next.select(F.explode(F.sequence(F.col("d"), until)).alias("d"))
-    counts = covered.groupBy("d").agg(F.count(F.lit(1)).alias("devices_7d"))
-    present = active.select("d").distinct()
-    return counts.join(present, "d", "inner").select(
-        F.col("d").cast("string").alias("dt"), "devices_7d"
+    covered = with_next.select("d", F.explode(F.sequence(F.col("d"), until)).alias("end"))
+    counts = covered.groupBy("end").agg(
+        F.count(F.lit(1)).alias("devices_7d"), F.bool_or(F.col("end") == F.col("d")).alias("active")
     )
+    return counts.where("active").select(F.col("end").cast("string").alias("dt"), "devices_7d")
 
 
 def events_per_device_day(events: DataFrame) -> DataFrame:
