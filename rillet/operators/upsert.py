@@ -16,6 +16,13 @@ FIELDS = ["index_name", "id", "movie_name", "name"]
 INDEX_COLUMNS = ["doc_id", *FIELDS, "last_seq"]
 
 
+def latest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Per ``key``, the row with the greatest ``order`` columns."""
+    values = [c for c in rows.columns if c != key and c not in order]
+    last = F.max(F.struct(*order, *values)).alias("last")
+    return rows.groupBy(key).agg(last).select(key, "last.*").select(*rows.columns)
+
+
 def index_from_store(store: DataFrame) -> DataFrame:
     """Stored documents as an index with no write applied yet."""
     return store.select("doc_id", *FIELDS, F.lit(None).cast("long").alias("last_seq"))

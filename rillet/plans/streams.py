@@ -138,12 +138,12 @@ DOC_WRITES_SCHEMA = (
 
 
 def doc_index_stream_upsert(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, buckets: int = 64,
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Apply document writes to the keyed index one micro-batch at a time."""
     out = out_dir or new_run_dir(spark, "doc-index-stream")
-    index = DocumentIndex(spark, f"{out}/index", buckets)
+    index = DocumentIndex(spark, f"{out}/index")
     index.initialize(read_table(spark, tables_dir, "doc_store"))
     writes = stream_files(spark, table_path(tables_dir, "doc_writes"), DOC_WRITES_SCHEMA, max_files_per_trigger)
     q = (

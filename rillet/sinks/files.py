@@ -23,6 +23,15 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None
     )
 
 
+def overwrite_days(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Replace partitions led by a day, gathering each day's rows first.
+
+    Days then get few files each instead of one per task; Spark splits the
+    rows of a large day over several tasks.
+    """
+    overwrite_partitions(df.hint("rebalance", F.col(partition_cols[0])), path, *partition_cols)
+
+
 def read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """Read a table written by these sinks, or ``None`` when nothing is there yet."""
     try:
@@ -40,5 +49,5 @@ def append_batch_by_day(rows: DataFrame, path: str, batch_id: int) -> None:
     same batch again replaces its own files and never duplicates rows. An
     empty batch touches no partition.
     """
-    overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), path, "dt", "batch_id")
+    overwrite_days(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), path, "dt", "batch_id")
 

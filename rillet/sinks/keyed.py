@@ -1,53 +1,90 @@
-"""A keyed table kept as hash buckets, merged in place bucket by bucket.
-
-Rows live under ``bucket=<n>`` partitions by a hash of the key. A merge
-reads only the buckets its updates fall in, combines old and new rows, and
-replaces just those buckets (dynamic partition overwrite). The combined rows
-are checkpointed first, which cuts their lineage to the files being
-replaced. Merges are written to be idempotent, so a merge interrupted half
-way converges when it is run again.
+"""A keyed table kept as a few sorted-by-age parts, with the latest row per key.
+
+A merge writes its rows as a new part and then appends a line to the table's
+history naming the parts that now make up the table. Nothing is ever replaced
+in place: a crash before that line leaves the table as it was, and merging the
+same rows again changes nothing.
+
+Reading keeps the row with the greatest order columns of each key. A new part
+takes in the parts before it that are not over twice its size. So a table has
+few parts, and a small batch rarely rewrites the large ones.
+
+One writer at a time may merge into a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rillet.session import ensure_checkpoint_dir
-from rillet.sinks.files import overwrite_partitions, read_or_none
+from rillet.operators.upsert import latest_per_key
+from rillet.sinks.files import read_or_none
 
+HISTORY_SCHEMA = "version long, parts array<struct<name string, rows long>>"
 
-def bucket_of(key: str, buckets: int):
-    """Hash bucket of a key column, ``0 .. buckets - 1``."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
-
-class BucketedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int = 64):
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, order: list[str]):
         self.spark = spark
         self.path = path
-        self.schema = schema + ", bucket int"
+        self.schema = schema
         self.key = key
-        self.buckets = buckets
+        self.order = order
+        self.retired: list[str] = []
+        self.made: set[str] = set()
+
+    def _state(self) -> tuple[int, list[tuple[str, int]]]:
+        """Newest version and its parts, oldest part first."""
+        history = read_or_none(self.spark, f"{self.path}/history", HISTORY_SCHEMA)
+        row = None if history is None else history.orderBy(F.col("version").desc()).first()
+        return (0, []) if row is None else (row["version"], [(p["name"], p["rows"]) for p in row["parts"]])
 
-    def read(self) -> DataFrame | None:
-        return read_or_none(self.spark, self.path, self.schema)
+    def _commit(self, version: int, parts: list[tuple[str, int]]) -> None:
+        line = self.spark.createDataFrame([(version, parts)], HISTORY_SCHEMA)
+        line.coalesce(1).write.mode("append").parquet(f"{self.path}/history")
+
+    def _read(self, parts: list[tuple[str, int]]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/parts/{name}" for name, _ in parts])
+
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        name = uuid.uuid4().hex
+        latest_per_key(rows, self.key, self.order).write.parquet(f"{self.path}/parts/{name}")
+        self.made.add(name)
+        return name, self._read([(name, 0)]).count()
 
     def rows(self) -> DataFrame | None:
-        t = self.read()
-        return None if t is None else t.drop("bucket")
-
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-        """Merge ``updates`` into the table with ``combine(current, updates)``."""
-        ensure_checkpoint_dir(self.spark)
-        upd = updates.withColumn("bucket", bucket_of(self.key, self.buckets)).checkpoint()
-        touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
-        if not touched:
+        """The latest row of every key, or ``None`` before the first merge."""
+        _, parts = self._state()
+        if not parts:
+            return None
+        rows = self._read(parts)
+        return latest_per_key(rows, self.key, self.order) if len(parts) > 1 else rows
+
+    def merge(self, updates: DataFrame) -> None:
+        """Add ``updates`` (rows of the table's schema); the latest row per key stays."""
+        part = self._write(updates.select(*StructType.fromDDL(self.schema).names))
+        if part[1] == 0:
             return
-        table = self.read()
-        current = None if table is None else table.where(F.col("bucket").isin(touched)).drop("bucket")
-        merged = combine(current, upd.drop("bucket"))
-        merged = merged.withColumn("bucket", bucket_of(self.key, self.buckets)).checkpoint()
-        overwrite_partitions(merged, self.path, "bucket")
+        version, parts = self._state()
+        parts.append(part)
+        self._commit(version + 1, parts)
+        first, size = len(parts) - 1, part[1]
+        while first > 0 and parts[first - 1][1] <= 2 * size:
+            first -= 1
+            size += parts[first][1]
+        if first < len(parts) - 1:
+            self._commit(version + 2, [*parts[:first], self._write(self._read(parts[first:]))])
+            self._retire([name for name, _ in parts[first:]])
+
+    def _retire(self, names: list[str]) -> None:
+        """Remove the parts replaced before these, which readers may still hold.
+
+        Only parts that this object wrote are removed.
+        """
+        for name in self.retired:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/parts/{name}")
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self.retired = [name for name in names if name in self.made]

@@ -2,10 +2,9 @@
 
 A streaming aggregation in update mode emits, per micro-batch, the groups
 that batch changed, with their new absolute values. Each batch merges those
-rows into a keyed table (:class:`~rillet.sinks.keyed.BucketedTable`), only
-rewriting the buckets its groups fall in. A group keeps the value of the
-newest batch that touched it, so replaying a batch changes nothing and the
-table holds one row per group however long the stream runs.
+rows into a keyed table (:class:`~rillet.sinks.keyed.KeyedTable`). A group
+keeps the value of the newest batch that touched it, so replaying a batch
+changes nothing.
 """
 
 from __future__ import annotations
@@ -15,28 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.timefmt import MS_PER_HOUR
-from rillet.sinks.keyed import BucketedTable
+from rillet.sinks.keyed import KeyedTable
 from rillet.streaming.device_days import local_first_per_key
 
 
-def newest_per_key(current: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
-    """Per key, the row of the greatest ``batch_id``."""
-    rows = updates if current is None else updates.unionByName(current)
-    values = [c for c in rows.columns if c not in (key, "batch_id")]
-    last = F.max(F.struct("batch_id", *values)).alias("w")
-    return rows.groupBy(key).agg(last).select(key, "w.batch_id", *[F.col(f"w.{v}").alias(v) for v in values])
-
-
 class RunningValues:
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
         self.spark = spark
         self.schema = schema
-        self.key = key
-        self.table = BucketedTable(spark, path, schema + ", batch_id long", key, buckets)
+        self.table = KeyedTable(spark, path, schema + ", batch_id long", key, ["batch_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        upd = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self.table.merge(upd, lambda current, new: newest_per_key(current, new, self.key))
+        self.table.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     def current(self) -> DataFrame:
         rows = self.table.rows()

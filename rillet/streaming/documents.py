@@ -1,11 +1,9 @@
 """Continuous upserts into a keyed document index.
 
-The index is a :class:`~rillet.sinks.keyed.BucketedTable` keyed by
-``doc_id``. Each micro-batch reduces its writes to the latest per key,
-merges them into only the buckets those keys fall in, and replaces just
-those buckets. The merge only takes a write whose ``seq`` is greater than
-the document's ``last_seq``, so a replayed batch (``foreachBatch`` is
-at-least-once) changes nothing.
+The index is a :class:`~rillet.sinks.keyed.KeyedTable` keyed by ``doc_id``.
+Each micro-batch reduces its writes to the latest per key and merges them.
+The write with the greatest ``seq`` stays, so a replayed batch
+(``foreachBatch`` is at-least-once) changes nothing.
 """
 
 from __future__ import annotations
@@ -13,23 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import upsert
-from rillet.sinks.keyed import BucketedTable
+from rillet.sinks.keyed import KeyedTable
 
 INDEX_SCHEMA = "doc_id string, index_name string, id string, movie_name string, name string, last_seq long"
 
 
 class DocumentIndex:
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.table = BucketedTable(spark, path, INDEX_SCHEMA, "doc_id", buckets)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, INDEX_SCHEMA, "doc_id", ["last_seq"])
 
     def initialize(self, store: DataFrame) -> None:
         """Load the stored documents, unless the index already exists."""
-        if self.table.read() is None:
-            self.table.merge(upsert.index_from_store(store), lambda current, new: new)
+        if self.table.rows() is None:
+            self.table.merge(upsert.index_from_store(store))
 
     def apply(self, writes: DataFrame) -> None:
-        latest = upsert.latest_writes(writes)
-        self.table.merge(latest, lambda current, new: upsert.apply_writes(current, new))
+        self.table.merge(upsert.apply_writes(None, writes))
 
     def documents(self) -> DataFrame:
         rows = self.table.rows()

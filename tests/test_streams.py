@@ -79,16 +79,16 @@ def test_document_stream_equals_one_batch_upsert_in_any_order(spark, odd, scratc
     files = split_table(odd, "doc_writes", tables, 4, order_by="doc_id")
     out = os.path.join(scratch, "docs")
     write_some(files, 2)
-    S.doc_index_stream_upsert(spark, tables, out_dir=out, buckets=8, max_files_per_trigger=1)
+    S.doc_index_stream_upsert(spark, tables, out_dir=out, max_files_per_trigger=1)
     write_some(files, 4)
-    got = rows_of(S.doc_index_stream_upsert(spark, tables, out_dir=out, buckets=8, max_files_per_trigger=1))
+    got = rows_of(S.doc_index_stream_upsert(spark, tables, out_dir=out, max_files_per_trigger=1))
     assert got == sql_rows(odd, PR.KEYED_UPSERT)
 
 
 def test_replayed_document_batch_changes_nothing(spark, odd, scratch):
     from rillet.streaming.documents import DocumentIndex
 
-    index = DocumentIndex(spark, os.path.join(scratch, "index"), buckets=4)
+    index = DocumentIndex(spark, os.path.join(scratch, "index"))
     index.initialize(spark.read.parquet(os.path.join(odd, "doc_store.parquet")))
     writes = spark.read.parquet(os.path.join(odd, "doc_writes.parquet"))
     index.apply(writes)
@@ -172,7 +172,7 @@ def test_far_future_event_does_not_poison_the_watermark(spark, scratch):
 def test_running_values_keep_the_newest_batch(spark, scratch):
     from rillet.streaming.counts import RunningValues
 
-    values = RunningValues(spark, os.path.join(scratch, "rv"), "dt string, devices long", "dt", buckets=2)
+    values = RunningValues(spark, os.path.join(scratch, "rv"), "dt string, devices long", "dt")
     values.store(spark.createDataFrame([("d1", 5), ("d2", 1)], "dt string, devices long"), 0)
     values.store(spark.createDataFrame([("d1", 7)], "dt string, devices long"), 1)
     values.store(spark.createDataFrame([("d1", 7)], "dt string, devices long"), 1)
