@@ -5,9 +5,9 @@ milliseconds), ``isDdl`` and ``data``, an array of row objects. Maxwell
 messages carry ``type``, ``table``, ``ts`` (commit time, epoch seconds) and
 ``data``, one row object.
 
-Row payloads are read as variants: a variant keeps every digit of a 20-digit
-amount (a double would not) and serialises back to JSON with null fields
-kept. ``table`` is a variant too, so a non-text table can be told apart from
+Row payloads are read as variants: a variant keeps up to 38 digits of a number
+(a double would not) and serialises back to JSON with null fields kept. Longer
+numbers are carried as text. ``table`` is a variant too, so a non-text table can be told apart from
 a missing one.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.exact_numbers import mark_wide_numbers, number_text, restore_numbers
 from rillet.functions.once import select_once
 from rillet.functions.strict_json import STRICT_SYNTAX, is_one_json_value
 from rillet.functions.timefmt import representable
@@ -47,7 +48,7 @@ def route_name(table: Column, prefix: str = ODS_PREFIX) -> Column:
 
 def variant_json(v: Column) -> Column:
     """JSON text of a variant value; null for a missing value or JSON null."""
-    return F.when(v.isNotNull() & ~F.is_variant_null(v), F.to_json(v))
+    return F.when(v.isNotNull() & ~F.is_variant_null(v), restore_numbers(F.to_json(v)))
 
 
 def with_canal_fields(records: DataFrame, keep: list[str]) -> DataFrame:
@@ -57,14 +58,14 @@ def with_canal_fields(records: DataFrame, keep: list[str]) -> DataFrame:
     ``rows`` is the ``data`` array as variants (null unless ``data`` is an
     array).
     """
-    j = F.when(is_one_json_value(F.col("value")), F.from_json(F.col("value"), CANAL_SCHEMA, JSON_OPTIONS))
+    j = F.when(is_one_json_value(F.col("value")), F.from_json(mark_wide_numbers(F.col("value")), CANAL_SCHEMA, JSON_OPTIONS))
     parsed = select_once(records, keep, {"_m": j})
     m = F.col("_m")
     rows = F.try_variant_get(m["data"], "$", "array<variant>")
     return select_once(parsed, keep, {
         "is_object": F.coalesce(is_json_object(m), F.lit(False)),
         "type": m["type"],
-        "table": F.try_variant_get(m["table"], "$", "string"),
+        "table": number_text(F.try_variant_get(m["table"], "$", "string")),
         "table_is_text": F.schema_of_variant(m["table"]) == F.lit("STRING"),
         "rows": rows,
         "data_size": F.when(rows.isNotNull(), F.size(rows)).cast("int"),
@@ -92,7 +93,7 @@ def with_maxwell_fields(records: DataFrame, keep: list[str]) -> DataFrame:
     """Parse Maxwell messages; adds ``is_object type table table_is_text
     row_json has_row commit_ms``.
     """
-    j = F.when(is_one_json_value(F.col("value")), F.from_json(F.col("value"), MAXWELL_SCHEMA, JSON_OPTIONS))
+    j = F.when(is_one_json_value(F.col("value")), F.from_json(mark_wide_numbers(F.col("value")), MAXWELL_SCHEMA, JSON_OPTIONS))
     parsed = select_once(records, keep, {"_m": j})
     m = F.col("_m")
     with_json = select_once(parsed, [*keep, "_m"], {"row_json": variant_json(m["data"])})

@@ -184,23 +184,22 @@ def quality_by_arrival_day(tagged: DataFrame) -> DataFrame:
     )
 
 
-def resent_values(records: DataFrame) -> DataFrame:
-    """Values landed at two or more distinct positions.
+def resent_values(events: DataFrame) -> DataFrame:
+    """Values landed at two or more distinct positions, told apart by their ``digest``.
 
-    ``records`` must be one row per record. Grouping is by the exact value
-    text; the first copy is the smallest ``(append_time, partition, offset)``.
-    Returns ``value first_partition first_offset copies``.
+    ``events`` must be one row per record. The first copy is the smallest
+    ``(append_time, partition, offset)``.
     """
-    first = F.min(F.struct("append_time", "partition", "offset")).alias("first")
+    first = F.min(F.struct("append_time", "partition", "offset", "mid")).alias("first")
     return (
-        records.groupBy("value")
+        events.groupBy("digest")
         .agg(F.count(F.lit(1)).alias("copies"), first)
         .where(F.col("copies") >= 2)
         .select(
-            "value",
             F.col("first.partition").alias("first_partition"),
             F.col("first.offset").alias("first_offset"),
             "copies",
+            "first.mid",
         )
     )
 

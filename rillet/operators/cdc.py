@@ -23,6 +23,7 @@ from rillet.functions.cdc import (
     with_canal_fields,
     with_maxwell_fields,
 )
+from rillet.functions.exact_numbers import number_text, restore_numbers
 from rillet.functions.timefmt import day_of
 
 POS = ["partition", "offset"]
@@ -77,7 +78,7 @@ def canal_routes_from_tagged(tagged: DataFrame, prefix: str = "ods_") -> DataFra
     )
     return ok.select(
         *POS, route_name(F.col("table"), prefix).alias("topic"), F.posexplode("rows").alias("pos", "row")
-    ).select(*POS, F.col("pos").cast("int").alias("pos"), "topic", F.to_json("row").alias("value"))
+    ).select(*POS, F.col("pos").cast("int").alias("pos"), "topic", restore_numbers(F.to_json("row")).alias("value"))
 
 
 def canal_rejects(records: DataFrame) -> DataFrame:
@@ -125,11 +126,11 @@ def canal_changes(records: DataFrame, table: str) -> DataFrame:
     )
     rows = ok.select(*POS, "type", F.posexplode("rows").alias("pos", "row"))
     return rows.where(~F.is_variant_null("row")).select(
-        F.try_variant_get("row", "$.id", "string").alias("id"),
+        number_text(F.try_variant_get("row", "$.id", "string")).alias("id"),
         *POS,
         F.col("pos").cast("int").alias("pos"),
         (F.col("type") == F.lit("DELETE")).alias("deleted"),
-        F.to_json("row").alias("value"),
+        restore_numbers(F.to_json("row")).alias("value"),
     ).where(F.col("id").isNotNull())
 
 
@@ -151,19 +152,14 @@ def maxwell_changes(records: DataFrame, table: str) -> DataFrame:
     ).where(F.col("id").isNotNull())
 
 
-def merge_changes(changes: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    """Last change per ``id`` in ``(partition, offset, pos)`` order.
-
-    ``previous`` is an earlier result of this function (tombstones included),
-    so new changes merge into it and a replayed batch changes nothing.
-    Returns ``id partition offset pos deleted value``; callers drop the
-    ``deleted`` tombstones when reading the current rows.
-    """
-    cols = ["id", "partition", "offset", "pos", "deleted", "value"]
-    allc = changes.select(*cols) if previous is None else changes.select(*cols).unionByName(previous.select(*cols))
-    last = F.max(F.struct("partition", "offset", "pos", "deleted", "value")).alias("w")
-    return allc.groupBy("id").agg(last).select(
-        "id", "w.partition", "w.offset", "w.pos", "w.deleted", "w.value"
+def change_counts_by_key(records: DataFrame) -> DataFrame:
+    """Updates and deletes per source row (``table id``) that has any."""
+    m = with_canal_fields(records, POS)
+    changes = m.where(F.col("is_object") & F.col("type").isin("UPDATE", "DELETE") & F.col("table").isNotNull())
+    ids = F.transform("rows", lambda row: number_text(F.try_variant_get(row, "$.id", "string")))
+    rows = changes.select(*POS, "table", "type", ids.alias("ids")).distinct()
+    return rows.select("table", "type", F.explode("ids").alias("id")).where("id is not null").groupBy("table", "id").agg(
+        F.count_if(F.col("type") == "UPDATE").alias("updates"), F.count_if(F.col("type") == "DELETE").alias("deletes")
     )
 
 

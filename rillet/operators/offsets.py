@@ -21,6 +21,8 @@ from rillet.operators.joins import join_dimension
 
 LEDGER_KEY = ["topic", "group_id", "partition", "run_no", "batch_id"]
 LEDGER_COLUMNS = ["topic", "group_id", "partition", "until_offset", "run_no", "batch_id"]
+# What topic sources take for a partition's earliest record.
+EARLIEST = -2
 
 
 def offset_ranges(records: DataFrame) -> DataFrame:
@@ -54,14 +56,6 @@ def batch_saves(ranges: DataFrame, group_id: str, run_no: int, batch_id: int) ->
     )
 
 
-def commit(ledger: DataFrame, saves: DataFrame) -> DataFrame:
-    """The ledger after ``saves``: earlier rows of the same batch are replaced."""
-    base = ledger.select(*LEDGER_COLUMNS).distinct()
-    batches = saves.select("topic", "group_id", "run_no", "batch_id").distinct()
-    kept = join_dimension(base, batches, ["topic", "group_id", "run_no", "batch_id"], "left_anti")
-    return kept.select(*LEDGER_COLUMNS).unionByName(saves.select(*LEDGER_COLUMNS))
-
-
 def rewinds(ledger: DataFrame) -> DataFrame:
     """Saves that moved a group's position in a partition backwards."""
     rows = ledger.select(*LEDGER_COLUMNS).distinct()
@@ -112,29 +106,43 @@ def lag(records: DataFrame, ledger: DataFrame) -> DataFrame:
     One row per group of the topic and partition present in ``records``:
     ``position`` (null if never saved), ``end_offset`` and ``unread``, the
     distinct records at or after the position.
+
+    Records are counted once, between one saved position and the next. Each
+    group then adds up the counts from its own position on.
     """
-    recs = records.select("topic", "partition", "offset").distinct()
-    ends = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     groups = ledger.select("topic", "group_id").distinct()
-    grid = groups.join(ends.select("topic", "partition"), "topic")
     pos = positions(ledger).select("topic", "group_id", "partition", F.col("until_offset").alias("position"))
-    grid = grid.join(pos, ["topic", "group_id", "partition"], "left")
-    matched = join_dimension(recs, grid, ["topic", "partition"], "inner")
-    unread = (
-        matched.where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
-        .groupBy("topic", "group_id", "partition")
-        .agg(F.count(F.lit(1)).alias("unread"))
+    saved = pos.groupBy("topic", "partition").agg(F.collect_set("position").alias("saved"))
+    passed = F.array_max(F.filter("saved", lambda p: p <= F.col("offset")))
+    counts = (
+        join_dimension(records.select("topic", "partition", "offset").distinct(), saved, ["topic", "partition"], "left")
+        .groupBy("topic", "partition", passed.alias("passed"))
+        .agg(F.count(F.lit(1)).alias("records"), (F.max("offset") + 1).alias("end"))
     )
+    ahead = F.col("position").isNull() | (F.col("passed") >= F.col("position"))
     return (
-        grid.join(ends, ["topic", "partition"])
-        .join(unread, ["topic", "group_id", "partition"], "left")
-        .select(
-            "topic",
-            "group_id",
-            "partition",
-            "position",
-            "end_offset",
-            F.coalesce(F.col("unread"), F.lit(0)).cast("long").alias("unread"),
-        )
+        counts.join(groups, "topic")
+        .join(pos, ["topic", "group_id", "partition"], "left")
+        .groupBy("topic", "group_id", "partition", "position")
+        .agg(F.max("end").alias("end_offset"), F.sum(F.when(ahead, F.col("records")).otherwise(0)).alias("unread"))
     )
 
+
+def start_positions(records: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Saved positions as a topic source takes them: ``topic group_id start_positions``.
+
+    The JSON text maps the topic's partitions to the next offset to read, and
+    partitions that the group never saved to -2, their earliest record.
+    """
+    pos = positions(ledger).select("topic", "group_id", "partition", "until_offset")
+    groups = ledger.select("topic", "group_id").distinct()
+    known = groups.join(records.select("topic", "partition").distinct(), "topic").select("topic", "group_id", "partition")
+    all_parts = known.union(pos.select("topic", "group_id", "partition")).distinct()
+    entry = F.struct(F.col("partition").cast("string"), F.coalesce("until_offset", F.lit(EARLIEST)))
+    starts = F.map_from_entries(F.sort_array(F.collect_list(entry)))
+    return (
+        all_parts.join(pos, ["topic", "group_id", "partition"], "left")
+        .groupBy("topic", "group_id")
+        .agg(starts.alias("starts"))
+        .select("topic", "group_id", F.to_json(F.create_map("topic", "starts")).alias("start_positions"))
+    )

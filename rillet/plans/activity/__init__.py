@@ -109,6 +109,11 @@ def dau_count_by_day_hour(spark: SparkSession, tables_dir: str, tz: str = "UTC")
     return activity.count_by(device_day_rows(spark, tables_dir, tz), "hr")
 
 
+def dau_count_by_area_hour(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """Devices per event day by the area code and hour of their first event that day, for regional traffic curves."""
+    return activity.count_by(device_day_rows(spark, tables_dir, tz), "ar", "hr")
+
+
 def dau_count_by_channel(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """Devices per event day by the channel of their first event that day, as sent."""
     return activity.count_by(device_day_rows(spark, tables_dir, tz), "ch")
@@ -191,17 +196,12 @@ def event_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event values landed at two or more positions, with the first copy's position.
 
-    The device id is parsed once per repeated value, after the grouping.
+    Texts are compared by their SHA-256, so none is shuffled.
     """
-    recs = _records(spark, tables_dir).select("partition", "offset", "value", "append_time").distinct()
-    groups = activity.resent_values(recs)
-    tagged = with_event_fields(groups, keep=["first_partition", "first_offset", "copies"])
-    return tagged.select(
-        "first_partition",
-        "first_offset",
-        "copies",
-        F.when(F.col("reason").isNull(), F.col("mid")).alias("mid"),
-    )
+    recs = _records(spark, tables_dir).withColumn("digest", F.unhex(F.sha2("value", 256)))
+    tagged = with_event_fields(recs, keep=["partition", "offset", "append_time", "digest"])
+    mid = F.when(F.col("reason").isNull(), F.col("mid")).alias("mid")
+    return activity.resent_values(tagged.select("partition", "offset", "append_time", "digest", mid).distinct())
 
 
 def duplicate_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,6 +101,10 @@ DAU_COUNT_BY_DAY_HOUR = EVENT_BASE + """
 SELECT dt, hr, count(*) AS devices FROM base GROUP BY dt, hr
 """
 
+DAU_COUNT_BY_AREA_HOUR = EVENT_BASE + """
+SELECT dt, ar, hr, count(*) AS devices FROM base GROUP BY dt, ar, hr
+"""
+
 DAU_COUNT_BY_CHANNEL = EVENT_BASE + """
 SELECT dt, ch, count(*) AS devices FROM base GROUP BY dt, ch
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators import cdc
 from rillet.session import new_run_dir
-from rillet.sinks.keyed import BucketedTable
+from rillet.sinks.keyed import KeyedTable
 from rillet.sources.topics import read_records
 
 CANAL_TABLE = "change_log"
@@ -52,6 +52,11 @@ def route_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.canal_route_names(_canal(spark, tables_dir))
 
 
+def canal_change_counts_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Updates and deletes per source row over the Canal feed, to find hot rows before building snapshots."""
+    return cdc.change_counts_by_key(_canal(spark, tables_dir))
+
+
 SNAPSHOT_COLUMNS = "partition int, offset long, pos int, deleted boolean, value string"
 
 
@@ -59,12 +64,12 @@ def apply_changes(spark: SparkSession, changes: DataFrame, key_type: str, out_di
     """Merge row changes into the keyed snapshot kept in ``out_dir``.
 
     The snapshot is created when there is none; otherwise the changes merge
-    into it, bucket by bucket. Deleted keys stay as tombstones in the stored
+    into it. Deleted keys stay as tombstones in the stored
     table (a replayed old insert cannot resurrect them) and are left out of
     the returned current rows.
     """
-    snap = BucketedTable(spark, out_dir, f"id {key_type}, {SNAPSHOT_COLUMNS}", "id")
-    snap.merge(changes, lambda current, new: cdc.merge_changes(new, current))
+    snap = KeyedTable(spark, out_dir, f"id {key_type}, {SNAPSHOT_COLUMNS}", "id", ["partition", "offset", "pos"])
+    snap.merge(changes)
     rows = snap.rows()
     if rows is None:
         return spark.createDataFrame([], f"id {key_type}, partition int, offset long, value string")

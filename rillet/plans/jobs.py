@@ -16,7 +16,7 @@ from rillet.operators import cdc, dedup, upsert
 from rillet.plans.activity import DEFAULT_INDEX_PREFIX, device_day_rows, index_name
 from rillet.plans.activity import dau_index_documents as index_documents
 from rillet.session import new_run_dir
-from rillet.sinks.files import append_batch_by_day, overwrite_partitions, read_or_none
+from rillet.sinks.files import append_batch_by_day, overwrite_days, overwrite_partitions, read_or_none
 from rillet.sinks.ledger import LedgerStore
 from rillet.sources.topics import distinct_records, read_records, read_table
 from rillet.streaming.consumer import BatchKey, LedgerConsumer
@@ -77,7 +77,7 @@ class DeviceDayJob:
             old = stored.select("dt").where(F.col("dt").between(days[0], days[1])).distinct()
             gone = old.join(valid.select("dt").distinct(), "dt", "left_anti")
             rows = rows.unionByName(gone, allowMissingColumns=True)
-        overwrite_partitions(rows, self.table_path, "dt")
+        overwrite_days(rows, self.table_path, "dt")
         self.report()
         return self.table()
 
@@ -247,7 +247,7 @@ def dau_index_documents(spark: SparkSession, tables_dir: str, tz: str = "UTC", o
     so replaying a day never stores a device-day twice.
     """
     path = (out_dir or new_run_dir(spark, "dau-documents")) + "/documents"
-    overwrite_partitions(index_documents(spark, tables_dir, tz), path, "index_name")
+    overwrite_days(index_documents(spark, tables_dir, tz), path, "index_name")
     return spark.read.schema("doc_id string, body string, index_name string").parquet(path).select(
         "index_name", "doc_id", "body"
     )

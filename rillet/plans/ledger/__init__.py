@@ -145,6 +145,11 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.lag(_all_records(spark, tables_dir), _ledger(spark, tables_dir))
 
 
+def consumer_start_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each group's saved positions as the JSON start offsets that a topic source takes."""
+    return offsets.start_positions(_all_records(spark, tables_dir), _ledger(spark, tables_dir))
+
+
 def offset_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saves that moved a group's position in a partition backwards."""
     return offsets.rewinds(_ledger(spark, tables_dir))

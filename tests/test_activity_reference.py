@@ -18,6 +18,7 @@ CASES = [
     (A.daily_index_name, R.DAILY_INDEX_NAME),
     (A.dau_count_by_day, R.DAU_COUNT_BY_DAY),
     (A.dau_count_by_day_hour, R.DAU_COUNT_BY_DAY_HOUR),
+    (A.dau_count_by_area_hour, R.DAU_COUNT_BY_AREA_HOUR),
     (A.dau_count_by_channel, R.DAU_COUNT_BY_CHANNEL),
     (A.dau_count_by_version, R.DAU_COUNT_BY_VERSION),
     (A.dau_by_province, R.DAU_BY_PROVINCE),

@@ -1,6 +1,7 @@
 """Parsing and routing on small hand-written records, odd ones included."""
 
 from rillet.operators import cdc, events
+from rillet.operators.upsert import latest_per_key
 from rillet.sources.topics import RECORD_SCHEMA
 
 # Made-up event values, one per offset of partition 0.
@@ -86,10 +87,12 @@ def test_canal_routing_rows(spark):
 
 def test_snapshot_applies_changes_in_order_and_merges(spark):
     recs = _records(spark, CANAL)
-    snap = cdc.merge_changes(cdc.canal_changes(recs, "order_info"))
+    order = ["partition", "offset", "pos"]
+    changes = cdc.canal_changes(recs, "order_info")
+    snap = latest_per_key(changes, "id", order)
     rows = {r.id: r.value for r in cdc.current_rows(snap).collect()}
     assert rows == {"1": '{"id":"1"}', "6": '{"id":"6"}'}
-    again = cdc.merge_changes(cdc.canal_changes(recs, "order_info"), snap)
+    again = latest_per_key(changes.unionByName(snap), "id", order)
     assert sorted(cdc.current_rows(again).collect()) == sorted(cdc.current_rows(snap).collect())
 
 

@@ -9,7 +9,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rillet.operators import offsets
 from rillet.plans import cdc, jobs, ledger, streams
+from rillet.sinks.keyed import KeyedTable
 from rillet.sinks.ledger import LedgerStore
 from rillet.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA
 
@@ -96,3 +98,57 @@ def test_wild_commit_times_do_not_stop_the_reports(spark, scratch):
     assert cdc.cdc_message_counts(spark, scratch).count() > 0
     assert cdc.cdc_delivery_delay(spark, scratch).count() > 0
     assert jobs.maxwell_parse_route(spark, scratch).count() == 2
+
+
+def test_crash_inside_a_merge_keeps_the_table(spark, scratch, monkeypatch):
+    schema = "id long, seq long, text string"
+    table = lambda: KeyedTable(spark, f"{scratch}/keyed", schema, "id", ["seq"])
+    table().merge(spark.createDataFrame([(i, 0, "old") for i in range(20)], schema))
+    change = spark.createDataFrame([(1, 1, "new"), (20, 1, "new")], schema)
+    broken = table()
+    monkeypatch.setattr(broken, "_commit", lambda *_: (_ for _ in ()).throw(RuntimeError("simulated")))
+    with pytest.raises(RuntimeError, match="simulated"):
+        broken.merge(change)
+    assert {r.text for r in table().rows().collect()} == {"old"}
+    table().merge(change)
+    table().merge(change)
+    assert sorted(r.id for r in table().rows().where("text = 'new'").collect()) == [1, 20]
+    assert table().rows().count() == 21
+
+
+def test_small_merges_leave_large_parts_alone(spark, scratch):
+    schema = "id long, seq long"
+    table = KeyedTable(spark, f"{scratch}/keyed", schema, "id", ["seq"])
+    table.merge(spark.range(1000).selectExpr("id", "0L as seq"))
+    base = table._state()[1][0]
+    for seq in range(1, 8):
+        table.merge(spark.createDataFrame([(seq, seq)], schema))
+    parts = table._state()[1]
+    assert parts[0] == base and len(parts) <= 4
+    assert len(os.listdir(f"{scratch}/keyed/parts")) <= 8
+    assert table.rows().where("seq > 0").count() == 7 and table.rows().count() == 1000
+
+
+def test_numbers_keep_every_digit(spark, scratch):
+    wide = "-" + "1234567890" * 6 + ".12345"
+    quoted = '"a \\" ' + "9" * 50 + '"'
+    row = '{"big":%s,"exp":12345678901234567890.5e7,"id":"1","list":[%s,1.5],"text":%s}' % (wide, wide, quoted)
+    insert_text = '{"type":"INSERT","table":"a","data":[%s],"es":1710000000000}' % row
+    write_topic(spark, f"{scratch}/change_log.parquet", "shop", {0: insert_text})
+    write_topic(spark, f"{scratch}/maxwell_log.parquet", "m", {0: '{"type":"insert","table":"a","data":%s,"ts":1}' % row})
+    routed = [q(spark, scratch).first().value for q in (cdc.explode_rows, cdc.canal_routed_rows, jobs.maxwell_parse_route)]
+    assert routed == [row] * 3
+
+
+def test_hot_source_rows_and_start_positions(spark, scratch):
+    update = {"type": "UPDATE", "table": "a", "data": [{"id": "1"}, {"id": 1}, {"id": None}, None]}
+    values = {0: insert("a", 1), 1: update, 2: update | {"type": "DELETE", "data": [{"id": "2"}]}, 3: update | {"type": "update"}}
+    records = write_topic(spark, f"{scratch}/change_log.parquet", "shop", values)
+    write_topic(spark, f"{scratch}/change_log.parquet", "shop", {1: update})
+    got = cdc.canal_change_counts_by_key(spark, scratch).collect()
+    assert sorted(tuple(r) for r in got) == [("a", "1", 2, 0), ("a", "2", 0, 1)]
+
+    schema = "topic string, group_id string, partition int, until_offset long, run_no long, batch_id long"
+    saves = spark.createDataFrame([("shop", "g", 1, 9, 0, 5), ("shop", "g", 1, 4, 1, 0)], schema)
+    starts = offsets.start_positions(records, saves).collect()
+    assert [(r.group_id, json.loads(r.start_positions)) for r in starts] == [("g", {"shop": {"0": -2, "1": 4}})]
