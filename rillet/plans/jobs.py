@@ -316,14 +316,16 @@ class RawLander:
     """Lands records unchanged, exactly once, saving positions per batch."""
 
     def __init__(self, spark: SparkSession, records: DataFrame, out_dir: str, group_id: str,
-                 columns: list[str], schema: str, base_ledger: DataFrame | None = None):
+                 columns: list[str], schema: str, base_ledger: DataFrame | None = None,
+                 start_unsaved_at: str = "earliest"):
         self.spark = spark
         self.out_dir = out_dir
         self.columns = columns
         self.schema = schema
         store = LedgerStore(spark, f"{out_dir}/ledger", base_ledger)
         topic = records.select("topic").limit(1).first()
-        self.consumer = LedgerConsumer(spark, records, store, topic["topic"] if topic else "", group_id)
+        self.consumer = LedgerConsumer(spark, records, store, topic["topic"] if topic else "", group_id,
+                                       start_unsaved_at)
 
     def handle(self, batch: DataFrame, key: BatchKey) -> None:
         rows = batch.select(*self.columns).distinct().withColumns(

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.events import valid_events
+from rillet.plans import jobs
 from rillet.session import new_run_dir
-from rillet.sources.topics import stream_files, stream_records, table_path, read_table
+from rillet.sources.topics import read_records, read_table, stream_files, stream_records, table_path
 from rillet.streaming import counts, device_days
 from rillet.streaming.documents import DocumentIndex
+from rillet.streaming.feeds import follow
 
 DAU_SCHEMA = "mid string, uid string, ar string, ch string, vc string, dt string, hr string, mi string, ts long"
 AVAILABLE_NOW = {"availableNow": True}
@@ -132,6 +134,35 @@ def hourly_active_devices_window(
     return values.current().select("window_start", "window_end", "devices")
 
 
+def canal_routing_stream(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict = AVAILABLE_NOW,
+) -> DataFrame:
+    """Route inserted rows of the live Canal feed to ``ods_<table>``, each once; rejects are quarantined."""
+    records = read_records(spark, tables_dir, "change_log", for_parsing=False)
+    router = jobs.CanalRouter(spark, records, out_dir or new_run_dir(spark, "canal-stream"))
+    follow(router, stream_records(spark, table_path(tables_dir, "change_log"), max_files_per_trigger), trigger)
+    return router.routed()
+
+
+def maxwell_ingest_stream(
+    spark: SparkSession, tables_dir: str, group_id: str = "maxwell_lander", out_dir: str | None = None,
+    max_files_per_trigger: int | None = None, trigger: dict = AVAILABLE_NOW,
+) -> DataFrame:
+    """Land the live Maxwell feed's raw records, each once, from the group's saved positions on.
+
+    A group that never saved a position for the topic starts at its latest record.
+    """
+    records = read_records(spark, tables_dir, "maxwell_log", for_parsing=False)
+    lander = jobs.RawLander(
+        spark, records, out_dir or new_run_dir(spark, "maxwell-stream"), group_id,
+        ["topic", "partition", "offset", "key", "value"], jobs.LANDED_SCHEMA,
+        read_table(spark, tables_dir, "offset_ledger"), start_unsaved_at="latest",
+    )
+    follow(lander, stream_records(spark, table_path(tables_dir, "maxwell_log"), max_files_per_trigger), trigger)
+    return lander.landed()
+
+
 DOC_WRITES_SCHEMA = (
     "doc_id string, seq long, index_name string, id string, movie_name string, name string, write_time timestamp"
 )

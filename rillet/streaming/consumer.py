@@ -132,9 +132,11 @@ class LedgerConsumer:
             cond = c if cond is None else cond | c
         return self.records.where(cond)
 
+    def saves(self) -> DataFrame:
+        """Ledger rows of this group and topic."""
+        return self.store.read().where((F.col("topic") == self.topic) & (F.col("group_id") == self.group_id))
+
     def committed(self, data: DataFrame) -> DataFrame:
         """Rows of ``data`` (with ``run_no batch_id``) whose batch has a ledger entry."""
-        led = self.store.read().where(
-            (F.col("topic") == self.topic) & (F.col("group_id") == self.group_id)
-        ).select("run_no", "batch_id").distinct()
+        led = self.saves().select("run_no", "batch_id").distinct()
         return data.join(led, ["run_no", "batch_id"], "left_semi")
