@@ -52,8 +52,8 @@ def variant_json(v: Column) -> Column:
 
 
 def with_canal_fields(records: DataFrame, keep: list[str]) -> DataFrame:
-    """Parse Canal messages; adds ``is_object type table table_is_text rows
-    data_size is_ddl commit_ms``.
+    """Parse Canal messages; adds ``is_object type table rows data_size
+    is_ddl commit_ms``.
 
     ``rows`` is the ``data`` array as variants (null unless ``data`` is an
     array).
@@ -66,7 +66,6 @@ def with_canal_fields(records: DataFrame, keep: list[str]) -> DataFrame:
         "is_object": F.coalesce(is_json_object(m), F.lit(False)),
         "type": m["type"],
         "table": number_text(F.try_variant_get(m["table"], "$", "string")),
-        "table_is_text": F.schema_of_variant(m["table"]) == F.lit("STRING"),
         "rows": rows,
         "data_size": F.when(rows.isNotNull(), F.size(rows)).cast("int"),
         "is_ddl": F.try_variant_get(m["isDdl"], "$", "boolean"),

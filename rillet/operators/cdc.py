@@ -96,10 +96,10 @@ def route_canal(records: DataFrame, prefix: str = "ods_") -> DataFrame:
 
 
 def canal_route_names(records: DataFrame, prefix: str = "ods_") -> DataFrame:
-    """Destination of every text table seen in inserts, with its message count."""
+    """Destination of every table seen in inserts, with its message count."""
     m = with_canal_fields(records, POS)
     ins = m.where(
-        F.col("is_object") & (F.col("type") == F.lit(CANAL_INSERT)) & F.col("table_is_text")
+        F.col("is_object") & (F.col("type") == F.lit(CANAL_INSERT)) & F.col("table").isNotNull()
     )
     return ins.groupBy("table").agg(F.count_distinct("partition", "offset").alias("messages")).select(
         "table", route_name(F.col("table"), prefix).alias("topic"), "messages"

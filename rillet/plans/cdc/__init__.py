@@ -48,7 +48,7 @@ def canal_routed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Destination name (``ods_`` + table) and message count of every text table seen in inserts."""
+    """Destination name (``ods_`` + table) and message count of every table seen in inserts."""
     return cdc.canal_route_names(_canal(spark, tables_dir))
 
 

@@ -62,7 +62,7 @@ FROM elems WHERE type = 'INSERT' AND reason IS NULL
 
 ROUTE_NAME = CANAL_BASE + """
 SELECT tbl AS "table", 'ods_' || tbl AS topic, count(*) AS messages
-FROM m WHERE is_obj AND type = 'INSERT' AND tbl_type = 'VARCHAR'
+FROM m WHERE is_obj AND type = 'INSERT' AND tbl IS NOT NULL
 GROUP BY tbl
 """
 
