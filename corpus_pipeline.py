@@ -21,8 +21,14 @@ from rillet.session import new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without a letter."""
-    model = train_language_model(docs)
+    """Drop documents in no language: null texts and texts without a letter.
+
+    Where no document has a known language, there is no model to ask and the
+    letters alone decide.
+    """
+    model = train_language_model(docs.where(F.col("lang") != UNKNOWN))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_column(model, F.col("text"))["lang_pred"] != UNKNOWN)
 
 
