@@ -75,13 +75,19 @@ class LedgerStore:
         started.write.mode("append").parquet(f"{self.path}-runs")
         return run_no
 
+    def known_stream_run(self, topic: str, group_id: str) -> int | None:
+        """The run number of a group's stream, or None if it never began."""
+        known = read_or_none(self.spark, f"{self.path}-streams", RUNS_SCHEMA)
+        if known is None:
+            return None
+        row = known.where((F.col("topic") == topic) & (F.col("group_id") == group_id)).first()
+        return None if row is None else row["run_no"]
+
     def stream_run(self, topic: str, group_id: str) -> int:
         """The run number of a group's stream, the same after every restart."""
-        known = read_or_none(self.spark, f"{self.path}-streams", RUNS_SCHEMA)
-        if known is not None:
-            row = known.where((F.col("topic") == topic) & (F.col("group_id") == group_id)).first()
-            if row is not None:
-                return row["run_no"]
+        run_no = self.known_stream_run(topic, group_id)
+        if run_no is not None:
+            return run_no
         run_no = self.start_run(topic, group_id)
         begun = self.spark.createDataFrame([(topic, group_id, run_no)], RUNS_SCHEMA)
         begun.write.mode("append").parquet(f"{self.path}-streams")

@@ -17,16 +17,30 @@ from rillet.streaming.consumer import BatchKey, LedgerConsumer
 from rillet.streaming.device_days import use_rocksdb_state
 
 
+def begin(consumer: LedgerConsumer) -> int:
+    """The run number of the group's stream, the same after every restart.
+
+    Where a group without any save starts at the latest record, the ends of the
+    partitions are saved as its positions before the stream first begins. What
+    arrives later is then unread, also after a restart.
+    """
+    store, topic, group_id = consumer.store, consumer.topic, consumer.group_id
+    if consumer.start_unsaved_at != "earliest" and store.known_stream_run(topic, group_id) is None and consumer.saves().isEmpty():
+        ends = offsets.starts_frame(consumer.spark, {p: start for p, (start, _) in consumer.bounds().items()}, topic)
+        run_no = store.start_run(topic, group_id)
+        store.save(offsets.batch_saves(ends.withColumnRenamed("start", "until_offset"), group_id, run_no, 0))
+    return store.stream_run(topic, group_id)
+
+
 def from_saved_positions(stream: DataFrame, consumer: LedgerConsumer, run_no: int) -> DataFrame:
     """The records that the group had not read when run ``run_no`` first started.
 
-    Partitions never saved start at their earliest record. So does a group
-    without any save, unless its consumer starts unsaved groups at the latest.
+    Partitions never saved start at their earliest record.
     """
     earlier = consumer.saves().where(F.col("run_no") < run_no)
     starts = offsets.positions(earlier).select("partition", F.col("until_offset").alias("start"))
     if starts.isEmpty():
-        return stream if consumer.start_unsaved_at == "earliest" else stream.where(F.lit(False))
+        return stream
     return join_dimension(stream, starts, ["partition"]).where("start is null or offset >= start").drop("start")
 
 
@@ -38,7 +52,7 @@ def follow(job, stream: DataFrame, trigger: dict) -> None:
     """
     use_rocksdb_state(job.spark)
     consumer = job.consumer
-    run_no = consumer.store.stream_run(consumer.topic, consumer.group_id)
+    run_no = begin(consumer)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The state behind the stream is read once, for the data and the positions.

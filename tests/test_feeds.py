@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rillet.plans import cdc as C
 from rillet.plans import jobs as J
@@ -45,3 +46,17 @@ def test_maxwell_stream_starts_at_saved_positions(spark, odd, scratch):
     order = lambda r: (r.partition, r.offset)
     assert sorted(got, key=order) == sorted(want, key=order) and got
     assert S.maxwell_ingest_stream(spark, tables, "nobody", os.path.join(scratch, "b")).count() == 0
+
+
+def test_group_that_starts_at_the_latest_record_lands_what_arrives_later(spark, odd, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "lander")
+    files = split_table(odd, "maxwell_log", tables, 2, order_by="offset")
+    pq.write_table(pq.read_table(os.path.join(odd, "offset_ledger.parquet")), os.path.join(tables, "offset_ledger.parquet"))
+    write_some(files, 1)
+    assert S.maxwell_ingest_stream(spark, tables, "nobody", out).count() == 0
+    ends = {r.partition: r.end for r in read_records(spark, tables, "maxwell_log").groupBy("partition").agg(F.max("offset").alias("end")).collect()}
+    write_some(files, 2)
+    got = S.maxwell_ingest_stream(spark, tables, "nobody", out).collect()
+    records = read_records(spark, tables, "maxwell_log").select("partition", "offset").distinct().collect()
+    want = sorted((r.partition, r.offset) for r in records if r.offset > ends.get(r.partition, -1))
+    assert sorted((r.partition, r.offset) for r in got) == want and want
