@@ -17,12 +17,17 @@ def text_lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def document_key(doc_id: Column, text: Column) -> Column:
+    """What tells documents apart: the id, then the text's checksum, as ids may be null or repeated."""
+    return F.struct(doc_id.alias("id"), F.unhex(F.md5(text)).alias("text"))
+
+
 def line_windows(docs: DataFrame) -> DataFrame:
     """One row per three consecutive lines: two independent hashes, document and first line.
 
     Windows of blank lines alone are left out.
     """
-    lines = docs.select(F.col("doc_id").alias("doc"), text_lines(F.col("text")).alias("lines"))
+    lines = docs.select(document_key(F.col("doc_id"), F.col("text")).alias("doc"), text_lines(F.col("text")).alias("lines"))
     starts = lines.where(F.size("lines") >= WINDOW).select(
         "doc", "lines", F.explode(F.sequence(F.lit(0), F.size("lines") - WINDOW)).alias("line")
     )
@@ -37,8 +42,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     All columns stay; ``n_lines`` and ``n_removed`` (lines) are added, and
     replace columns of the same names. A null text stays null with no lines.
-    Texts of one or two lines are never touched. Rows that share an id count as
-    one document and lose the same lines.
+    Texts of one or two lines are never touched. Rows that share both id and
+    text count as one document and lose the same lines.
     """
     windows = line_windows(docs)
     first = (
@@ -50,7 +55,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     covered = later.groupBy("doc").agg(F.collect_set("line").alias("starts"))
 
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    both = row.join(covered, F.col("row.doc_id").eqNullSafe(F.col("doc")), "left")
+    both = row.join(covered, document_key(F.col("row.doc_id"), F.col("row.text")) == F.col("doc"), "left")
     lines = text_lines(F.col("row.text"))
     # The last line that a removal beginning at or before a line can reach.
     kept = F.filter(

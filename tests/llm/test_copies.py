@@ -51,6 +51,15 @@ def test_line_dedup(documents, texts):
     assert rows[6].text is None and rows[6].n_lines == 0 and rows[1].row == "r"
 
 
+def test_line_dedup_of_texts_that_share_an_id(spark):
+    passage = "a\nb\nc"
+    for i in (None, 7):
+        rows = [(i, f"{passage}\n1\n2\n3\n4\n5\n6\n7\n8\n9"), (i, f"k\nl\nm\nn\n{passage}\no"), (i, f"{passage}\nz")]
+        got = [r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+        assert sum(passage in t for t in got) == 1
+        assert {t.replace(f"{passage}\n", "") for t in got} == {t.replace(f"{passage}\n", "") for _, t in rows}
+
+
 def test_leaks(spark, documents, texts):
     words = " ".join(texts[17].split()[100:130])
     items = [(1, words.replace("a", "A")), (2, "one two three"), (3, None), (4, "not in any of these texts at all")]
