@@ -35,11 +35,12 @@ BLOCK = 25
 # Strings are searched for their smallest part in stretches of this many.
 STRETCH = 1 << 22
 POSITION_BITS = np.uint64((1 << 24) - 1)
-NO_ID = np.iinfo(np.int64).min
 
-RUN_SCHEMA = "part long, span long, doc long, first long, last long, at long"
-BLOCK_SCHEMA = "part long, block int, outer long, core long, doc long, first long, last long, at long"
-STRING_SCHEMA = "part long, string long, n long, docs array<long>, starts array<long>"
+# A document is known by its id and a hash of its text, so only equal texts share spans.
+KEY = "struct<id: long, text: long>"
+RUN_SCHEMA = f"part long, span long, doc {KEY}, first long, last long, at long"
+BLOCK_SCHEMA = f"part long, block int, outer long, core long, doc {KEY}, first long, last long, at long"
+STRING_SCHEMA = f"part long, string long, n long, docs array<{KEY}>, starts array<long>"
 RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
@@ -91,14 +92,14 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.nda
 def find_runs(docs: DataFrame) -> DataFrame:
     def runs(batches):
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            keys = batch.column(0)
             for first, _, data, edges in _texts(batch):
                 hashes = PrefixHash(data, BYTE_VALUES)
                 row, start, last, at, part = string_runs(data, edges, hashes)
                 shape = ((at - start) * 1000 + at - last).astype(np.uint64)
                 span = mix(hashes.of(start, last + LENGTH) + mix(shape))
                 places = [pa.array(x - edges[row]) for x in (start, last, at)]
-                columns = [signed(part), signed(span), pa.array(ids[first + row]), *places]
+                columns = [signed(part), signed(span), keys.take(pa.array(first + row)), *places]
                 yield pa.RecordBatch.from_arrays(columns, ["part", "span", "doc", "first", "last", "at"])
 
     return docs.mapInArrow(runs, RUN_SCHEMA)
@@ -117,7 +118,8 @@ def cut_blocks(docs: DataFrame) -> DataFrame:
 
     def blocks(batches):
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            keys = batch.column(0)
+            ids = keys.field("id").to_numpy() ^ keys.field("text").to_numpy()
             for first, last, data, edges in _texts(batch):
                 hashes = PrefixHash(data, BYTE_VALUES)
                 row, run = _open_rows(batch, first, last)
@@ -139,12 +141,12 @@ def cut_blocks(docs: DataFrame) -> DataFrame:
                     pa.array(block.astype(np.int32)),
                     signed(outer),
                     signed(core),
-                    pa.array(ids[first + row]),
+                    keys.take(pa.array(first + row)),
                     pa.array(np.maximum(left, start)),
                     pa.array(np.minimum(right, stop)),
                     pa.array(at),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in BLOCK_SCHEMA.split(", ")])
+                yield pa.RecordBatch.from_arrays(columns, ["part", "block", "outer", "core", "doc", "first", "last", "at"])
 
     return docs.mapInArrow(blocks, BLOCK_SCHEMA)
 
@@ -203,7 +205,7 @@ def different_strings(docs: DataFrame) -> DataFrame:
 
     def strings(batches):
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            keys = batch.column(0)
             for first, last, data, edges in _texts(batch):
                 hashes = PrefixHash(data, BYTE_VALUES)
                 row, block = _open_rows(batch, first, last)
@@ -223,7 +225,7 @@ def different_strings(docs: DataFrame) -> DataFrame:
                     pa.array(part[heads]),
                     signed(hashes.of(place[heads], place[heads] + LENGTH)),
                     pa.array(np.diff(np.append(heads, len(order)))),
-                    pa.ListArray.from_arrays(ends, pa.array(ids[first + row])),
+                    pa.ListArray.from_arrays(ends, keys.take(pa.array(first + row))),
                     pa.ListArray.from_arrays(ends, pa.array(start)),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["part", "string", "n", "docs", "starts"])
@@ -258,11 +260,15 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """What is left of every text: bytes, removed bytes and runs, and the checksum of the rest.
 
     Reads ``doc_id`` and ``text`` and ignores other columns. Null texts are
-    empty. Rows that share an id must share the text, and then are copies of
-    each other. Matches never cross texts, and all strings are judged on the
-    input, not on what other removals leave.
+    empty. Ids may be null or repeated: every row is a document of its own.
+    Matches never cross texts, and all strings are judged on the input, not on
+    what other removals leave.
     """
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Without an id, a second hash takes its place.
+    own = F.coalesce("doc_id", F.xxhash64(F.lit(LENGTH), "text"))
+    rows = rows.select(F.struct(own.alias("id"), F.xxhash64("text").alias("text")).alias("id"), "text", "doc_id")
+    docs = rows.select("id", "text")
     runs = stored(find_runs(docs), "string-runs")
     twin_runs, open_runs = _twins_and_open(runs, ["part"], "span")
     blocks = stored(cut_blocks(_with_open(docs, open_runs)), "string-blocks")
@@ -286,14 +292,13 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
                 gone = np.cumsum(marks[:-1]) > 0
                 runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 rows.append((len(text), int(gone.sum()), runs, hashlib.sha256(text[~gone].tobytes()).hexdigest()))
-            ids = batch.column(0).to_numpy()
-            columns = [pa.array(ids, mask=ids == NO_ID)]
+            columns = [batch.column(0)]
             columns += [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.string()])]
             if rows:
                 yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in RESULT_SCHEMA.split(", ")])
 
     lists = spans.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    return join_by_size(docs, lists, "id").select("id", "text", "spans").mapInArrow(remove, RESULT_SCHEMA)
+    return join_by_size(rows, lists, "id").select("doc_id", "text", "spans").mapInArrow(remove, RESULT_SCHEMA)
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

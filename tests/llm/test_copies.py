@@ -44,6 +44,16 @@ def test_repeated_strings(documents, texts):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, got[i].kept_sha256) == want
 
 
+def test_repeated_strings_of_texts_without_ids(spark, texts):
+    passage = (texts[17] * 2)[:400]
+    rows = [(None, "x" * 30 + passage + "y" * 700 + passage), (None, "another text " * 3), (5, texts[1][:900]), (5, texts[17][5000:5900])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = Counter((i, len(t.encode()), hashlib.sha256(t.encode()).hexdigest()) for i, t in rows[1:])
+    got = remove_repeated_strings(docs).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.kept_sha256) for r in got if r.n_removed == 0) == want
+    assert [r.doc_id for r in got if r.n_removed] == [None]
+
+
 def test_line_dedup(documents, texts):
     rows = {r.doc_id: r for r in remove_repeated_lines(documents).collect()}
     assert rows[14].text == "a\nb\nc\nd" and rows[15].text == "x\ny" and rows[15].n_removed == 3
