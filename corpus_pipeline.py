@@ -15,7 +15,7 @@ from rillet.llm.language_id import UNKNOWN, language_column, train_language_mode
 from rillet.llm.line_dedup import remove_repeated_lines
 from rillet.llm.packing import pack_documents
 from rillet.llm.shingle_join import near_duplicate_groups
-from rillet.llm.stored import join_by_size
+from rillet.llm.stored import join_by_size, stored
 from rillet.llm.token_counts import read_definition, tokenizer_file
 from rillet.session import new_run_dir
 
@@ -41,15 +41,24 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    copies = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return join_by_size(docs, copies, "doc_id", "left_anti")
+    """Keep one row of every group of near duplicates: the one with the smallest id.
+
+    Ids may be null or repeated, so rows are numbered first. The numbers are
+    stored, as another scan could deal them out differently.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    members = stored(groups.join(rows.select("_row", F.struct(F.isnull("doc_id"), "doc_id", "_row").alias("rank")), "_row"), "group-members")
+    several = members.groupBy("component_id").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = join_by_size(members, several, "component_id", "inner").where("_row <> first._row").select("_row")
+    return join_by_size(rows, copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return join_by_size(docs, leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that hold a benchmark item, whether they have an id or not."""
+    keyed = docs.withColumn("_key", F.md5("text"))
+    leaks = find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return join_by_size(keyed, leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
