@@ -13,14 +13,16 @@ arrives as one row per block of texts.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.stored import join_by_size, stored
+from rillet.llm.stored import stored
 from rillet.llm.text_arrays import PrefixHash, mix, slices, utf8_column
 
 UNKNOWN = "und"
@@ -29,12 +31,14 @@ SPACES, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 TEXT_BYTES = 8 << 20
 # A task combines its suffixes whenever so many have gathered.
 MOST_SUFFIXES = 1 << 22
-# Routes per shuffle partition, so that hashing them deals out even shares.
-ROUTES_PER_PARTITION = 4
+# Suffixes take several times the room of their texts, and as many more partitions.
+SUFFIX_PARTITIONS = 4
 
 WORDS_SCHEMA = "lang string, word string, n long"
-# A suffix is a row of places in the block's names: its language, its words, and -1 beyond its end.
-BLOCK_SCHEMA = "route long, names array<string>, suffixes binary, counts binary"
+# The suffixes of one language that take one route, as compressed bytes: how often each of ``n``
+# occurs, the places of all first words in the block's word list, of all second words and so on
+# (-1 beyond a suffix's end), and then that list, a line for each word.
+BLOCK_SCHEMA = "route int, lang string, n long, size long, block binary"
 PHRASES_SCHEMA = "lang string, words array<string>, f long"
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -96,56 +100,76 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def combined(suffixes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Equal suffixes as one row, with their counts added up.
-
-    Rows are brought together by a hash and compared in full; a collision could
-    only leave two equal rows apart.
-    """
-    key = np.zeros(len(suffixes), np.uint64)
-    for column in suffixes.T:
-        key = mix(key + column.astype(np.uint64) + np.uint64(1))
-    order = np.argsort(key)
+    """Equal suffixes as one row, with their counts added up, in order."""
+    order = np.lexsort(suffixes.T[::-1])
     rows = suffixes[order]
     heads = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1)))
     return rows[heads], np.add.reduceat(counts[order], heads)
 
 
 def _blocks(words: Words, langs: np.ndarray, names: pa.Array, max_words: int, routes: int) -> pa.RecordBatch:
-    """The suffixes of two words or more, one row for each route that they take."""
+    """The suffixes of two words or more, one row for each language and route that they take."""
     n = len(words.word)
-    suffixes = np.full((n, max_words + 1), -1, np.int32)
-    suffixes[:, 0] = langs
-    suffixes[:, 1] = words.word + len(names)
+    suffixes = np.full((n, max_words), -1, np.int32)
+    suffixes[:, 0] = words.word
     for k in range(1, min(max_words, n)):
         goes_on = np.flatnonzero(words.piece[k:] == words.piece[: n - k])
-        suffixes[goes_on, k + 1] = words.word[goes_on + k] + len(names)
-    first = np.flatnonzero(suffixes[:, 2] >= 0)
+        suffixes[goes_on, k] = words.word[goes_on + k]
+    first = np.flatnonzero(suffixes[:, 1] >= 0)
     hashes = words.hashes()
-    leading = mix(hashes[words.word[first]]) + hashes[words.word[np.minimum(first + 1, n - 1)]]
-    route = (mix(leading) % np.uint64(routes)).astype(np.int64)
+    leading = mix(hashes[suffixes[first, 0]]) + hashes[suffixes[first, 1]]
+    route = langs[first] * routes + (mix(leading) % np.uint64(routes)).astype(np.int64)
     order = np.argsort(route, kind="stable")
     first, route = first[order], route[order]
     edges = np.append(np.flatnonzero(np.diff(route, prepend=-1)), len(route))
-    used, ends, rows, counts = [], [0], [], []
+    lines = pc.binary_join_element_wise(words.different, pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string()))
+    rows = []
     for start, stop in zip(edges[:-1], edges[1:]):
-        block, count = combined(suffixes[first[start:stop]], np.ones(stop - start, np.int64))
-        named = np.zeros(len(names) + len(words.different) + 1, bool)
+        block, counts = combined(suffixes[first[start:stop]], np.ones(stop - start, np.int64))
+        named = np.zeros(len(lines) + 1, bool)  # the last is what -1 marks
         named[block] = True
-        named[-1] = False  # what -1 marks
+        named[-1] = False
         place = np.cumsum(named, dtype=np.int32) - 1
         place[-1] = -1
-        used.append(np.flatnonzero(named))
-        ends.append(ends[-1] + len(used[-1]))
-        rows.append(place[block].tobytes())
-        counts.append(count.tobytes())
-    spelt = pa.concat_arrays([names, words.different]).take(pa.array(np.concatenate([np.zeros(0, np.int64), *used])))
-    columns = [
-        pa.array(route[edges[:-1]]),
-        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spelt.cast(pa.string())),
-        pa.array(rows, pa.binary()),
-        pa.array(counts, pa.binary()),
-    ]
-    return pa.RecordBatch.from_arrays(columns, ["route", "names", "suffixes", "counts"])
+        spelt = lines.take(pa.array(np.flatnonzero(named))).buffers()[2].to_pybytes()
+        data = counts.tobytes() + place[block.T].tobytes() + spelt
+        rows.append((len(counts), len(data), pa.compress(data, "zstd", asbytes=True)))
+    lang, route = np.divmod(route[edges[:-1]], routes)
+    sizes = [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))] if rows else [[]] * 3
+    columns = [pa.array(route, pa.int32()), names.take(pa.array(lang)).cast(pa.string()), *sizes]
+    return pa.RecordBatch.from_arrays(columns, ["route", "lang", "n", "size", "block"])
+
+
+class Suffixes:
+    """The suffixes of one language that have come to a task."""
+
+    def __init__(self, max_words: int, most: int):
+        self.max_words, self.most, self.settled, self.gathered = max_words, most, 0, 0
+        self.words: list[pa.Array] = []
+        self.rows: list[np.ndarray] = []
+        self.counts: list[np.ndarray] = []
+
+    def add(self, n: int, data: bytes) -> None:
+        """Add a block; whenever as many suffixes came as were left the last time, combine them."""
+        spelt = np.frombuffer(data, np.uint8, offset=n * (8 + 4 * self.max_words))
+        ends = np.flatnonzero(spelt == ord("\n"))
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        letters = spelt[spelt != ord("\n")]
+        self.words.append(pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(letters)))
+        self.counts.append(np.frombuffer(data, np.int64, n))
+        self.rows.append(np.frombuffer(data, np.int32, n * self.max_words, offset=8 * n).reshape(self.max_words, n).T)
+        self.gathered += n
+        if self.gathered > max(self.most, self.settled):
+            words, rows, counts = self.together()
+            rows, counts = combined(rows, counts)
+            self.words, self.rows, self.counts, self.gathered, self.settled = [words], [rows], [counts], 0, len(rows)
+
+    def together(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """One list of words, the suffixes as places in it, and their counts."""
+        coded = pa.concat_arrays(self.words).dictionary_encode()
+        place, at = coded.indices.to_numpy(), np.cumsum([0, *map(len, self.words)])
+        rows = [np.append(place[i:j], np.int32(-1))[block] for i, j, block in zip(at[:-1], at[1:], self.rows)]
+        return coded.dictionary, np.concatenate(rows), np.concatenate(self.counts)
 
 
 def sorted_partitions(suffixes: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -190,41 +214,26 @@ def sorted_partitions(suffixes: np.ndarray, counts: np.ndarray, least: int) -> I
 
 def frequent_phrases(docs: DataFrame, max_words: int, least: int, most_suffixes: int = MOST_SUFFIXES) -> DataFrame:
     """Phrases of 2 to ``max_words`` words with at least ``least`` occurrences: ``lang words f``."""
-    routes = ROUTES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    routes = SUFFIX_PARTITIONS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def route(batches):
         for words, langs, names in _texts(batches):
             yield _blocks(words, langs, names, max_words, routes)
 
-    def gathered(names: list[pa.Array], suffixes: list[np.ndarray], counts: list[np.ndarray]):
-        """Blocks as one, in the places of one list of names."""
-        coded = pa.concat_arrays(names).dictionary_encode()
-        place, at = coded.indices.to_numpy(), np.cumsum([0, *map(len, names)])
-        rows = [np.append(place[i:j], np.int32(-1))[block] for i, j, block in zip(at[:-1], at[1:], suffixes)]
-        return [coded.dictionary], *combined(np.concatenate(rows), np.concatenate(counts))
-
     def count(batches):
-        names, suffixes, counts, open_rows, settled = [], [], [], 0, 0
+        by_lang = defaultdict(lambda: Suffixes(max_words, most_suffixes))
         for batch in batches:
-            for words, rows, n in zip(batch.column(1), batch.column(2), batch.column(3)):
-                names.append(words.values)
-                suffixes.append(np.frombuffer(rows.as_buffer(), np.int32).reshape(-1, max_words + 1))
-                counts.append(np.frombuffer(n.as_buffer(), np.int64))
-                open_rows += len(counts[-1])
-                if open_rows > max(most_suffixes, settled):
-                    names, rows, n = gathered(names, suffixes, counts)
-                    suffixes, counts, open_rows, settled = [rows], [n], 0, len(n)
-        if not names:
-            return
-        (names,), rows, n = gathered(names, suffixes, counts)
-        for depth, pointers, f in sorted_partitions(rows, n, least):
-            if depth > 1:
-                ends = pa.array(np.arange(len(f) + 1, dtype=np.int32) * depth)
-                words = names.take(pa.array(rows[pointers, 1 : depth + 1].reshape(-1)))
-                columns = [names.take(pa.array(rows[pointers, 0])), pa.ListArray.from_arrays(ends, words), pa.array(f)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "f"])
+            for _, lang, n, size, block in zip(*batch.columns):
+                by_lang[lang.as_py()].add(n.as_py(), pa.decompress(block.as_buffer(), size.as_py(), "zstd", asbytes=True))
+        for lang, suffixes in by_lang.items():
+            words, rows, counts = suffixes.together()
+            for depth, pointers, f in sorted_partitions(rows, counts, least):
+                if depth:
+                    ends = pa.array(np.arange(len(f) + 1, dtype=np.int32) * (depth + 1))
+                    phrases = pa.ListArray.from_arrays(ends, words.take(pa.array(rows[pointers, : depth + 1].reshape(-1))).cast(pa.string()))
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(f), pa.string()), phrases, pa.array(f)], ["lang", "words", "f"])
 
-    return docs.mapInArrow(route, BLOCK_SCHEMA).repartition("route").mapInArrow(count, PHRASES_SCHEMA)
+    return docs.mapInArrow(route, BLOCK_SCHEMA).repartitionById(routes, F.col("route")).mapInArrow(count, PHRASES_SCHEMA)
 
 
 def mine_collocations(docs: DataFrame, max_words: int = 3, least: int = 10, share: int = 50, top: int = 2000) -> DataFrame:
@@ -252,7 +261,7 @@ def mine_collocations(docs: DataFrame, max_words: int = 3, least: int = 10, shar
     cuts = phrases.withColumnRenamed("f", "a").withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
     for name, start, size in (("l", F.lit(1), F.col("k")), ("r", F.col("k") + 1, F.size("words") - F.col("k"))):
         cuts = cuts.withColumn("part", F.struct("lang", F.slice("words", start, size).alias("words")))
-        cuts = join_by_size(cuts, parts.withColumnRenamed("f", name), "part", "inner").drop("part")
+        cuts = cuts.join(parts.withColumnRenamed("f", name), "part").drop("part")
     scored = cuts.groupBy("lang", "words", "a").agg(F.min(F.struct(F.expr(SCORE).alias("score"), "k", "l", "r")).alias("cut"))
 
     longer = phrases.where(F.size("words") > 2).select("lang", "f", F.expr(_INNER).alias("inner"))

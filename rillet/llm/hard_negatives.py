@@ -26,7 +26,7 @@ from rillet.llm.stored import stored
 # Most vectors in a tree and anchors in a group, on average. Smaller tables make
 # a tree for every core, of no fewer vectors than the last number.
 MOST_VECTORS, MOST_ANCHORS, FEWEST_VECTORS = 50_000, 50_000, 1_000
-LEAF_VECTORS = 64
+LEAF_VECTORS = 256
 # A level's balls are at most so large a part of the ball above, or as small as so many can be.
 SHRINK, MOST_CHILDREN = 0.7, 16
 # Scores below this are exact in double precision.
@@ -90,29 +90,39 @@ class CoverTree:
         rounding = 1 + 1e-9 * both
         return (both - far**2) / 2 - rounding, (both - near**2) / 2 + rounding
 
-    def best(self, anchor, bounds, anchor_id: int, label: int, same: bool, k: int, low: int, high: int) -> list[tuple[int, int]]:
-        """The first ``k`` vectors of the same or of another label with scores from ``low`` to ``high``.
+    def best(self, anchor: np.ndarray, anchor_id: int, label: int, same: bool, k: int, windows: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+        """For each window of scores, the first ``k`` vectors of the same or of another label.
 
-        Returns ``(-score, id)``, so that their order is the natural one.
+        They are given as ``(-score, id)``, so that their order is the natural one.
         """
-        least, greatest = bounds
-        found: list[tuple[int, int]] = []
+        least, greatest = self.bounds(anchor)
+        found: list[list[tuple[int, int]]] = [[] for _ in windows]
         queue = [(-greatest[0], 0)] if len(greatest) else []
         while queue:
             promise, node = heapq.heappop(queue)
-            if len(found) == k and promise > found[-1][0]:
-                break
+            asking = [
+                i for i, (low, high) in enumerate(windows)
+                if low <= -promise and least[node] <= high and (len(found[i]) < k or promise <= found[i][-1][0])
+            ]
+            if not asking:
+                continue
             for child in self.children[node]:
-                if greatest[child] >= low and least[child] <= high:
-                    heapq.heappush(queue, (max(promise, -greatest[child]), child))
+                heapq.heappush(queue, (max(promise, -greatest[child]), child))
             start, stop = self.spans[node]
             if start == stop:
                 continue
             scores = self.vectors[start:stop] @ anchor
-            fits = ((self.labels[start:stop] == label) == same) & (self.ids[start:stop] != anchor_id) & (scores >= low) & (scores <= high)
-            if fits.any():
-                new = zip((-scores[fits]).astype(np.int64).tolist(), self.ids[start:stop][fits].tolist())
-                found = sorted([*found, *new])[:k]
+            ids = self.ids[start:stop]
+            scores[((self.labels[start:stop] == label) != same) | (ids == anchor_id)] = np.nan
+            for i in asking:
+                low, high = windows[i]
+                if len(found[i]) == k:
+                    low = max(low, -found[i][-1][0])
+                fits = np.flatnonzero((scores >= low) & (scores <= high))
+                if len(fits) > k:
+                    fits = fits[scores[fits] >= np.partition(scores[fits], -k)[-k]]
+                if len(fits):
+                    found[i] = sorted([*found[i], *zip((-scores[fits]).astype(np.int64).tolist(), ids[fits].tolist())])[:k]
         return found
 
 
@@ -139,11 +149,9 @@ def _first_scores(vectors: DataFrame, anchors: DataFrame, sizes: tuple[int, int,
         rows = []
         columns = (asked["anchor_id"].to_pylist(), asked["own"].to_pylist(), matrix(asked["anchor"], width), asked["windows"])
         for anchor_id, label, anchor, windows in zip(*columns):
-            bounds = tree.bounds(anchor)
-            for window in windows.as_py():
-                low, high = window["low"], window["high"]
-                best = tree.best(anchor, bounds, anchor_id, label, same, k, low, high)
-                rows += [(anchor_id, low, high, vec_id, -score) for score, vec_id in best]
+            windows = [(window["low"], window["high"]) for window in windows.as_py()]
+            for window, best in zip(windows, tree.best(anchor, anchor_id, label, same, k, windows)):
+                rows += [(anchor_id, *window, vec_id, -score) for score, vec_id in best]
         columns = zip(*rows) if rows else [[]] * 5
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["anchor_id", "low", "high", "vec_id", "score"])
 

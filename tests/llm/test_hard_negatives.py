@@ -44,16 +44,16 @@ def test_against_brute_force(spark, spread, labels):
 
 def test_tree_skips_nodes_and_bounds_hold():
     rng = np.random.default_rng(1)
-    vectors = np.floor(np.repeat(rng.normal(0, 300, (40, 8)), 100, axis=0) + rng.normal(0, 5, (4000, 8)))
-    tree = CoverTree(vectors, np.arange(4000), np.zeros(4000, np.int64))
-    assert sorted(tree.ids.tolist()) == list(range(4000))
+    vectors = np.floor(np.repeat(rng.normal(0, 300, (40, 8)), 1000, axis=0) + rng.normal(0, 5, (40_000, 8)))
+    tree = CoverTree(vectors, np.arange(40_000), np.zeros(40_000, np.int64))
+    assert sorted(tree.ids.tolist()) == list(range(40_000))
     least, greatest = tree.bounds(vectors[5])
     for (start, stop), low, high in zip(tree.spans, least, greatest):
         scores = tree.vectors[start:stop] @ vectors[5]
         assert (scores >= low).all() and (scores <= high).all()
     ends = np.array([stop - start for start, stop in tree.spans])
     tenth = np.sort(vectors @ vectors[5])[-10]
-    assert ends[greatest >= tenth].sum() < 1000
+    assert ends[greatest >= tenth].sum() < 10_000
 
 
 def test_no_vectors(spark):
