@@ -53,7 +53,10 @@ def variant_json(v: Column) -> Column:
 
 def with_canal_fields(records: DataFrame, keep: list[str]) -> DataFrame:
     """Parse Canal messages; adds ``is_object type table rows data_size
-    is_ddl commit_ms``.
+    is_ddl es commit_ms``.
+
+    ``es`` is the commit time as sent, ``commit_ms`` the same where it is a
+    time of the years 0001 to 9999.
 
     ``rows`` is the ``data`` array as variants (null unless ``data`` is an
     array).
@@ -62,6 +65,7 @@ def with_canal_fields(records: DataFrame, keep: list[str]) -> DataFrame:
     parsed = select_once(records, keep, {"_m": j})
     m = F.col("_m")
     rows = F.try_variant_get(m["data"], "$", "array<variant>")
+    es = F.when(m["es"].rlike(r"^-?[0-9]+$"), F.expr("try_cast(_m.es AS BIGINT)"))
     return select_once(parsed, keep, {
         "is_object": F.coalesce(is_json_object(m), F.lit(False)),
         "type": m["type"],
@@ -69,7 +73,8 @@ def with_canal_fields(records: DataFrame, keep: list[str]) -> DataFrame:
         "rows": rows,
         "data_size": F.when(rows.isNotNull(), F.size(rows)).cast("int"),
         "is_ddl": F.try_variant_get(m["isDdl"], "$", "boolean"),
-        "commit_ms": representable(F.when(m["es"].rlike(r"^-?[0-9]+$"), F.expr("try_cast(_m.es AS BIGINT)"))),
+        "es": es,
+        "commit_ms": representable(es),
     })
 
 

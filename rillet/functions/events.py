@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.exact_numbers import mark_wide_numbers, number_text
 from rillet.functions.once import select_once
 from rillet.functions.strict_json import STRICT_SYNTAX, is_one_json_value
 from rillet.functions.timefmt import MAX_EVENT_MS, day_of, hour_of
@@ -90,6 +91,11 @@ def with_event_fields(records: DataFrame, tz: str = "UTC", keep: list[str] | Non
         for name in COMMON_FIELDS
     }
     step = select_once(parsed, keep, {"_is_object": F.col("_strict") & is_object, "_ts_text": ts_text, **fields})
+    return _judged(step, keep, tz)
+
+
+def _judged(parsed: DataFrame, keep: list[str], tz: str) -> DataFrame:
+    """Events with their ``ts``, day, hour and reject reason, from ``_is_object``, ``_ts_text`` and the device fields."""
     ts_is_int = F.col("_ts_text").rlike(r"^-?[0-9]+$")
     ts_long = F.expr("try_cast(_ts_text AS BIGINT)")
     in_range = ts_long.isNotNull() & (ts_long >= 0) & (ts_long < F.lit(MAX_EVENT_MS))
@@ -99,7 +105,7 @@ def with_event_fields(records: DataFrame, tz: str = "UTC", keep: list[str] | Non
         .when(~in_range, F.lit(REASON_TS_OUT_OF_RANGE))
         .when(F.col("mid").isNull(), F.lit(REASON_NO_MID))
     )
-    out = step.select(*keep, *COMMON_FIELDS, F.when(in_range, ts_long).alias("ts"), reason.alias("reason"))
+    out = parsed.select(*keep, *COMMON_FIELDS, F.when(in_range, ts_long).alias("ts"), reason.alias("reason"))
     return out.withColumns(
         {
             "dt": F.when(F.col("reason").isNull(), day_of(F.col("ts"), tz)),
@@ -108,6 +114,29 @@ def with_event_fields(records: DataFrame, tz: str = "UTC", keep: list[str] | Non
     )
 
 
+# The parts of an event that are records of their own: single objects, and lists of objects.
+SECTIONS, LISTS = ["start", "page", "err"], ["displays", "actions"]
+
+
+def with_event_sections(
+    records: DataFrame, tz: str = "UTC", keep: list[str] | None = None, sections: list[str] = SECTIONS + LISTS
+) -> DataFrame:
+    """:func:`with_event_fields` with some sections and lists as variants, from the same parse.
+
+    Numbers that a double would shorten are carried as marked text
+    (:mod:`rillet.functions.exact_numbers`).
+    """
+    keep = keep if keep is not None else ["partition", "offset"]
+    schema = ", ".join(["common variant", "ts string", *[f"{name} variant" for name in sections], "_corrupt string"])
+    value = F.when(is_one_json_value(F.col("value")), mark_wide_numbers(F.col("value")))
+    parsed = select_once(records, keep, {"_e": F.from_json(value, schema, JSON_OPTIONS)})
+    event = F.col("_e")
+    fields = {name: number_text(variant_text(event["common"], f"$.{name}")) for name in COMMON_FIELDS}
+    is_object = F.coalesce(event.isNotNull() & event["_corrupt"].isNull(), F.lit(False))
+    step = select_once(parsed, keep, {"_is_object": is_object, "_ts_text": number_text(event["ts"]), **fields, **{name: event[name] for name in sections}})
+    return _judged(step, [*keep, *sections], tz)
+
+
 def valid_events(records: DataFrame, tz: str = "UTC", keep: list[str] | None = None) -> DataFrame:
     """Events that can become device-day rows, with their parsed fields."""
     return with_event_fields(records, tz, keep).where(F.col("reason").isNull()).drop("reason")

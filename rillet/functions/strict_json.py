@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# A key that no real text has.
+END = "\uE000end\uE001"
+
+
 def is_one_json_value(text: Column) -> Column:
     """True when nothing but white space surrounds a single JSON value; false for null.
 
-    As an array element with another one behind it, such a text makes an array
-    of two. Anything that follows the value breaks the array, adds an element
-    or closes it early.
+    As the first field of an object that ends with a field of our own, such a text
+    gives exactly these two keys. Whatever follows the value breaks the object, adds
+    a key or closes the object early, before our last one.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(f',"{END}":0}}'))
+    keys = F.json_object_keys(wrapped)
+    return F.coalesce((keys == F.array(F.lit("value"), F.lit(END))) & ~text.contains(END), F.lit(False))

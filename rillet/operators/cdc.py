@@ -111,8 +111,32 @@ def rows_per_destination(routed: DataFrame) -> DataFrame:
     return routed.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def canal_changes(records: DataFrame, table: str) -> DataFrame:
-    """Row changes of one source table: ``id partition offset pos op value``.
+def field_text(row, name: str):
+    """A row's field as the text or number that was sent; null when absent."""
+    return number_text(F.try_variant_get(row, f"$.{name}", "string"))
+
+
+def mentions(table: str):
+    """Whether a raw message can be about ``table``, told before it is parsed.
+
+    JSON may spell any letter as an escape, so messages with escapes stay.
+    """
+    return F.col("value").contains(table) | F.col("value").contains("\\u")
+
+
+def inserted_rows(records: DataFrame, table: str, fields: dict[str, str]) -> DataFrame:
+    """Rows that the router sends to ``table``'s destination: ``partition offset pos es`` and ``fields``.
+
+    ``fields`` maps column names to the row's own field names.
+    """
+    tagged = tag_canal(records.where(mentions(table)), POS)
+    ok = tagged.where(F.col("is_object") & (F.col("type") == F.lit(CANAL_INSERT)) & F.col("reason").isNull() & (F.col("table") == F.lit(table)))
+    rows = ok.select(*POS, "es", F.posexplode("rows").alias("pos", "row"))
+    return rows.select(*POS, "pos", "es", *[field_text("row", name).alias(column) for column, name in fields.items()])
+
+
+def canal_changes(records: DataFrame, *tables: str) -> DataFrame:
+    """Row changes of some source tables: ``table id partition offset pos es deleted value``.
 
     Inserts that the router rejects are not applied; updates and deletes
     apply each non-null row element that has an ``id``.
@@ -121,14 +145,16 @@ def canal_changes(records: DataFrame, table: str) -> DataFrame:
     ok = m.where(
         F.col("is_object")
         & F.col("type").isin(*CANAL_CHANGE_TYPES)
-        & (F.col("table") == F.lit(table))
+        & F.col("table").isin(*tables)
         & F.col("reason").isNull()
     )
-    rows = ok.select(*POS, "type", F.posexplode("rows").alias("pos", "row"))
+    rows = ok.select(*POS, "table", "type", "es", F.posexplode("rows").alias("pos", "row"))
     return rows.where(~F.is_variant_null("row")).select(
-        number_text(F.try_variant_get("row", "$.id", "string")).alias("id"),
+        "table",
+        field_text("row", "id").alias("id"),
         *POS,
         F.col("pos").cast("int").alias("pos"),
+        "es",
         (F.col("type") == F.lit("DELETE")).alias("deleted"),
         restore_numbers(F.to_json("row")).alias("value"),
     ).where(F.col("id").isNotNull())

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from rillet.functions.events import (
     COMMON_FIELDS,
     JSON_OPTIONS,
+    LISTS,
+    SECTIONS,
     parse_event,
     valid_events,
     variant_text,
     with_event_fields,
 )
+from rillet.functions.exact_numbers import number_text, restore_numbers
 from rillet.functions.once import select_once
 from rillet.functions.strict_json import is_one_json_value
 from rillet.functions.timefmt import day_of, hour_of
@@ -105,3 +108,36 @@ def project_dau(records: DataFrame, tz: str = "UTC") -> DataFrame:
         .select("partition", "offset", *COMMON_FIELDS, "dt", "hr", F.lit("00").alias("mi"), "ts")
         .distinct()
     )
+
+
+# The kind of record that each section of an event, or each element of a list, becomes.
+KINDS = {"start": "start", "page": "page", "err": "error", "displays": "display", "actions": "action"}
+
+
+REJECTED = "rejected"
+
+
+def event_parts(events: DataFrame) -> DataFrame:
+    """The start, page, display, action and error records inside events, and the events that are not valid.
+
+    ``events`` come from :func:`rillet.functions.events.with_event_sections`, with
+    their ``value``. One row per section that is an object and per such element of a
+    list: ``kind partition offset pos mid ts page_id body reason``. Other elements are
+    skipped, but count for ``pos``. ``body`` is the part as JSON text. An event that is
+    not valid gives one row of kind ``rejected``, with its reason and value.
+    """
+
+    def part(kind: str, pos, body):
+        return F.struct(F.lit(kind).alias("kind"), pos.cast("int").alias("pos"), body.alias("body"))
+
+    def parts(name: str):
+        elements = F.coalesce(F.try_variant_get(name, "$", "array<variant>"), F.from_json(F.lit("[]"), "array<variant>"))
+        return F.transform(elements, lambda element, pos: part(KINDS[name], pos, F.to_json(element)))
+
+    single = F.array(*[part(KINDS[name], F.lit(0), F.to_json(name)) for name in SECTIONS])
+    objects = F.filter(F.concat(single, *[parts(name) for name in LISTS]), lambda p: p["body"].startswith("{"))
+    rejected = F.array(part(REJECTED, F.lit(0), F.col("value")))
+    page_id = number_text(variant_text(F.col("page"), "$.page_id")).alias("page_id")
+    rows = events.select("partition", "offset", "mid", "ts", page_id, "reason", F.inline(F.when(F.col("reason").isNull(), objects).otherwise(rejected)))
+    body = F.when(F.col("reason").isNull(), restore_numbers(F.col("body"))).otherwise(F.col("body"))
+    return rows.select("kind", "partition", "offset", "pos", "mid", "ts", "page_id", body.alias("body"), "reason")

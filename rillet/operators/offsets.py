@@ -14,6 +14,10 @@ position table, whose size is checked first.
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +27,8 @@ LEDGER_KEY = ["topic", "group_id", "partition", "run_no", "batch_id"]
 LEDGER_COLUMNS = ["topic", "group_id", "partition", "until_offset", "run_no", "batch_id"]
 # What topic sources take for a partition's earliest record.
 EARLIEST = -2
+# Start offsets of more partitions than this are joined instead of becoming a condition.
+MOST_RANGES = 256
 
 
 def offset_ranges(records: DataFrame) -> DataFrame:
@@ -85,14 +91,38 @@ def records_from(records: DataFrame, starts: DataFrame, unsaved: str = "skip") -
     ``starts`` has ``partition start`` (and may have ``topic``). Partitions
     missing from ``starts`` give no rows with ``unsaved="skip"`` (start at the
     latest) and all their records with ``unsaved="earliest"``.
+
+    The starts of up to ``MOST_RANGES`` partitions become a condition that the
+    scan uses to skip what was read before. More of them meet the records in a join.
     """
     keys = ["topic", "partition"] if "topic" in starts.columns else ["partition"]
+    some = starts.select(*keys, "start").limit(MOST_RANGES + 1).collect()
+    if len(some) <= MOST_RANGES:
+        same = [reduce(and_, [F.col(key) == row[key] for key in keys]) for row in some]
+        ranges = [where & (F.col("offset") >= row["start"]) for where, row in zip(same, some)]
+        if unsaved == "earliest":
+            ranges.append(~reduce(or_, same, F.lit(False)))
+        return records.where(reduce(or_, ranges, F.lit(False)))
     how = "inner" if unsaved == "skip" else "left"
     joined = join_dimension(records, starts.select(*keys, "start"), keys, how)
     keep = F.col("start").isNull() | (F.col("offset") >= F.col("start"))
     return joined.where(keep).drop("start")
 
 
+def starts_from_json(spark: SparkSession, start_positions: str) -> DataFrame:
+    """``topic partition start`` of start positions as :func:`start_positions` gives them.
+
+    With them, :func:`records_from` reads a landed topic from where a group stands.
+    A live topic takes the same text as its ``startingOffsets``.
+    """
+    rows = [
+        (topic, int(partition), max(int(offset), 0))  # the earliest record is at 0 or later
+        for topic, partitions in json.loads(start_positions).items()
+        for partition, offset in partitions.items()
+    ]
+    return spark.createDataFrame(rows, "topic string, partition int, start long")
+
+
 def starts_frame(spark: SparkSession, starts: dict[int, int], topic: str | None = None) -> DataFrame:
     """A ``partition start`` frame from a map of partition to start offset."""
     rows = [(int(p), int(o)) for p, o in sorted(starts.items())]

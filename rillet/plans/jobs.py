@@ -8,6 +8,8 @@ what it stored, read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,14 +152,17 @@ class Router:
     Per batch: de-duplicate repeated landings, parse and tag every message
     once into a staging table under the batch's key, then write the routed
     rows under ``topic=<destination>/run_no=/batch_id=`` in one write and the
-    rejects beside them, and only then save the batch's positions.
+    rejects beside them, and only then save the batch's positions. With ``send``
+    (see :func:`rillet.sinks.messages.sender`) every routed row also goes out as a
+    message to the topic that it names.
     """
 
     def __init__(self, spark: SparkSession, records: DataFrame, out_dir: str, group_id: str,
                  tag, routes_from, rejects_from, routed_schema: str, routed_columns: list[str],
-                 base_ledger: DataFrame | None = None):
+                 base_ledger: DataFrame | None = None, send: Callable[[DataFrame], None] | None = None):
         self.spark = spark
         self.out_dir = out_dir
+        self.send = send
         self.tag = tag
         self.routes_from = routes_from
         self.rejects_from = rejects_from
@@ -182,6 +187,8 @@ class Router:
         seen = Observation(f"routed-{key.name}")
         routed = self.routes_from(staged).withColumns(tag).observe(seen, F.count(F.lit(1)).alias("rows"))
         overwrite_partitions(routed, f"{self.out_dir}/routed", "topic", "run_no", "batch_id")
+        if self.send is not None:
+            self.send(self.routes_from(staged))
         rejects = self.rejects_from(staged).withColumns(tag)
         overwrite_partitions(rejects, f"{self.out_dir}/rejects", "run_no", "batch_id")
         report = self.spark.createDataFrame(
@@ -216,9 +223,9 @@ class Router:
 
 class CanalRouter(Router):
     def __init__(self, spark: SparkSession, records: DataFrame, out_dir: str, group_id: str = "canal_router",
-                 base_ledger: DataFrame | None = None):
+                 base_ledger: DataFrame | None = None, send: Callable[[DataFrame], None] | None = None):
         super().__init__(spark, records, out_dir, group_id, cdc.tag_canal, cdc.canal_routes_from_tagged,
-                         cdc.canal_rejects_from_tagged, ROUTED_SCHEMA, ROUTED_COLUMNS, base_ledger)
+                         cdc.canal_rejects_from_tagged, ROUTED_SCHEMA, ROUTED_COLUMNS, base_ledger, send)
 
 
 MAXWELL_ROUTED_SCHEMA = "partition int, offset long, value string, topic string, run_no long, batch_id long"
@@ -317,14 +324,16 @@ class RawLander:
 
     def __init__(self, spark: SparkSession, records: DataFrame, out_dir: str, group_id: str,
                  columns: list[str], schema: str, base_ledger: DataFrame | None = None,
-                 start_unsaved_at: str = "earliest"):
+                 start_unsaved_at: str = "earliest", topic: str | None = None):
         self.spark = spark
         self.out_dir = out_dir
         self.columns = columns
         self.schema = schema
         store = LedgerStore(spark, f"{out_dir}/ledger", base_ledger)
-        topic = records.select("topic").limit(1).first()
-        self.consumer = LedgerConsumer(spark, records, store, topic["topic"] if topic else "", group_id,
+        if topic is None:
+            first = records.select("topic").limit(1).first()
+            topic = first["topic"] if first else ""
+        self.consumer = LedgerConsumer(spark, records, store, topic, group_id,
                                        start_unsaved_at)
 
     def handle(self, batch: DataFrame, key: BatchKey) -> None:

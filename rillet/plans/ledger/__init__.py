@@ -110,6 +110,16 @@ def resume_ingest(
     return distinct_records(offsets.records_from(recs, starts, unsaved="earliest"))
 
 
+def read_from_positions(spark: SparkSession, tables_dir: str, table: str, start_positions: str) -> DataFrame:
+    """A landed topic's records from a group's start positions on (see :func:`consumer_start_positions`).
+
+    For a live topic, pass the same text as ``starting_offsets`` to
+    :func:`rillet.sources.topics.kafka_stream_options`.
+    """
+    starts = offsets.starts_from_json(spark, start_positions)
+    return distinct_records(offsets.records_from(read_records(spark, tables_dir, table, for_parsing=False), starts))
+
+
 def offset_ranges(spark: SparkSession, tables_dir: str, table: str = "event_log") -> DataFrame:
     """Half-open offset range and record count per partition of one landed topic."""
     return offsets.offset_ranges(read_records(spark, tables_dir, table, for_parsing=False))

@@ -10,6 +10,8 @@ such as ``{"processingTime": "5 seconds"}`` instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from rillet.functions.events import valid_events
 from rillet.plans import jobs
 from rillet.session import new_run_dir
 from rillet.sources.topics import read_records, read_table, stream_files, stream_records, table_path
-from rillet.streaming import counts, device_days
+from rillet.streaming import counts, device_days, payments
 from rillet.streaming.documents import DocumentIndex
-from rillet.streaming.feeds import follow
+from rillet.streaming.feeds import follow, start
 
 DAU_SCHEMA = "mid string, uid string, ar string, ch string, vc string, dt string, hr string, mi string, ts long"
 AVAILABLE_NOW = {"availableNow": True}
@@ -136,15 +138,94 @@ def hourly_active_devices_window(
 
 def canal_routing_stream(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None,
-    trigger: dict = AVAILABLE_NOW,
+    trigger: dict = AVAILABLE_NOW, send: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Route inserted rows of the live Canal feed to ``ods_<table>``, each once; rejects are quarantined."""
+    """Route inserted rows of the live Canal feed to ``ods_<table>``, each once; rejects are quarantined.
+
+    With ``send`` each row also goes out as a message to that topic
+    (:func:`rillet.sinks.messages.sender`).
+    """
     records = read_records(spark, tables_dir, "change_log", for_parsing=False)
-    router = jobs.CanalRouter(spark, records, out_dir or new_run_dir(spark, "canal-stream"))
+    router = jobs.CanalRouter(spark, records, out_dir or new_run_dir(spark, "canal-stream"), send=send)
     follow(router, stream_records(spark, table_path(tables_dir, "change_log"), max_files_per_trigger), trigger)
     return router.routed()
 
 
+PROVINCE_TOPIC = "ods_base_province"
+
+
+def province_ingest_stream(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Land province rows from the Canal router's output while the router goes on writing it, each once.
+
+    Two streams run in a chain. The lander follows the router's destination
+    ``ods_base_province`` and saves its own positions. When the router has read all
+    there is, the lander catches up and stops. Both resume from ``out_dir``.
+
+    The router writes a batch again if it stopped inside it, with the same rows in
+    new files. The lander passes over files replaced in this way, and over rows that
+    it has seen.
+    """
+    out = out_dir or new_run_dir(spark, "province-stream")
+    destination = f"{out}/router/routed/topic={PROVINCE_TOPIC}"
+    row = "partition int, offset long, pos int, value string"
+    # A stream can only follow a folder that is there.
+    spark.createDataFrame([], row).write.mode("ignore").parquet(f"{destination}/run_no=-1/batch_id=-1")
+    reader = spark.readStream.schema(f"{row}, run_no long, batch_id long").option("ignoreMissingFiles", "true")
+    rows = reader.parquet(destination).select(F.lit(PROVINCE_TOPIC).alias("topic"), "partition", "offset", "pos", "value")
+    lander = jobs.RawLander(spark, rows, f"{out}/lander", "province_lander", rows.columns, jobs.PROVINCE_SCHEMA, topic=PROVINCE_TOPIC)
+    landing = start(lander, rows, {"processingTime": "0 seconds"}, ("partition", "offset", "pos"))
+    try:
+        canal_routing_stream(spark, tables_dir, f"{out}/router", max_files_per_trigger)
+        landing.processAllAvailable()
+    finally:
+        landing.stop()
+    return lander.landed().select("partition", "offset", "pos", "value")
+
+
+def order_payment_stream(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Payments with their orders and the time each buyer took to pay, matched as both stream in."""
+    out = out_dir or new_run_dir(spark, "payment-stream")
+    device_days.use_rocksdb_state(spark)
+    matches = payments.match_payments(stream_records(spark, table_path(tables_dir, "change_log"), max_files_per_trigger))
+    query = (
+        matches.writeStream.format("parquet")
+        .option("path", f"{out}/matches")
+        .option("checkpointLocation", f"{out}/_checkpoints/matches")
+        .trigger(**AVAILABLE_NOW)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(payments.MATCH_SCHEMA).parquet(f"{out}/matches")
+
+
+def stream_watermark_drops(
+    spark: SparkSession, tables_dir: str, tz: str = "UTC", expiry: str = device_days.DEFAULT_EXPIRY,
+    out_dir: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Records per event day and micro-batch that the expiring device-day stream drops as too late.
+
+    Returns ``batch_id dt records late_ms``, the last being how far behind the latest
+    event of the batches before the worst record was. ``expiry`` would have to be as
+    long for the stream to keep it.
+    """
+    out = out_dir or new_run_dir(spark, "watermark-drops")
+    late = device_days.LateRecords(spark, out, expiry)
+    tagged = device_days.guard_future(device_days.tag_events(_event_stream(spark, tables_dir, max_files_per_trigger), tz))
+    events = tagged.where(F.col("reason").isNull()).select("dt", "ts")
+    query = (
+        events.writeStream.foreachBatch(late.count)
+        .option("checkpointLocation", f"{out}/_checkpoints/late")
+        .trigger(**AVAILABLE_NOW)
+        .start()
+    )
+    query.awaitTermination()
+    return late.counts()
+
+
 def maxwell_ingest_stream(
     spark: SparkSession, tables_dir: str, group_id: str = "maxwell_lander", out_dir: str | None = None,
     max_files_per_trigger: int | None = None, trigger: dict = AVAILABLE_NOW,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.events import with_event_fields
+from rillet.sinks.files import overwrite_partitions, read_or_none
 
 DAU_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]
 DEFAULT_EXPIRY = "26 hours"
@@ -156,3 +157,40 @@ def record_progress(spark: SparkSession, query: StreamingQuery, path: str) -> No
         ))
     if rows:
         spark.createDataFrame(rows, PROGRESS_SCHEMA).write.mode("append").parquet(path)
+
+
+LATE_SCHEMA = "dt string, records long, late_ms long, batch_id long"
+
+
+class LateRecords:
+    """Counts what an event-time watermark drops, per event day and micro-batch.
+
+    A micro-batch's watermark trails the latest event of all batches before it by
+    the expiry. Each batch stores its own latest event and its late records under
+    its number, so a repeated batch replaces what it stored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, expiry: str = DEFAULT_EXPIRY):
+        self.spark = spark
+        self.path = path
+        self.expiry = expiry
+
+    def count(self, events: DataFrame, batch_id: int) -> None:
+        """Store the late records of a batch of valid events (``dt ts``)."""
+        events = events.persist()
+        seen = read_or_none(self.spark, f"{self.path}/latest", "ts long, batch_id long")
+        latest = None if seen is None else seen.where(F.col("batch_id") < batch_id).agg(F.max("ts")).first()[0]
+        number = F.lit(batch_id).cast("long").alias("batch_id")
+        if latest is not None:
+            watermark = F.unix_millis(F.timestamp_millis(F.lit(latest)) - F.expr(f"interval {self.expiry}"))
+            late = events.where(F.col("ts") <= watermark).groupBy("dt").agg(
+                F.count("*").alias("records"), (F.lit(latest) - F.min("ts")).alias("late_ms")
+            )
+            overwrite_partitions(late.select("*", number), f"{self.path}/late", "batch_id")
+        overwrite_partitions(events.agg(F.max("ts").alias("ts")).select("ts", number), f"{self.path}/latest", "batch_id")
+        events.unpersist()
+
+    def counts(self) -> DataFrame:
+        stored = read_or_none(self.spark, f"{self.path}/late", LATE_SCHEMA)
+        found = self.spark.createDataFrame([], LATE_SCHEMA) if stored is None else stored
+        return found.select("batch_id", "dt", "records", "late_ms")

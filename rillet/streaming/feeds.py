@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators import offsets
 from rillet.operators.joins import join_dimension
@@ -45,7 +46,12 @@ def from_saved_positions(stream: DataFrame, consumer: LedgerConsumer, run_no: in
 
 
 def follow(job, stream: DataFrame, trigger: dict) -> None:
-    """Run ``job`` (a router or a lander) over a record stream until the stream stops.
+    """Run ``job`` (a router or a lander) over a record stream until the stream stops."""
+    start(job, stream, trigger).awaitTermination()
+
+
+def start(job, stream: DataFrame, trigger: dict, record_key: tuple[str, ...] = ("partition", "offset")) -> StreamingQuery:
+    """Start ``job`` (a router or a lander) on a stream whose records ``record_key`` tells apart.
 
     The stream's checkpoint lies in the job's folder. A restart there goes on
     where the last one ended.
@@ -65,11 +71,10 @@ def follow(job, stream: DataFrame, trigger: dict) -> None:
         consumer.store.save(offsets.batch_saves(latest, consumer.group_id, run_no, batch_id))
         batch.unpersist()
 
-    unread = from_saved_positions(stream, consumer, run_no).dropDuplicates(["partition", "offset"])
-    query = (
+    unread = from_saved_positions(stream, consumer, run_no).dropDuplicates(list(record_key))
+    return (
         unread.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{job.out_dir}/_checkpoints/feed")
         .trigger(**trigger)
         .start()
     )
-    query.awaitTermination()

@@ -128,3 +128,12 @@ def test_only_strict_json_is_parsed(spark):
     feed = _records(spark, [CANAL[0], CANAL[0] + " trailing", CANAL[0] + CANAL[0]])
     assert [r.offset for r in cdc.parse_canal(feed).collect()] == [0]
     assert {r.offset: r.reason for r in cdc.canal_rejects(feed).collect()} == {1: "malformed", 2: "malformed"}
+
+
+def test_text_around_an_object_is_rejected(spark):
+    event, change = EVENTS[0], CANAL[0]
+    odd_ends = ["{},0] text", "{},0]", '{},"w":0}} text', "{} {{}}", "{},{{}}", "[{}]", "{}]", "x{}"]
+    for good, rejects in ((event, events.event_rejects), (change, cdc.canal_rejects)):
+        values = [form.replace("{}", good, 1).replace("{{", "{").replace("}}", "}") for form in odd_ends] + [f" {good}\n", good]
+        found = rejects(_records(spark, values)).collect()
+        assert {r.offset for r in found if r.reason == "malformed"} == set(range(len(odd_ends)))
