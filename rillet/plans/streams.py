@@ -208,9 +208,8 @@ def stream_watermark_drops(
 ) -> DataFrame:
     """Records per event day and micro-batch that the expiring device-day stream drops as too late.
 
-    Returns ``batch_id dt records late_ms``, the last being how far behind the latest
-    event of the batches before the worst record was. ``expiry`` would have to be as
-    long for the stream to keep it.
+    Returns ``batch_id dt records late_ms``. With an ``expiry`` longer than ``late_ms``
+    the stream would have kept them all.
     """
     out = out_dir or new_run_dir(spark, "watermark-drops")
     late = device_days.LateRecords(spark, out, expiry)

@@ -165,9 +165,10 @@ LATE_SCHEMA = "dt string, records long, late_ms long, batch_id long"
 class LateRecords:
     """Counts what an event-time watermark drops, per event day and micro-batch.
 
-    A micro-batch's watermark trails the latest event of all batches before it by
-    the expiry. Each batch stores its own latest event and its late records under
-    its number, so a repeated batch replaces what it stored.
+    The watermark trails the latest event so far by the expiry. What a batch holds
+    moves it at the batch's end, and Spark then lets one more batch pass before it
+    drops what is older. Each batch stores its own latest event and its late records
+    under its number, so a repeated batch replaces what it stored.
     """
 
     def __init__(self, spark: SparkSession, path: str, expiry: str = DEFAULT_EXPIRY):
@@ -179,7 +180,7 @@ class LateRecords:
         """Store the late records of a batch of valid events (``dt ts``)."""
         events = events.persist()
         seen = read_or_none(self.spark, f"{self.path}/latest", "ts long, batch_id long")
-        latest = None if seen is None else seen.where(F.col("batch_id") < batch_id).agg(F.max("ts")).first()[0]
+        latest = None if seen is None else seen.where(F.col("batch_id") < batch_id - 1).agg(F.max("ts")).first()[0]
         number = F.lit(batch_id).cast("long").alias("batch_id")
         if latest is not None:
             watermark = F.unix_millis(F.timestamp_millis(F.lit(latest)) - F.expr(f"interval {self.expiry}"))

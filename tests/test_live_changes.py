@@ -78,7 +78,7 @@ def test_each_routed_row_is_one_message(spark, odd, scratch):
 
 def test_late_records_are_those_the_stream_drops(spark, odd, scratch):
     tables = os.path.join(scratch, "tables")
-    write_some(split_table(odd, "event_log", tables, 5, order_by="append_time"), 5)
+    write_some(split_table(odd, "event_log", tables, 12, order_by="append_time"), 12)
     late = streams.stream_watermark_drops(spark, tables, expiry="1 hours", out_dir=os.path.join(scratch, "late"), max_files_per_trigger=1)
     events = streams.stream_records(spark, os.path.join(tables, "event_log.parquet"), 1)
     tagged = streams.device_days.guard_future(streams.device_days.tag_events(events)).where("reason is null")
