@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators import cdc
 from rillet.session import new_run_dir
-from rillet.sinks.keyed import KeyedTable
+from rillet.sinks.keyed import merge_snapshot
 from rillet.sources.topics import read_records
 
 CANAL_TABLE = "change_log"
@@ -61,19 +61,13 @@ SNAPSHOT_COLUMNS = "partition int, offset long, pos int, deleted boolean, value
 
 
 def apply_changes(spark: SparkSession, changes: DataFrame, key_type: str, out_dir: str) -> DataFrame:
-    """Merge row changes into the keyed snapshot kept in ``out_dir``.
+    """Merge row changes into the newest snapshot kept in ``out_dir``, as a new one.
 
-    The snapshot is created when there is none; otherwise the changes merge
-    into it. Deleted keys stay as tombstones in the stored
-    table (a replayed old insert cannot resurrect them) and are left out of
-    the returned current rows.
+    Deleted keys stay as tombstones in the stored table (a replayed old insert
+    cannot resurrect them) and are left out of the returned current rows.
     """
-    snap = KeyedTable(spark, out_dir, f"id {key_type}, {SNAPSHOT_COLUMNS}", "id", ["partition", "offset", "pos"])
-    snap.merge(changes)
-    rows = snap.rows()
-    if rows is None:
-        return spark.createDataFrame([], f"id {key_type}, partition int, offset long, value string")
-    return cdc.current_rows(rows)
+    schema = f"id {key_type}, {SNAPSHOT_COLUMNS}"
+    return cdc.current_rows(merge_snapshot(spark, changes, f"{out_dir}/snapshots", schema, "id", ["partition", "offset", "pos"]))
 
 
 def canal_table_snapshot(

@@ -209,9 +209,8 @@ class Router:
             return self.spark.createDataFrame([], schema).select(*columns)
         return self.consumer.committed(data).select(*columns)
 
-    def run(self, max_records: int | None = None, stop: dict[int, int] | None = None,
-            fail_after_data: int | None = None) -> list[BatchKey]:
-        return self.consumer.run(self.handle, max_records, stop, fail_after_data)
+    def run(self, max_records: int | None = None, stop: dict[int, int] | None = None) -> list[BatchKey]:
+        return self.consumer.run(self.handle, max_records, stop)
 
     def routed(self) -> DataFrame:
         """Routed rows of committed batches."""
@@ -342,9 +341,8 @@ class RawLander:
         )
         overwrite_partitions(rows, f"{self.out_dir}/landed", "run_no", "batch_id")
 
-    def run(self, max_records: int | None = None, stop: dict[int, int] | None = None,
-            fail_after_data: int | None = None) -> list[BatchKey]:
-        return self.consumer.run(self.handle, max_records, stop, fail_after_data)
+    def run(self, max_records: int | None = None, stop: dict[int, int] | None = None) -> list[BatchKey]:
+        return self.consumer.run(self.handle, max_records, stop)
 
     def landed(self) -> DataFrame:
         data = read_or_none(self.spark, f"{self.out_dir}/landed", self.schema)

@@ -91,7 +91,7 @@ def first_seen_expiring(
     device_days.use_rocksdb_state(spark)
     records = _event_stream(spark, tables_dir, max_files_per_trigger)
     tagged = device_days.guard_future(device_days.tag_events(records, tz))
-    valid = tagged.where(F.col("reason").isNull())
+    valid = tagged.where(F.col("reason").isNull()).select("dt", "mid", "partition", "offset", "ts")
     passed = device_days.first_seen_expiring(valid).select("dt", "mid", "partition", "offset", "ts")
     q = (
         passed.writeStream.format("parquet")
@@ -258,7 +258,7 @@ def doc_index_stream_upsert(
     index.initialize(read_table(spark, tables_dir, "doc_store"))
     writes = stream_files(spark, table_path(tables_dir, "doc_writes"), DOC_WRITES_SCHEMA, max_files_per_trigger)
     q = (
-        writes.writeStream.foreachBatch(lambda batch, _id: index.apply(batch))
+        writes.writeStream.foreachBatch(index.apply)
         .option("checkpointLocation", f"{out}/_checkpoints/writes")
         .trigger(**AVAILABLE_NOW)
         .start()

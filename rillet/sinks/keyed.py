@@ -1,90 +1,57 @@
-"""A keyed table kept as a few sorted-by-age parts, with the latest row per key.
+"""Tables with one current row per key, kept as plain partitioned files.
 
-A merge writes its rows as a new part and then appends a line to the table's
-history naming the parts that now make up the table. Nothing is ever replaced
-in place: a crash before that line leaves the table as it was, and merging the
-same rows again changes nothing.
-
-Reading keeps the row with the greatest order columns of each key. A new part
-takes in the parts before it that are not over twice its size. So a table has
-few parts, and a small batch rarely rewrites the large ones.
-
-One writer at a time may merge into a table.
+A snapshot is the latest row of every key, written whole under a version of its
+own. Where rows arrive in many small batches, each batch is stored under its
+number instead and the latest rows are found on reading. Either way a write shows
+only once it is complete, and repeating it changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rillet.operators.upsert import latest_per_key
-from rillet.sinks.files import read_or_none
+from rillet.sinks.files import overwrite_partitions, read_or_none
+
+
+def merge_snapshot(
+    spark: SparkSession, updates: DataFrame, path: str, schema: str, key: str, order: list[str]
+) -> DataFrame:
+    """Write the snapshot that follows the newest one under ``path``, and return it.
+
+    Of each key, the row with the greatest ``order`` columns stays. One writer at a
+    time may merge.
+    """
+    columns = StructType.fromDDL(schema).names
+    rows, version = updates.select(*columns), 0
+    stored = read_or_none(spark, path, f"{schema}, version long")
+    if stored is not None:
+        version = stored.agg(F.max("version")).first()[0] or 0
+        rows = rows.unionByName(stored.where(F.col("version") == version).select(*columns))
+    version += 1
+    overwrite_partitions(latest_per_key(rows, key, order).withColumn("version", F.lit(version)), path, "version")
+    written = read_or_none(spark, path, f"{schema}, version long")
+    return spark.createDataFrame([], schema) if written is None else written.where(F.col("version") == version).select(*columns)
 
-HISTORY_SCHEMA = "version long, parts array<struct<name string, rows long>>"
 
+class KeyedBatches:
+    """Rows stored by the micro-batch that brought them; the latest of each key counts."""
 
-class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, order: list[str]):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = key
         self.order = order
-        self.retired: list[str] = []
-        self.made: set[str] = set()
 
-    def _state(self) -> tuple[int, list[tuple[str, int]]]:
-        """Newest version and its parts, oldest part first."""
-        history = read_or_none(self.spark, f"{self.path}/history", HISTORY_SCHEMA)
-        row = None if history is None else history.orderBy(F.col("version").desc()).first()
-        return (0, []) if row is None else (row["version"], [(p["name"], p["rows"]) for p in row["parts"]])
-
-    def _commit(self, version: int, parts: list[tuple[str, int]]) -> None:
-        line = self.spark.createDataFrame([(version, parts)], HISTORY_SCHEMA)
-        line.coalesce(1).write.mode("append").parquet(f"{self.path}/history")
-
-    def _read(self, parts: list[tuple[str, int]]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/parts/{name}" for name, _ in parts])
-
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
-        name = uuid.uuid4().hex
-        latest_per_key(rows, self.key, self.order).write.parquet(f"{self.path}/parts/{name}")
-        self.made.add(name)
-        return name, self._read([(name, 0)]).count()
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's latest row per key, in place of what the same batch stored before."""
+        latest = latest_per_key(rows.select(*StructType.fromDDL(self.schema).names), self.key, self.order)
+        overwrite_partitions(latest.withColumn("batch", F.lit(batch_id)), self.path, "batch")
 
     def rows(self) -> DataFrame | None:
-        """The latest row of every key, or ``None`` before the first merge."""
-        _, parts = self._state()
-        if not parts:
-            return None
-        rows = self._read(parts)
-        return latest_per_key(rows, self.key, self.order) if len(parts) > 1 else rows
-
-    def merge(self, updates: DataFrame) -> None:
-        """Add ``updates`` (rows of the table's schema); the latest row per key stays."""
-        part = self._write(updates.select(*StructType.fromDDL(self.schema).names))
-        if part[1] == 0:
-            return
-        version, parts = self._state()
-        parts.append(part)
-        self._commit(version + 1, parts)
-        first, size = len(parts) - 1, part[1]
-        while first > 0 and parts[first - 1][1] <= 2 * size:
-            first -= 1
-            size += parts[first][1]
-        if first < len(parts) - 1:
-            self._commit(version + 2, [*parts[:first], self._write(self._read(parts[first:]))])
-            self._retire([name for name, _ in parts[first:]])
-
-    def _retire(self, names: list[str]) -> None:
-        """Remove the parts replaced before these, which readers may still hold.
-
-        Only parts that this object wrote are removed.
-        """
-        for name in self.retired:
-            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/parts/{name}")
-            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-        self.retired = [name for name in names if name in self.made]
+        """The latest row of every key, or ``None`` before the first batch."""
+        stored = read_or_none(self.spark, self.path, f"{self.schema}, batch long")
+        return None if stored is None else latest_per_key(stored.drop("batch"), self.key, self.order)

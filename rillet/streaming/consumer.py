@@ -80,12 +80,10 @@ class LedgerConsumer:
         handle: Callable[[DataFrame, BatchKey], None],
         max_records: int | None = None,
         stop: dict[int, int] | None = None,
-        fail_after_data: int | None = None,
     ) -> list[BatchKey]:
         """Consume until caught up (or up to ``stop``); returns the batches run.
 
-        ``fail_after_data`` simulates a crash after that batch's data write
-        and before its positions are saved (for recovery tests).
+        Without ``max_records`` all that is unread makes one batch.
         """
         bounds = self.bounds(stop)
         run_no = self.store.start_run(self.topic, self.group_id)
@@ -99,8 +97,6 @@ class LedgerConsumer:
             }
             key = BatchKey(run_no, batch_id)
             handle(self.batch(ranges), key)
-            if fail_after_data is not None and batch_id == fail_after_data:
-                raise RuntimeError(f"simulated failure after the data write of batch {key.name}")
             saves = self.spark.createDataFrame(
                 [(self.topic, self.group_id, p, hi, run_no, batch_id) for p, (_, hi) in sorted(ranges.items())],
                 "topic string, group_id string, partition int, until_offset long, run_no long, batch_id long",

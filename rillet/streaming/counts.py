@@ -1,10 +1,9 @@
 """Running counts kept current while a topic streams in.
 
 A streaming aggregation in update mode emits, per micro-batch, the groups
-that batch changed, with their new absolute values. Each batch merges those
-rows into a keyed table (:class:`~rillet.sinks.keyed.KeyedTable`). A group
-keeps the value of the newest batch that touched it, so replaying a batch
-changes nothing.
+that batch changed, with their new absolute values. Each batch stores those rows
+under its own number (:class:`~rillet.sinks.keyed.KeyedBatches`). A group has the
+value of the newest batch that touched it, so replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.timefmt import MS_PER_HOUR
-from rillet.sinks.keyed import KeyedTable
+from rillet.sinks.keyed import KeyedBatches
 from rillet.streaming.device_days import local_first_per_key
 
 
@@ -22,10 +21,10 @@ class RunningValues:
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
         self.spark = spark
         self.schema = schema
-        self.table = KeyedTable(spark, path, schema + ", batch_id long", key, ["batch_id"])
+        self.table = KeyedBatches(spark, path, schema + ", batch_id long", key, ["batch_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        self.table.store(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     def current(self) -> DataFrame:
         rows = self.table.rows()

@@ -1,9 +1,8 @@
 """Continuous upserts into a keyed document index.
 
-The index is a :class:`~rillet.sinks.keyed.KeyedTable` keyed by ``doc_id``.
-Each micro-batch reduces its writes to the latest per key and merges them.
-The write with the greatest ``seq`` stays, so a replayed batch
-(``foreachBatch`` is at-least-once) changes nothing.
+Each micro-batch stores its latest write per document under its own number
+(:class:`~rillet.sinks.keyed.KeyedBatches`), so a replayed batch changes nothing.
+The write with the greatest ``seq`` is the current document.
 """
 
 from __future__ import annotations
@@ -11,22 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import upsert
-from rillet.sinks.keyed import KeyedTable
+from rillet.sinks.keyed import KeyedBatches
 
 INDEX_SCHEMA = "doc_id string, index_name string, id string, movie_name string, name string, last_seq long"
+# Number of the batch that holds the documents from before the first write.
+STORED = -1
 
 
 class DocumentIndex:
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, INDEX_SCHEMA, "doc_id", ["last_seq"])
+        self.table = KeyedBatches(spark, path, INDEX_SCHEMA, "doc_id", ["last_seq"])
 
     def initialize(self, store: DataFrame) -> None:
         """Load the stored documents, unless the index already exists."""
         if self.table.rows() is None:
-            self.table.merge(upsert.index_from_store(store))
+            self.table.store(upsert.index_from_store(store), STORED)
 
-    def apply(self, writes: DataFrame) -> None:
-        self.table.merge(upsert.apply_writes(None, writes))
+    def apply(self, writes: DataFrame, batch_id: int) -> None:
+        self.table.store(upsert.apply_writes(None, writes), batch_id)
 
     def documents(self) -> DataFrame:
         rows = self.table.rows()

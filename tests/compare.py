@@ -90,3 +90,16 @@ def assert_same(df, tables_dir: str, sql: str, json_cols=()):
         raise AssertionError(
             f"{len(got)} rows vs {len(want)} expected\nunexpected: {extra}\nmissing: {missing}"
         )
+
+
+def crash_before_save(job, batch=0):
+    """Make ``job`` fail once its batch number ``batch`` has written data but saved no positions."""
+    save, saved = job.consumer.store.save, []
+
+    def fail(saves):
+        if len(saved) == batch:
+            raise RuntimeError("simulated failure before the positions are saved")
+        saved.append(save(saves))
+
+    job.consumer.store.save = fail
+    return job

@@ -13,7 +13,7 @@ from rillet.plans.cdc import reference_sql as CR
 from rillet.plans import reference_sql as PR
 from rillet.sources.topics import distinct_records, read_records, read_table
 
-from .compare import assert_same, rows_of, sql_rows
+from .compare import assert_same, crash_before_save, rows_of, sql_rows
 
 
 def test_device_day_job_matches_reference_and_rerun_changes_nothing(spark, odd, scratch):
@@ -82,7 +82,7 @@ def test_resume_after_stop_and_failure_equals_one_run(spark, odd, scratch):
     out = os.path.join(scratch, "resume-failure")
     J.CanalRouter(spark, records, out).run(stop=J.midpoint_stop(records))
     try:
-        J.CanalRouter(spark, records, out).run(fail_after_data=0)
+        crash_before_save(J.CanalRouter(spark, records, out)).run()
     except RuntimeError:
         pass
     J.CanalRouter(spark, records, out).run()
@@ -127,7 +127,7 @@ def test_maxwell_lander_stop_fail_resume(spark, odd, scratch):
 
     lander().run(max_records=50, stop={0: 120, 1: 40})
     try:
-        lander().run(max_records=50, fail_after_data=1)
+        crash_before_save(lander(), 1).run(max_records=50)
     except RuntimeError:
         pass
     lander().run(max_records=500)

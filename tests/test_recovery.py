@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from rillet.operators import offsets
 from rillet.plans import cdc, jobs, ledger, streams
-from rillet.sinks.keyed import KeyedTable
+from rillet.sinks.keyed import KeyedBatches, merge_snapshot
 from rillet.sinks.ledger import LedgerStore
 from rillet.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA
 
-from .compare import rows_of
+from .compare import crash_before_save, rows_of
 
 LANDED = ["topic", "partition", "offset", "key", "value"]
 
@@ -35,7 +35,7 @@ def insert(table, key):
 
 def crash(job, **args):
     with pytest.raises(RuntimeError, match="simulated"):
-        job.run(fail_after_data=0, **args)
+        crash_before_save(job).run(**args)
 
 
 @pytest.mark.parametrize("stop", [{0: 2}, {0: 0}, {0: 6}], ids=["smaller", "empty", "in a gap"])
@@ -100,33 +100,29 @@ def test_wild_commit_times_do_not_stop_the_reports(spark, scratch):
     assert jobs.maxwell_parse_route(spark, scratch).count() == 2
 
 
-def test_crash_inside_a_merge_keeps_the_table(spark, scratch, monkeypatch):
+def test_crash_inside_a_merge_keeps_the_snapshot(spark, scratch):
     schema = "id long, seq long, text string"
-    table = lambda: KeyedTable(spark, f"{scratch}/keyed", schema, "id", ["seq"])
-    table().merge(spark.createDataFrame([(i, 0, "old") for i in range(20)], schema))
+    merge = lambda rows: merge_snapshot(spark, rows, f"{scratch}/keyed", schema, "id", ["seq"])
+    merge(spark.createDataFrame([(i, 0, "old") for i in range(20)], schema))
     change = spark.createDataFrame([(1, 1, "new"), (20, 1, "new")], schema)
-    broken = table()
-    monkeypatch.setattr(broken, "_commit", lambda *_: (_ for _ in ()).throw(RuntimeError("simulated")))
-    with pytest.raises(RuntimeError, match="simulated"):
-        broken.merge(change)
-    assert {r.text for r in table().rows().collect()} == {"old"}
-    table().merge(change)
-    table().merge(change)
-    assert sorted(r.id for r in table().rows().where("text = 'new'").collect()) == [1, 20]
-    assert table().rows().count() == 21
+    with pytest.raises(Exception, match="simulated"):
+        merge(change.withColumn("text", F.when(F.col("id") == 20, F.raise_error(F.lit("simulated"))).otherwise("new")))
+    nothing = change.where("false")
+    assert {r.text for r in merge(nothing).collect()} == {"old"}
+    merge(change)
+    rows = merge(change.withColumn("seq", F.lit(0).cast("long"))).collect()
+    assert sorted(r.id for r in rows if r.text == "new") == [1, 20] and len(rows) == 21
 
 
-def test_small_merges_leave_large_parts_alone(spark, scratch):
+def test_repeated_batches_change_nothing(spark, scratch):
     schema = "id long, seq long"
-    table = KeyedTable(spark, f"{scratch}/keyed", schema, "id", ["seq"])
-    table.merge(spark.range(1000).selectExpr("id", "0L as seq"))
-    base = table._state()[1][0]
-    for seq in range(1, 8):
-        table.merge(spark.createDataFrame([(seq, seq)], schema))
-    parts = table._state()[1]
-    assert parts[0] == base and len(parts) <= 4
-    assert len(os.listdir(f"{scratch}/keyed/parts")) <= 8
-    assert table.rows().where("seq > 0").count() == 7 and table.rows().count() == 1000
+    table = KeyedBatches(spark, f"{scratch}/keyed", schema, "id", ["seq"])
+    assert table.rows() is None
+    table.store(spark.range(1000).selectExpr("id", "0L as seq"), -1)
+    for seq in (1, 2, 2, 3, 1):
+        table.store(spark.createDataFrame([(seq, seq), (0, seq), (0, -1)], schema), seq)
+    assert {r.id: r.seq for r in table.rows().where("seq > 0").collect()} == {0: 3, 1: 1, 2: 2, 3: 3}
+    assert table.rows().count() == 1000
 
 
 def test_numbers_keep_every_digit(spark, scratch):

@@ -10,7 +10,7 @@ from rillet.plans import cdc as C
 from rillet.plans import jobs as J
 from rillet.sources.topics import read_records
 
-from .compare import rows_of
+from .compare import crash_before_save, rows_of
 
 stops = st.dictionaries(st.integers(0, 3), st.integers(0, 60), max_size=4)
 
@@ -23,7 +23,7 @@ def test_stop_anywhere_then_resume(spark, sf0001, stop, max_records, fail_at):
     J.CanalRouter(spark, records, out).run(max_records=max_records, stop=stop)
     if fail_at is not None:
         try:
-            J.CanalRouter(spark, records, out).run(max_records=max_records, fail_after_data=fail_at)
+            crash_before_save(J.CanalRouter(spark, records, out), fail_at).run(max_records=max_records)
         except RuntimeError:
             pass
     J.CanalRouter(spark, records, out).run(max_records=max_records)

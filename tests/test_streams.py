@@ -91,9 +91,9 @@ def test_replayed_document_batch_changes_nothing(spark, odd, scratch):
     index = DocumentIndex(spark, os.path.join(scratch, "index"))
     index.initialize(spark.read.parquet(os.path.join(odd, "doc_store.parquet")))
     writes = spark.read.parquet(os.path.join(odd, "doc_writes.parquet"))
-    index.apply(writes)
+    index.apply(writes, 0)
     once = rows_of(index.documents())
-    index.apply(writes.where("seq % 2 = 0"))
+    index.apply(writes.where("seq % 2 = 0"), 1)
     assert rows_of(index.documents()) == once
     assert once == sql_rows(odd, PR.KEYED_UPSERT)
 
