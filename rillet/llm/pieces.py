@@ -4,12 +4,13 @@ A byte-pair tokenizer first splits a text into pieces (words, numbers, runs of
 signs or white space) and merges only inside a piece. The split rules are
 compiled into a deterministic transducer; each different piece is encoded by
 the library once, and its ids are then looked up wherever it occurs. Texts
-that hold a special token, or a letter that lower-casing changes in length,
-go to the library whole.
+that hold a special token, a letter that lower-casing changes in length, or a
+character newer than Python's tables go to the library whole.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import unicodedata
 
@@ -21,6 +22,8 @@ from rillet.llm.transducer import Transducer
 # Symbols of the split automaton. The three kinds of white space and the two
 # of apostrophes already know what follows them.
 END, LETTER, NUMBER, SIGN, SPACE_BEFORE, WHITE_BEFORE, WHITE, SHORT, LONG, RARE = range(10)
+# What the library may know as a letter or number, though Python does not.
+UNASSIGNED = 10
 # Its states: after a closed piece, inside a run, after a space that joins what
 # follows, and with one or two letters of a contraction still to come.
 START, IN_LETTERS, IN_NUMBERS, IN_SIGNS, IN_WHITE, JOINED, ONE_LEFT, TWO_LEFT = range(8)
@@ -32,6 +35,9 @@ TWO_LETTERS = ("re", "ve", "ll")
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# The hashes of pieces have known collisions among very long ones, so pieces of
+# more characters than this are told apart by a digest.
+LONG_PIECE = 128
 # A cache of pieces starts again when it holds this many.
 MOST_PIECES = 2_000_000
 SLOTS = 1 << 22
@@ -80,6 +86,8 @@ def character_kinds() -> np.ndarray:
             kinds[code] = LETTER
         elif first == "N":
             kinds[code] = NUMBER
+        elif unicodedata.category(chr(code)) == "Cn":
+            kinds[code] = UNASSIGNED
     kinds[WHITE_SPACE] = WHITE
     return kinds
 
@@ -185,7 +193,11 @@ class PieceEncoder:
         if self.words_only:
             kept &= first != WHITE
         begins, stops = begins[kept], stops[kept]
-        hashes = PrefixHash(codes).of(begins, stops) | np.uint64(1)
+        hashes = PrefixHash(codes).of(begins, stops)
+        for i in np.flatnonzero(stops - begins > LONG_PIECE):
+            piece = codes[begins[i] : stops[i]].tobytes()
+            hashes[i] = int.from_bytes(hashlib.blake2b(piece, digest_size=8).digest(), "little")
+        hashes |= np.uint64(1)
         slot = (mix(hashes) >> np.uint64(42)).astype(np.int64)
         entry = self.entry[slot].astype(np.int64)
         missing = np.flatnonzero(self.keys[slot] != hashes)
@@ -200,7 +212,13 @@ class PieceEncoder:
 
     def prepared(self, texts: list[str]) -> tuple[list[str], list[int]]:
         """Texts ready for splitting, and the rows that the library must encode whole."""
-        whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special) or self.words_only and "İ" in t]
+        whole = {i for i, t in enumerate(texts) if any(s in t for s in self.special) or self.words_only and "İ" in t}
+        wide = [i for i, t in enumerate(texts) if not t.isascii()]
+        codes = np.frombuffer("".join(texts[i] for i in wide).encode("utf-32-le", "surrogatepass"), np.uint32)
+        ends = np.cumsum([len(texts[i]) for i in wide])
+        newer = np.flatnonzero(self._kinds[codes] == UNASSIGNED)
+        whole |= {wide[at] for at in np.searchsorted(ends, newer, side="right")}
+        whole = sorted(whole)
         texts = list(texts)
         for i in whole:
             texts[i] = ""

@@ -41,7 +41,7 @@ KEY = "struct<id: long, text: long>"
 RUN_SCHEMA = f"part long, span long, doc {KEY}, first long, last long, at long"
 BLOCK_SCHEMA = f"part long, block int, outer long, core long, doc {KEY}, first long, last long, at long"
 STRING_SCHEMA = f"part long, string long, n long, docs array<{KEY}>, starts array<long>"
-RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -257,7 +257,10 @@ def joined_spans(starts: DataFrame) -> DataFrame:
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
-    """What is left of every text: bytes, removed bytes and runs, and the checksum of the rest.
+    """What is left of every text: bytes, removed bytes and runs, the checksum of the rest, and the rest as text.
+
+    Removal goes by bytes and may cut a character in two; ``kept_text`` leaves out
+    what remains of it.
 
     Reads ``doc_id`` and ``text`` and ignores other columns. Null texts are
     empty. Ids may be null or repeated: every row is a document of its own.
@@ -291,9 +294,10 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
                     np.add.at(marks, spans.values.field(1).to_numpy() + LENGTH, -1)
                 gone = np.cumsum(marks[:-1]) > 0
                 runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                rows.append((len(text), int(gone.sum()), runs, hashlib.sha256(text[~gone].tobytes()).hexdigest()))
+                kept = text[~gone].tobytes()
+                rows.append((len(text), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
             columns = [batch.column(0)]
-            columns += [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.string()])]
+            columns += [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.string()] * 2)]
             if rows:
                 yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in RESULT_SCHEMA.split(", ")])
 

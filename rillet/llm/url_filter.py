@@ -26,7 +26,8 @@ RULES = (
 )
 LINK = r"""(?i)href\s*=\s*["']?\s*([^"'\s>]+)"""
 DAMPING = 0.7
-STEPS = 12
+# What later steps could add to a score is below DAMPING**STEPS, under 0.0002.
+STEPS = 24
 STORE_EVERY = 4
 # A host whose links all lead to wholly blocked hosts has
 # DAMPING * (1 - DAMPING) = 0.21, one with two thirds of its own pages blocked 0.2.
@@ -68,15 +69,16 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``host, trust, distrust`` after spreading the ``seeds`` (same columns) over the links.
 
-    Trust follows the links and distrust runs against them, each divided by
-    weight among the hosts that it reaches.
+    Trust follows the links and distrust runs against them. Either way a link
+    weighs its share of all links of the linking host. So a host passes its trust on
+    in parts, and is distrusted as far as its own links lead to distrusted hosts,
+    however many others link there too.
     """
-    ahead = links.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"), "links")
-    back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("from"), F.col("source").alias("to"), "links")
-    edges = ahead.union(back)
-    total = edges.groupBy("kind", "from").agg(F.sum("links").alias("total"))
-    shares = edges.join(total, ["kind", "from"]).select("kind", "from", "to", (F.col("links") / F.col("total")).alias("share"))
-    edges = stored(shares, "host-links")
+    total = links.groupBy("source").agg(F.sum("links").alias("total"))
+    shares = links.join(total, "source").select("source", "target", (F.col("links") / F.col("total")).alias("share"))
+    ahead = F.struct(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"), "share")
+    back = F.struct(F.lit("distrust").alias("kind"), F.col("target").alias("from"), F.col("source").alias("to"), "share")
+    edges = stored(shares.select(F.inline(F.array(ahead, back))), "host-links")
     seeds = stored(seeds.unpivot("host", ["trust", "distrust"], "kind", "seed").where("seed > 0"), "host-seeds")
     scores = seeds.withColumnRenamed("seed", "score")
     for step in range(1, STEPS + 1):

@@ -42,6 +42,7 @@ def test_repeated_strings(documents, texts):
         runs = len(re.findall(b"\1+", bytes(gone)))
         want = (len(t), sum(gone), runs, hashlib.sha256(kept).hexdigest())
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, got[i].kept_sha256) == want
+        assert got[i].kept_text == kept.decode(errors="ignore")
 
 
 def test_repeated_strings_of_texts_without_ids(spark, texts):

@@ -58,3 +58,22 @@ def test_url_verdicts(spark):
         7: ("example.com/en/", "block"),
         8: (None, "allow"),
     }
+
+
+def test_distrust_of_all_that_link_to_a_blocked_host(spark):
+    """Scores equal those of a plain walk over the same links, and five linkers are blocked like one."""
+    links = {f"only{i}.org": {"bad.net": 1} for i in range(5)}
+    links |= {"mixed.org": {"bad.net": 1, "good.com": 9}, "good.com": {"friend.org": 2}, "far.org": {"only1.org": 1}}
+    pages = [(host, f"http://{host}/", "".join(f'<a href="http://{to}/x">' * n for to, n in out.items())) for host, out in links.items()]
+    pages += [("bad.net", "http://bad.net/es/", ""), ("friend.org", "http://friend.org/", None)]
+    rows = [(i, url, html) for i, (_, url, html) in enumerate(pages)]
+    got = {r.host: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    trust = seed_trust = {h: float(h == "good.com") for h, _, _ in pages}
+    distrust = seed_distrust = {h: float(h == "bad.net") for h, _, _ in pages}
+    weight = {(a, b): n / sum(out.values()) for a, out in links.items() for b, n in out.items()}
+    for _ in range(60):
+        trust = {h: 0.3 * seed_trust[h] + 0.7 * sum(trust[a] * w for (a, b), w in weight.items() if b == h) for h in trust}
+        distrust = {h: 0.3 * seed_distrust[h] + 0.7 * sum(distrust[b] * w for (a, b), w in weight.items() if a == h) for h in distrust}
+    for host, row in got.items():
+        assert abs(row.trust - trust[host]) < 1e-3 and abs(row.distrust - distrust[host]) < 1e-3
+    assert {h for h, r in got.items() if r.verdict == "block"} == {"bad.net", *(f"only{i}.org" for i in range(5))}

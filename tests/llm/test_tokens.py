@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rillet.llm import packing, token_files
+from rillet.llm.pieces import PieceEncoder
 from rillet.llm.token_counts import count_tokens, read_definition, tokenizer_file
 
 
@@ -71,3 +72,26 @@ def test_plan_uses_exact_complements():
     plan = packing.complement_plan(counts)
     # 620 places need seven sequences of 100, six of them full.
     assert plan[:, 3].max() + 1 == 7
+
+
+def thue_morse(first, second, steps):
+    """Two different words whose polynomial hashes modulo 2**64 agree for every odd base."""
+    a, b = first, second
+    for _ in range(steps):
+        a, b = a + b, b + a
+    return a, b
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_character_and_colliding_words(name):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    codes = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{chr(c)}1 {chr(c)}b" for c in codes[i : i + 40]) for i in range(0, len(codes), 40)]
+    texts += [*thue_morse("a", "b", 10), " ".join(thue_morse("a", "b", 11))]
+    encoder = PieceEncoder(read_definition(tokenizer_file(name)))
+    for i in range(0, len(texts), 2000):
+        some = texts[i : i + 2000]
+        ids, counts = encoder.encode(some)
+        want = [e.ids for e in library.encode_batch(some, add_special_tokens=False)]
+        assert counts.tolist() == list(map(len, want)) and ids.tolist() == [x for ids in want for x in ids]
+        assert (encoder.count(some) == counts).all()
