@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.text_arrays import slices, utf8_column
+from rillet.llm.worker_cache import kept
 
 UNKNOWN = "und"
 ORDER = 3
@@ -95,15 +96,10 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 400, sym
 class CodeLengths:
     """A model written out: bits of each symbol after any three symbols, by language."""
 
-    _made: dict[tuple, CodeLengths] = {}
-
     @classmethod
     def shared(cls, model: LanguageModel) -> CodeLengths:
         key = (model.languages, model.symbols, tuple((len(g), int(g.sum()), int(n.sum())) for g, n in zip(model.grams, model.counts)))
-        if key not in cls._made:
-            cls._made.clear()
-            cls._made[key] = cls(model)
-        return cls._made[key]
+        return kept(key, lambda: cls(model))
 
     def __init__(self, model: LanguageModel):
         size = self.size = model.symbols

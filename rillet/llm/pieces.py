@@ -18,6 +18,7 @@ import numpy as np
 
 from rillet.llm.text_arrays import PrefixHash, mix
 from rillet.llm.transducer import Transducer
+from rillet.llm.worker_cache import kept
 
 # Symbols of the split automaton. The three kinds of white space and the two
 # of apostrophes already know what follows them.
@@ -100,14 +101,11 @@ class PieceEncoder:
     """
 
     _kinds: np.ndarray | None = None
-    _made: dict[str, PieceEncoder] = {}
 
     @classmethod
     def shared(cls, definition: str) -> PieceEncoder:
-        """One encoder for each Python worker and tokenizer."""
-        if definition not in cls._made:
-            cls._made[definition] = cls(definition)
-        return cls._made[definition]
+        """The encoder that this Python worker keeps."""
+        return kept(definition, lambda: cls(definition))
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -189,10 +187,10 @@ class PieceEncoder:
         begins = np.flatnonzero(self.automaton.run(symbols))
         stops = np.append(begins[1:], len(codes))
         first = symbols[begins]
-        kept = first != END
+        filled = first != END
         if self.words_only:
-            kept &= first != WHITE
-        begins, stops = begins[kept], stops[kept]
+            filled &= first != WHITE
+        begins, stops = begins[filled], stops[filled]
         hashes = PrefixHash(codes).of(begins, stops)
         for i in np.flatnonzero(stops - begins > LONG_PIECE):
             piece = codes[begins[i] : stops[i]].tobytes()

@@ -197,7 +197,9 @@ def enough(shared: Column, sizes: Column) -> Column:
 
 
 def prefix_pairs(sets: DataFrame, tied: DataFrame) -> DataFrame:
-    """Pairs that share enough prefix shingles and are not yet tied to the same document.
+    """Pairs that share enough prefix shingles and are not yet tied together.
+
+    ``tied`` has the group (``tie``) of each ``doc_id`` that is linked to a smaller one.
 
     All prefixes follow one order, so nothing before a document's first listed
     shingle is shared with any other, and nothing outside the prefixes comes
@@ -205,8 +207,7 @@ def prefix_pairs(sets: DataFrame, tied: DataFrame) -> DataFrame:
     that each have too little left to share with one of their own size cannot
     link at all, so such sets never meet.
     """
-    tie = tied.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("tie"))
-    entries = sets.join(tie, "doc_id", "left").select(
+    entries = sets.join(tied, "doc_id", "left").select(
         F.posexplode("prefix").alias("position", "shingle"),
         "doc_id",
         F.coalesce("tie", "doc_id").alias("tie"),
@@ -251,7 +252,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     firsts = filled.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     near = verified_links(docs, bucket_pairs(firsts))
-    links = near.union(verified_links(docs, prefix_pairs(firsts, near)))
+    tied = connected_components(near).toDF("doc_id", "tie")
+    links = near.union(verified_links(docs, prefix_pairs(firsts, tied)))
     components = connected_components(links).toDF("first", "component")
     return (
         sets.select("doc_id", "n_shingles", "set1", "set2")
