@@ -7,7 +7,7 @@ the columns that they were given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.decontamination import find_leaks
@@ -33,11 +33,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of repeated runs of lines, and drop documents of which nothing is left."""
-    cut = remove_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''")
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    """Cut later copies of repeated runs of lines, and drop documents of which nothing is left.
+
+    A null or empty text stays as it is. ``n_chars`` follows the text.
+    """
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")], F.lit(0)).alias("others")
+    cut = remove_repeated_lines(docs.select("doc_id", "text", others)).where("n_removed = 0 or trim(text) <> ''")
+    n_chars = F.char_length("text")
+    columns = {c: F.col(c) if c in ("doc_id", "text") else F.col(f"others.`{c}`") for c in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = n_chars.cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[column.alias(c) for c, column in columns.items()])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,23 +52,33 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Ids may be null or repeated, so rows are numbered first. The numbers are
     stored, as another scan could deal them out differently.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    members = stored(groups.join(rows.select("_row", F.struct(F.isnull("doc_id"), "doc_id", "_row").alias("rank")), "_row"), "group-members")
+    rows = stored(docs.select(_given(docs), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "given.text")).select(F.col("doc_id").alias("row"), "component_id")
+    rank = F.struct(F.isnull("given.doc_id"), "given.doc_id", "row").alias("rank")
+    members = stored(groups.join(rows.select("row", rank), "row"), "group-members")
     several = members.groupBy("component_id").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = join_by_size(members, several, "component_id", "inner").where("_row <> first._row").select("_row")
-    return join_by_size(rows, copies, "_row", "left_anti").select(docs.columns)
+    copies = join_by_size(members, several, "component_id", "inner").where("row <> first.row").select("row")
+    return join_by_size(rows, copies, "row", "left_anti").select("given.*")
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, whether they have an id or not."""
-    keyed = docs.withColumn("_key", F.md5("text"))
-    leaks = find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return join_by_size(keyed, leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
+    keyed = docs.select(_given(docs), F.md5("text").alias("key"))
+    leaks = find_leaks(keyed.select(F.col("key").alias("doc_id"), "given.text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return join_by_size(keyed, leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("given.*")
+
+
+def _given(docs: DataFrame) -> Column:
+    """All columns as one, so that those a stage adds cannot clash with them."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("given")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
+    """Pack what is left into training sequences.
+
+    A null or empty text is packed as its end mark alone, and repeated rows are
+    packed each time.
+    """
     return pack_documents(docs, read_definition(tokenizer_file("word_bpe_49k.json")))
 
 
