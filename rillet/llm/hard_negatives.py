@@ -26,7 +26,7 @@ from rillet.llm.stored import stored
 # Most vectors in a tree and anchors in a group, on average. Smaller tables make
 # a tree for every core, of no fewer vectors than the last number.
 MOST_VECTORS, MOST_ANCHORS, FEWEST_VECTORS = 50_000, 50_000, 1_000
-LEAF_VECTORS = 256
+LEAF_VECTORS = 1024
 # A level's balls are at most so large a part of the ball above, or as small as so many can be.
 SHRINK, MOST_CHILDREN = 0.7, 16
 # Scores below this are exact in double precision.
