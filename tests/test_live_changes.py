@@ -3,11 +3,10 @@
 import os
 from collections import defaultdict
 
-import pyarrow.parquet as pq
 import pytest
 
 from rillet.operators import offsets
-from rillet.plans import cdc, jobs, ledger, streams
+from rillet.plans import cdc, ledger, streams
 from rillet.sinks.ledger import LedgerStore
 from rillet.sinks.messages import sender
 from rillet.sources.topics import read_records
