@@ -10,7 +10,9 @@ compared.
 Large groups of near copies would meet each other in every list. So equal sets
 are joined first; then each document is compared with the first document of
 its min-hash buckets, which ties most of such a group together with few
-comparisons; the prefix lists then need only pairs that are not yet tied.
+comparisons; the prefix lists then need only pairs that are not yet tied. Of
+those, pairs whose short parity sketches differ too much are left out where
+they meet: every differing bit stands for a shingle that only one set has.
 """
 
 from __future__ import annotations
@@ -31,14 +33,18 @@ PERCENT = 80
 COUNTERS, COUNTER_ROWS = 1 << 20, 64
 BUCKETS = 6
 MOST_SHARED = 4
+# 64-bit words of a set's parity sketch.
+SKETCH_WORDS = 4
 # Cost of comparing two sets, where reading one list entry costs 1.
 COMPARE_COST = 10
 
 _WORD_WEIGHTS = mix(np.arange(1000, 1000 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
+_SKETCH_SEED = mix(np.array([3000], np.uint64))[0]
 _BUCKET_SEEDS = mix(np.arange(2000, 2000 + BUCKETS, dtype=np.uint64))
 
 SET_SCHEMA = (
-    "doc_id long, n_shingles long, set1 long, set2 long, buckets array<long>, shared int, prefix array<long>"
+    "doc_id long, n_shingles long, set1 long, set2 long, buckets array<long>, shared int, prefix array<long>, "
+    "sketch array<long>"
 )
 
 
@@ -127,12 +133,23 @@ def adaptive_prefix(shingles: np.ndarray, counters: np.ndarray) -> tuple[int, np
     return int(shared[best]), shingles[order[: lengths[best]]]
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of shingles falls on it.
+
+    Shared shingles cancel out between two sketches, so they differ in at most
+    as many bits as there are shingles in only one of the sets.
+    """
+    bits = 64 * SKETCH_WORDS
+    places = (mix(shingles ^ _SKETCH_SEED) % np.uint64(bits)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=bits) % 2 == 1).view(np.int64)
+
+
 def prefix_table(docs: DataFrame, counters: np.ndarray) -> DataFrame:
-    """Size, identity, min-hash buckets and adaptive prefix of every document's set."""
+    """Size, identity, min-hash buckets, adaptive prefix and sketch of every document's set."""
 
     def describe(batches):
         for ids, sets in _each_set(batches):
-            columns = [[] for _ in range(6)]
+            columns = [[] for _ in range(7)]
             for shingles in sets:
                 full = len(shingles) > 0
                 shared, prefix = adaptive_prefix(shingles, counters) if full else (0, shingles)
@@ -143,13 +160,15 @@ def prefix_table(docs: DataFrame, counters: np.ndarray) -> DataFrame:
                     [int(mix(shingles ^ s).min().astype(np.int64)) for s in _BUCKET_SEEDS] if full else [],
                     shared,
                     prefix.astype(np.int64),
+                    parity_sketch(shingles),
                 )
                 for column, value in zip(columns, values):
                     column.append(value)
             longs = pa.int64()
-            types = [longs, longs, longs, pa.list_(longs), pa.int32(), pa.list_(longs)]
+            types = [longs, longs, longs, pa.list_(longs), pa.int32(), pa.list_(longs), pa.list_(longs)]
+            names = ["doc_id", "n_shingles", "set1", "set2", "buckets", "shared", "prefix", "sketch"]
             arrays = [pa.array(c, t) for c, t in zip(columns, types)]
-            yield pa.RecordBatch.from_arrays([ids, *arrays], ["doc_id", "n_shingles", "set1", "set2", "buckets", "shared", "prefix"])
+            yield pa.RecordBatch.from_arrays([ids, *arrays], names)
 
     return docs.select("doc_id", "text").mapInArrow(describe, SET_SCHEMA)
 
@@ -196,6 +215,13 @@ def enough(shared: Column, sizes: Column) -> Column:
     return shared * (100 + PERCENT) >= sizes * PERCENT
 
 
+def sketches_allow(x: str, y: str) -> Column:
+    """Whether the sketches of ``x`` and ``y`` leave the similarity within reach."""
+    differing = sum(F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i])) for i in range(SKETCH_WORDS))
+    sizes = F.col(f"{x}.n") + F.col(f"{y}.n")
+    return enough(sizes - differing, 2 * sizes)
+
+
 def prefix_pairs(sets: DataFrame, tied: DataFrame) -> DataFrame:
     """Pairs that share enough prefix shingles and are not yet tied together.
 
@@ -219,7 +245,8 @@ def prefix_pairs(sets: DataFrame, tied: DataFrame) -> DataFrame:
         entries.withColumn("low", F.min("tie").over(same)).withColumn("high", F.max("tie").over(same)).where("low < high")
     )
     reach = F.col("n") - F.min("position").over(Window.partitionBy("doc_id"))
-    lists = stored(mixed.drop("low", "high").withColumn("reach", reach), "prefix-lists")
+    sketched = mixed.drop("low", "high").withColumn("reach", reach).join(sets.select("doc_id", "sketch"), "doc_id")
+    lists = stored(sketched, "prefix-lists")
     lists = lists.withColumn("open", enough(F.col("reach"), 2 * F.col("n")))
     x, y = lists.where("open").alias("x"), lists.alias("y")
     after = F.least(F.col("x.n") - F.max("x.position"), F.col("y.n") - F.max("y.position")) - 1
@@ -227,6 +254,7 @@ def prefix_pairs(sets: DataFrame, tied: DataFrame) -> DataFrame:
         x.join(y, F.col("x.shingle") == F.col("y.shingle"))
         .where((F.col("x.doc_id") < F.col("y.doc_id")) | ~F.col("y.open"))
         .where((F.col("x.tie") != F.col("y.tie")) & enough(F.least("x.reach", "y.reach"), F.col("x.n") + F.col("y.n")))
+        .where(sketches_allow("x", "y"))
         .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), "x.n", "y.n")
         .agg(F.count("*").alias("matches"), F.min(F.least("x.shared", "y.shared")).alias("shared"), after.alias("after"))
         .where(F.col("matches") >= F.col("shared"))

@@ -4,9 +4,11 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
+
 from rillet.llm.decontamination import find_leaks
 from rillet.llm.line_dedup import remove_repeated_lines
-from rillet.llm.shingle_join import near_duplicate_groups
+from rillet.llm.shingle_join import near_duplicate_groups, parity_sketch
 from rillet.llm.suffix_dedup import remove_repeated_strings
 
 
@@ -29,6 +31,16 @@ def test_near_duplicate_groups(documents, empty, texts):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(1)
+    for size in (0, 1, 40, 300, 5000):
+        pool = np.unique(rng.integers(0, 1 << 63, size + 60, dtype=np.uint64))
+        a, b = pool[:size], pool[rng.integers(0, 60) :]
+        differing = sum(int(x).bit_count() for x in (parity_sketch(a) ^ parity_sketch(b)).view(np.uint64))
+        assert differing <= len(np.setxor1d(a, b))
+    assert not parity_sketch(pool[:0]).any()
+
+
 def test_repeated_strings(documents, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(t[k : k + 400] for t in data.values() for k in range(len(t) - 399))
