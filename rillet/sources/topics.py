@@ -8,7 +8,7 @@ operator downstream works unchanged on any of them.
 Landed tables may hold a record more than once (a producer retry lands the
 same ``(topic, partition, offset)`` twice, byte for byte). Operators that
 count records use :func:`distinct_records`; operators whose result is
-idempotent under repeats (minimum, distinct counts) skip that shuffle.
+idempotent under repeats (minimum, distinct counts) skip that step.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from rillet.operators.joins import join_dimension
+
 RECORD_SCHEMA = StructType(
     [
         StructField("topic", StringType()),
@@ -35,6 +37,8 @@ RECORD_SCHEMA = StructType(
     ]
 )
 
+POSITION = ["topic", "partition", "offset"]
+
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value"]
 
 
@@ -84,16 +88,24 @@ def spread(records: DataFrame) -> DataFrame:
     return records.repartition(target, "partition", "offset")
 
 
-def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``(topic, partition, offset)``.
+def distinct_records(
+    records: DataFrame, columns: list[str] | None = None, position: list[str] | None = None
+) -> DataFrame:
+    """One row per position (``topic, partition, offset``) of landed records.
 
-    Repeated landings are identical rows, so a plain ``distinct`` over the
-    wanted columns removes them. All columns are grouping keys, which keeps
-    the aggregation hash based (no sort), and the shuffle is spread by the
-    full row hash, so a hot partition of the topic does not land in one task.
+    ``records`` must come from files. Positions alone are counted first. Only
+    those that landed more than once are then looked up, and of their rows the
+    one stays whose file and row number have the smallest hash. Keys and values
+    are read once and stay in place, unless the repeated positions are too many
+    to send to every executor.
     """
+    position = position or POSITION
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
+    landings = records.select(*position, place).groupBy(*position)
+    repeated = landings.agg(F.min("_place").alias("_first"), F.count("*").alias("_times")).where("_times > 1").drop("_times")
     cols = columns or RECORD_COLUMNS
-    return records.select(*cols).distinct()
+    rows = records.select(*dict.fromkeys([*position, *cols]), place)
+    return join_dimension(rows, repeated, position).where("_first is null or _place = _first").select(*cols)
 
 
 def stream_path(path: str) -> str:

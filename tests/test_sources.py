@@ -1,9 +1,12 @@
 """Record sources: Kafka column mapping, stream paths, spreading small scans."""
 
 import datetime as dt
+import re
 
 from rillet.sources import topics
 
+from .compare import rows_of
+
 
 def test_kafka_columns_map_to_the_record_schema(spark):
     # Made-up rows in the Kafka source's column layout (binary key and value).
@@ -35,3 +38,17 @@ def test_small_scans_are_spread_and_large_ones_left_alone(spark, odd):
     assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     many = raw.repartition(spark.sparkContext.defaultParallelism * 2)
     assert topics.spread(many) is many
+
+
+def test_repeated_landings_go_without_shuffling_values(spark, odd, scratch):
+    """A record that landed again, in the same file or another one, counts once."""
+    landed = spark.read.schema(topics.RECORD_SCHEMA).parquet(topics.table_path(odd, "change_log"))
+    landed.write.parquet(f"{scratch}/log")
+    landed.where("offset % 3 = 0").write.mode("append").parquet(f"{scratch}/log")
+    log = spark.read.schema(topics.RECORD_SCHEMA).parquet(f"{scratch}/log")
+    once = topics.distinct_records(log)
+    assert rows_of(once) == rows_of(landed.select(*topics.RECORD_COLUMNS).distinct())
+    assert rows_of(topics.distinct_records(log, ["value"])) == rows_of(once.select("value"))
+    plan = once._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [topic" in plan and not re.search(r"Aggregate \[[^\]]*value", plan)
+    assert topics.distinct_records(log.where("false")).count() == 0
