@@ -20,7 +20,7 @@ from rillet.plans.activity import dau_index_documents as index_documents
 from rillet.session import new_run_dir
 from rillet.sinks.files import append_batch_by_day, overwrite_days, overwrite_partitions, read_or_none
 from rillet.sinks.ledger import LedgerStore
-from rillet.sources.topics import distinct_records, read_records, read_table, spread
+from rillet.sources.topics import read_records, read_table
 from rillet.streaming.consumer import BatchKey, LedgerConsumer
 
 DAU_SCHEMA = "mid string, uid string, ar string, ch string, vc string, dt string, hr string, mi string, ts long"
@@ -175,7 +175,7 @@ class Router:
 
     def stage(self, batch: DataFrame, key: BatchKey) -> DataFrame:
         """Parse the batch once; rejects keep their raw value, other rows drop it."""
-        recs = spread(distinct_records(batch, ["partition", "offset", "value"]))
+        recs = batch.select("partition", "offset", "value").distinct()
         tagged = self.tag(recs).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
         path = f"{self.out_dir}/staging/run_no={key.run_no}/batch_id={key.batch_id}"
         tagged.write.mode("overwrite").parquet(path)
@@ -336,8 +336,7 @@ class RawLander:
                                        start_unsaved_at)
 
     def handle(self, batch: DataFrame, key: BatchKey) -> None:
-        position = [c for c in self.columns if c not in ("key", "value")]
-        rows = distinct_records(batch, self.columns, position).withColumns(
+        rows = batch.select(*self.columns).distinct().withColumns(
             {"run_no": F.lit(key.run_no).cast("long"), "batch_id": F.lit(key.batch_id).cast("long")}
         )
         overwrite_partitions(rows, f"{self.out_dir}/landed", "run_no", "batch_id")

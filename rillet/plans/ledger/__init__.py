@@ -83,7 +83,7 @@ def topic_scan_from_offsets(
     """
     recs = read_records(spark, tables_dir, table, for_parsing=False)
     start_df = offsets.starts_frame(spark, starts) if starts is not None else midpoint_starts(recs)
-    return distinct_records(offsets.records_from(recs, start_df, unsaved="skip"))
+    return offsets.records_from(distinct_records(recs), start_df, unsaved="skip")
 
 
 def _topic_name(records: DataFrame) -> str | None:
@@ -107,7 +107,7 @@ def resume_ingest(
     starts = pos.select("topic", "partition", F.col("until_offset").alias("start"))
     if starts.isEmpty():
         return spark.createDataFrame([], recs.select(*RECORD_COLUMNS).schema)
-    return distinct_records(offsets.records_from(recs, starts, unsaved="earliest"))
+    return offsets.records_from(distinct_records(recs), starts, unsaved="earliest")
 
 
 def read_from_positions(spark: SparkSession, tables_dir: str, table: str, start_positions: str) -> DataFrame:
@@ -117,7 +117,7 @@ def read_from_positions(spark: SparkSession, tables_dir: str, table: str, start_
     :func:`rillet.sources.topics.kafka_stream_options`.
     """
     starts = offsets.starts_from_json(spark, start_positions)
-    return distinct_records(offsets.records_from(read_records(spark, tables_dir, table, for_parsing=False), starts))
+    return offsets.records_from(distinct_records(read_records(spark, tables_dir, table, for_parsing=False)), starts)
 
 
 def offset_ranges(spark: SparkSession, tables_dir: str, table: str = "event_log") -> DataFrame:

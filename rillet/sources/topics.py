@@ -88,9 +88,7 @@ def spread(records: DataFrame) -> DataFrame:
     return records.repartition(target, "partition", "offset")
 
 
-def distinct_records(
-    records: DataFrame, columns: list[str] | None = None, position: list[str] | None = None
-) -> DataFrame:
+def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per position (``topic, partition, offset``) of landed records.
 
     ``records`` must come from files. Positions alone are counted first. Only
@@ -99,13 +97,12 @@ def distinct_records(
     are read once and stay in place, unless the repeated positions are too many
     to send to every executor.
     """
-    position = position or POSITION
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
-    landings = records.select(*position, place).groupBy(*position)
+    landings = records.select(*POSITION, place).groupBy(*POSITION)
     repeated = landings.agg(F.min("_place").alias("_first"), F.count("*").alias("_times")).where("_times > 1").drop("_times")
     cols = columns or RECORD_COLUMNS
-    rows = records.select(*dict.fromkeys([*position, *cols]), place)
-    return join_dimension(rows, repeated, position).where("_first is null or _place = _first").select(*cols)
+    rows = records.select(*dict.fromkeys([*POSITION, *cols]), place)
+    return join_dimension(rows, repeated, POSITION).where("_first is null or _place = _first").select(*cols)
 
 
 def stream_path(path: str) -> str:
