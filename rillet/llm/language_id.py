@@ -4,8 +4,8 @@ For each language a tree of byte contexts up to three bytes long is counted
 over a bounded sample of labelled texts. A byte costs its code length after the
 longest context that has seen it, plus the escapes from the longer ones (escape
 method C). Statistics are frozen after training, so the cost of every context
-is written out once as a table, and the language that codes a whole text in
-the fewest bits wins.
+that was seen is written out once as a table, and the language that codes a
+whole text in the fewest bits wins.
 """
 
 from __future__ import annotations
@@ -94,7 +94,11 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 400, sym
 
 
 class CodeLengths:
-    """A model written out: bits of each symbol after any three symbols, by language."""
+    """A model written out: bits of each symbol after any three symbols, by language.
+
+    Most rows of three symbols occur in no language. They cost what their last
+    two do and share a block of the table with them, which keeps it small.
+    """
 
     @classmethod
     def shared(cls, model: LanguageModel) -> CodeLengths:
@@ -111,17 +115,33 @@ class CodeLengths:
         self.symbol[common] = np.arange(1, size)
         self.symbol[0] = 0
         self.symbol[65:91] = self.symbol[97:123]
-        self.table = np.empty((size**4, len(model.languages)), np.float32)
-        for at, (grams, counts) in enumerate(zip(model.grams, model.counts)):
-            code = np.zeros(len(grams), np.int64)
-            for shift in (24, 16, 8, 0):
-                code = code * size + self.symbol[(grams >> np.uint32(shift)) & np.uint32(255)]
-            n = np.bincount(code, counts, size**4).astype(np.float32).reshape([size] * 4)
-            self.table[:, at] = self.lengths(n).reshape(-1)
+        codes = [self.coded(grams) for grams in model.grams]
+        seen = np.unique(np.concatenate(codes) // size)
+        self.block = np.tile(np.arange(size**2, dtype=np.int32), size)
+        self.block[seen] = size**2 + np.arange(len(seen))
+        self.table = np.empty(((size**2 + len(seen)) * size, len(model.languages)), np.float32)
+        for at, (code, counts) in enumerate(zip(codes, model.counts)):
+            pairs = np.bincount(code % size**3, counts, size**3).astype(np.float32)
+            shorter = self.lengths(pairs.reshape([size] * 3)).reshape(-1, size)
+            place = np.searchsorted(seen, code // size) * size + code % size
+            own = np.bincount(place, counts, len(seen) * size).astype(np.float32).reshape(-1, size)
+            self.table[: size**3, at] = shorter.reshape(-1)
+            self.table[size**3 :, at] = self.escaping(own, shorter[seen % size**2]).reshape(-1)
+
+    def coded(self, grams: np.ndarray) -> np.ndarray:
+        """Four-byte strings as numbers of four symbols."""
+        code = np.zeros(len(grams), np.int64)
+        for shift in (24, 16, 8, 0):
+            code = code * self.size + self.symbol[(grams >> np.uint32(shift)) & np.uint32(255)]
+        return code
 
     def lengths(self, counts: np.ndarray) -> np.ndarray:
         """Bits of the last symbol after the ones before it, escaping to shorter contexts."""
-        shorter = self.lengths(counts.sum(0)) if counts.ndim > 1 else np.float32(np.log2(self.size))
+        return self.escaping(counts, self.lengths(counts.sum(0)) if counts.ndim > 1 else np.float32(np.log2(self.size)))
+
+    @staticmethod
+    def escaping(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Bits of the last symbol, where ``shorter`` has those after one symbol less."""
         total, kinds = counts.sum(-1, keepdims=True), (counts > 0).sum(-1, keepdims=True)
         with np.errstate(divide="ignore", invalid="ignore"):
             hit = np.log2((total + kinds) / counts)
@@ -131,14 +151,14 @@ class CodeLengths:
     def bits(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Code length of every text under every language."""
         symbols = self.symbol[data]
-        code = symbols.copy()
+        context = np.zeros_like(symbols)
         for back in range(1, ORDER + 1):
             before = np.zeros_like(symbols)
             before[back:] = symbols[:-back]
             for step in range(back):
                 before[(starts + step)[starts + step < len(data)]] = 0
-            code += before * self.size**back
-        return np.add.reduceat(self.table[code], starts, axis=0, dtype=np.float64)
+            context += before * self.size ** (back - 1)
+        return np.add.reduceat(self.table[self.block[context] * self.size + symbols], starts, axis=0, dtype=np.float64)
 
 
 def language_column(model: LanguageModel, text: Column) -> Column:

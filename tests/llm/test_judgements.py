@@ -3,10 +3,11 @@
 import hashlib
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from rillet.llm.fingerprints import edit_sensitivity
-from rillet.llm.language_id import language_column, train_language_model
+from rillet.llm.language_id import CodeLengths, LanguageModel, language_column, train_language_model
 from rillet.llm.url_filter import judge_urls
 
 
@@ -24,6 +25,34 @@ def test_languages_of_unseen_texts(spark):
     assert docs.select(language_column(none, F.col("text"))["lang_pred"].alias("p")).distinct().collect() == [("und",)]
 
 
+def test_code_lengths_of_seen_and_unseen_contexts():
+    """Bits equal those of a plain walk over all contexts, and the table grows with the contexts seen."""
+    rng = np.random.default_rng(2)
+    grams = [np.unique(rng.integers(97, 109, (300, 4)) @ (1 << np.array([24, 16, 8, 0]))).astype(np.uint32) for _ in range(2)]
+    counts = [rng.integers(1, 9, len(g)) for g in grams]
+    lengths = CodeLengths(LanguageModel(("aa", "bb"), tuple(grams), tuple(counts)))
+    text = rng.integers(97, 111, 400).astype(np.uint8)
+    symbols = [0, 0, 0, *lengths.symbol[text].tolist()]
+
+    def bits(seen, context, symbol):
+        after = {}
+        for gram, n in seen:
+            if gram[3 - len(context) : 3] == context:
+                after[gram[3]] = after.get(gram[3], 0) + n
+        total, kinds = sum(after.values()), len(after)
+        if symbol in after:
+            return np.log2((total + kinds) / after[symbol])
+        shorter = bits(seen, context[1:], symbol) if context else np.log2(lengths.size)
+        return shorter + (np.log2((total + kinds) / kinds) if total else 0)
+
+    want = []
+    for g, n in zip(grams, counts):
+        seen = [(tuple(lengths.symbol[list(int(x).to_bytes(4, "big"))].tolist()), int(k)) for x, k in zip(g, n)]
+        want.append(sum(bits(seen, tuple(symbols[i : i + 3]), symbols[i + 3]) for i in range(len(text))))
+    assert np.allclose(lengths.bits(text, np.array([0])), [want], rtol=1e-5)
+    assert lengths.table.nbytes < 2_000_000
+
+
 def test_fingerprints(documents, texts):
     got = {r.doc_id: r for r in edit_sensitivity(documents).collect()}
     order = sorted(texts, reverse=True)
