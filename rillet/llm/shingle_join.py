@@ -11,8 +11,9 @@ Large groups of near copies would meet each other in every list. So equal sets
 are joined first; then each document is compared with the first document of
 its min-hash buckets, which ties most of such a group together with few
 comparisons; the prefix lists then need only pairs that are not yet tied. Of
-those, pairs whose short parity sketches differ too much are left out where
-they meet: every differing bit stands for a shingle that only one set has.
+those, pairs that first meet too late in their prefixes, or whose short parity
+sketches differ too much, are left out where they meet: every differing bit
+stands for a shingle that only one set has.
 """
 
 from __future__ import annotations
@@ -222,16 +223,16 @@ def sketches_allow(x: str, y: str) -> Column:
     return enough(sizes - differing, 2 * sizes)
 
 
-def prefix_pairs(sets: DataFrame, tied: DataFrame) -> DataFrame:
-    """Pairs that share enough prefix shingles and are not yet tied together.
-
-    ``tied`` has the group (``tie``) of each ``doc_id`` that is linked to a smaller one.
+def prefix_meetings(sets: DataFrame, tied: DataFrame) -> DataFrame:
+    """One row for each early prefix shingle that two sets share, if they can link and are not yet tied together.
 
     All prefixes follow one order, so nothing before a document's first listed
-    shingle is shared with any other, and nothing outside the prefixes comes
-    before the last match. Both bound what two sets can share at most. Two sets
-    that each have too little left to share with one of their own size cannot
-    link at all, so such sets never meet.
+    shingle is shared with any other. Two sets that each have too little left to
+    share with one of their own size cannot link at all, so such sets never meet.
+
+    Of two sets that link, only the first ``shared`` matches count. Fewer matches
+    than that come before each of them, and all others after it, so a match
+    after which too little is left is not one of them.
     """
     entries = sets.join(tied, "doc_id", "left").select(
         F.posexplode("prefix").alias("position", "shingle"),
@@ -249,12 +250,27 @@ def prefix_pairs(sets: DataFrame, tied: DataFrame) -> DataFrame:
     lists = stored(sketched, "prefix-lists")
     lists = lists.withColumn("open", enough(F.col("reach"), 2 * F.col("n")))
     x, y = lists.where("open").alias("x"), lists.alias("y")
-    after = F.least(F.col("x.n") - F.max("x.position"), F.col("y.n") - F.max("y.position")) - 1
+    left = F.least(F.col("x.n") - F.col("x.position"), F.col("y.n") - F.col("y.position"))
     return (
         x.join(y, F.col("x.shingle") == F.col("y.shingle"))
         .where((F.col("x.doc_id") < F.col("y.doc_id")) | ~F.col("y.open"))
         .where((F.col("x.tie") != F.col("y.tie")) & enough(F.least("x.reach", "y.reach"), F.col("x.n") + F.col("y.n")))
+        .where(enough(left + F.least("x.shared", "y.shared") - 1, F.col("x.n") + F.col("y.n")))
         .where(sketches_allow("x", "y"))
+    )
+
+
+def prefix_pairs(sets: DataFrame, tied: DataFrame) -> DataFrame:
+    """Pairs that share enough prefix shingles and are not yet tied together.
+
+    ``tied`` has the group (``tie``) of each ``doc_id`` that is linked to a smaller one.
+
+    Nothing outside the prefixes comes before the last match, which bounds what
+    two sets can share at most.
+    """
+    after = F.least(F.col("x.n") - F.max("x.position"), F.col("y.n") - F.max("y.position")) - 1
+    return (
+        prefix_meetings(sets, tied)
         .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), "x.n", "y.n")
         .agg(F.count("*").alias("matches"), F.min(F.least("x.shared", "y.shared")).alias("shared"), after.alias("after"))
         .where(F.col("matches") >= F.col("shared"))

@@ -8,7 +8,7 @@ import numpy as np
 
 from rillet.llm.decontamination import find_leaks
 from rillet.llm.line_dedup import remove_repeated_lines
-from rillet.llm.shingle_join import near_duplicate_groups, parity_sketch
+from rillet.llm.shingle_join import near_duplicate_groups, parity_sketch, prefix_meetings, prefix_table, shingle_frequencies
 from rillet.llm.suffix_dedup import remove_repeated_strings
 
 
@@ -41,6 +41,19 @@ def test_sketches_never_overstate_a_difference():
     assert not parity_sketch(pool[:0]).any()
 
 
+def test_sets_just_below_the_similarity_do_not_meet(spark):
+    """Sets that share 340 shingles of 400 meet nowhere; those that share 380 do."""
+    body = [f"w{i}" for i in range(344)]
+    rows = [(i, " ".join([*body, *(f"own{i}-{k}" for k in range(60))])) for i in range(6)]
+    rows += [(i, " ".join([*(f"v{k}" for k in range(384)), *(f"own{i}-{k}" for k in range(20))])) for i in (7, 8)]
+    # Short texts that repeat the own words of the first six, so that no list ends early for want of company.
+    rows += [(10 + i, " ".join(f"own{i}-{k}" for k in range(60))) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = prefix_table(docs, shingle_frequencies(docs))
+    met = prefix_meetings(sets, spark.createDataFrame([], "doc_id long, tie long")).select("x.doc_id", "y.doc_id")
+    assert {tuple(r) for r in met.collect()} == {(7, 8)}
+
+
 def test_repeated_strings(documents, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(t[k : k + 400] for t in data.values() for k in range(len(t) - 399))
