@@ -42,6 +42,8 @@ LONG_PIECE = 128
 # A cache of pieces starts again when it holds this many.
 MOST_PIECES = 2_000_000
 SLOTS = 1 << 22
+# Pieces encoded at once: the library's results take far more memory than their ids.
+BATCH_PIECES = 4096
 
 
 def split_automaton(words_only: bool) -> Transducer:
@@ -160,7 +162,10 @@ class PieceEncoder:
 
     def add(self, pieces: list[str]) -> np.ndarray:
         """Encode new pieces; returns their entry numbers."""
-        found = [e.ids for e in self.library.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = []
+        for at in range(0, len(pieces), BATCH_PIECES):
+            batch = self.library.encode_batch_fast(pieces[at : at + BATCH_PIECES], add_special_tokens=False)
+            found += [e.ids for e in batch]
         lengths = np.fromiter(map(len, found), np.int32, len(found))
         total = int(lengths.sum())
         while self.stored + total > len(self.ids):

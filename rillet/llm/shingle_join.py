@@ -174,33 +174,21 @@ def prefix_table(docs: DataFrame, counters: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, SET_SCHEMA)
 
 
-def linked(a: Column, b: Column) -> Column:
-    """Whether two stored sets reach the similarity."""
-
-    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
-        for x, y in zip(left, right):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-        return pa.array(found, pa.bool_())
-
-    return F.arrow_udf(compare, "boolean")(a, b)
-
-
 def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of documents whose whole shingle sets reach the similarity."""
     pairs = stored(pairs, "pairs")
 
     def store(batches):
         for ids, sets in _each_set(batches):
-            yield pa.RecordBatch.from_arrays([ids, pa.array([x.tobytes() for x in sets], pa.binary())], ["id", "shingles"])
+            shingles = pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([ids, shingles], ["id", "shingles"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     involved = join_by_size(docs.select("doc_id", "text"), wanted, "doc_id", "left_semi")
-    sets = stored(involved.mapInArrow(store, "id long, shingles binary").dropDuplicates(["id"]), "shingle-sets")
+    sets = stored(involved.mapInArrow(store, "id long, shingles array<long>").dropDuplicates(["id"]), "shingle-sets")
     left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    links = pairs.join(right, "b").join(left, "a").where(linked(F.col("set_a"), F.col("set_b")))
+    shared, sizes = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
+    links = pairs.join(right, "b").join(left, "a").where(enough(shared, sizes))
     return stored(links.select("a", "b"), "links")
 
 

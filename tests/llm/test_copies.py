@@ -2,14 +2,18 @@
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from rillet.llm.decontamination import find_leaks
 from rillet.llm.line_dedup import remove_repeated_lines
 from rillet.llm.shingle_join import near_duplicate_groups, parity_sketch, prefix_meetings, prefix_table, shingle_frequencies
+from rillet.llm.shingle_join import shingle_sets
 from rillet.llm.suffix_dedup import remove_repeated_strings
+from rillet.llm.text_arrays import slices, utf8_column
 
 
 def shingles(text):
@@ -31,6 +35,19 @@ def test_near_duplicate_groups(documents, empty, texts):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_sets_of_a_large_batch_need_little_memory_at_once():
+    texts = [" ".join(f"w{i}-{k}" for k in range(300)) for i in range(2000)]
+    data, offsets = utf8_column(pa.RecordBatch.from_pydict({"text": texts}), "text")
+    tracemalloc.start()
+    try:
+        found = sum(len(s) for a, b in slices(offsets) for s in shingle_sets(data, offsets[a : b + 1]))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 2000 * 296
+    assert most < 20_000_000
+
+
 def test_sketches_never_overstate_a_difference():
     rng = np.random.default_rng(1)
     for size in (0, 1, 40, 300, 5000):
