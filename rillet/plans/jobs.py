province_ingest_stream: stage only messages that are routed or rejected

Symptom: The Canal router behind the province stream wrote every parsed message to its staging table and read all of them back twice, once for destinations and once for the quarantine.
Evidence: On the small tables 18,451 records came in, but the run read 59,178 rows. A third of what was staged were updates and deletes, which neither step takes.
Fix: Messages that are neither inserts nor rejects are left out of the staging table. The Maxwell router does the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 898 -> 816 s, shuffle 1.36 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 2.96 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 2513 -> 2911 s, shuffle 8.11 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 30.01 -> 15.41 GB, longest task 19 -> 27 s, peak JVM execution memory of a task 252 -> 336 MB; with hot keys, at 1 GB of input CPU 863 -> 807 s, shuffle 1.36 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 2.96 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.cdc import CANAL_INSERT, MAXWELL_INSERT_TYPES
 from rillet.functions.events import with_event_fields
 from rillet.operators import cdc, dedup, upsert
 from rillet.plans.activity import DEFAULT_INDEX_PREFIX, device_day_rows, index_name
@@ -150,20 +151,21 @@ class Router:
     """Routes rows of change messages to ``ods_<table>`` destinations, resumably.
 
     Per batch: de-duplicate repeated landings, parse and tag every message
-    once into a staging table under the batch's key, then write the routed
-    rows under ``topic=<destination>/run_no=/batch_id=`` in one write and the
-    rejects beside them, and only then save the batch's positions. With ``send``
-    (see :func:`rillet.sinks.messages.sender`) every routed row also goes out as a
-    message to the topic that it names.
+    once, and keep inserts and rejects in a staging table under the batch's key.
+    Then write the routed rows under ``topic=<destination>/run_no=/batch_id=`` in
+    one write and the rejects beside them, and only then save the batch's
+    positions. With ``send`` (see :func:`rillet.sinks.messages.sender`) every
+    routed row also goes out as a message to the topic that it names.
     """
 
     def __init__(self, spark: SparkSession, records: DataFrame, out_dir: str, group_id: str,
-                 tag, routes_from, rejects_from, routed_schema: str, routed_columns: list[str],
+                 tag, insert_types: list[str], routes_from, rejects_from, routed_schema: str, routed_columns: list[str],
                  base_ledger: DataFrame | None = None, send: Callable[[DataFrame], None] | None = None):
         self.spark = spark
         self.out_dir = out_dir
         self.send = send
         self.tag = tag
+        self.insert_types = insert_types
         self.routes_from = routes_from
         self.rejects_from = rejects_from
         self.routed_schema = routed_schema
@@ -174,9 +176,11 @@ class Router:
         self.consumer = LedgerConsumer(spark, records, self.store, self.topic, group_id)
 
     def stage(self, batch: DataFrame, key: BatchKey) -> DataFrame:
-        """Parse the batch once; rejects keep their raw value, other rows drop it."""
+        """Parse the batch once and keep what is routed or rejected; only rejects keep their raw value."""
         recs = batch.select("partition", "offset", "value").distinct()
-        tagged = self.tag(recs).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+        rejected = F.col("reason").isNotNull()
+        needed = self.tag(recs).where(F.col("type").isin(self.insert_types) | rejected)
+        tagged = needed.withColumn("value", F.when(rejected, F.col("value")))
         path = f"{self.out_dir}/staging/run_no={key.run_no}/batch_id={key.batch_id}"
         tagged.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(tagged.schema).parquet(path)
@@ -223,7 +227,7 @@ class Router:
 class CanalRouter(Router):
     def __init__(self, spark: SparkSession, records: DataFrame, out_dir: str, group_id: str = "canal_router",
                  base_ledger: DataFrame | None = None, send: Callable[[DataFrame], None] | None = None):
-        super().__init__(spark, records, out_dir, group_id, cdc.tag_canal, cdc.canal_routes_from_tagged,
+        super().__init__(spark, records, out_dir, group_id, cdc.tag_canal, [CANAL_INSERT], cdc.canal_routes_from_tagged,
                          cdc.canal_rejects_from_tagged, ROUTED_SCHEMA, ROUTED_COLUMNS, base_ledger, send)
 
 
@@ -233,8 +237,8 @@ MAXWELL_ROUTED_SCHEMA = "partition int, offset long, value string, topic string,
 class MaxwellRouter(Router):
     def __init__(self, spark: SparkSession, records: DataFrame, out_dir: str, group_id: str = "maxwell_router",
                  base_ledger: DataFrame | None = None):
-        super().__init__(spark, records, out_dir, group_id, cdc.tag_maxwell, cdc.maxwell_routes_from_tagged,
-                         cdc.maxwell_rejects_from_tagged, MAXWELL_ROUTED_SCHEMA,
+        super().__init__(spark, records, out_dir, group_id, cdc.tag_maxwell, MAXWELL_INSERT_TYPES,
+                         cdc.maxwell_routes_from_tagged, cdc.maxwell_rejects_from_tagged, MAXWELL_ROUTED_SCHEMA,
                          ["partition", "offset", "topic", "value"], base_ledger)
 
 

@@ -10,7 +10,7 @@ from rillet.plans import cdc as C
 from rillet.plans import jobs as J
 from rillet.plans import streams as S
 from rillet.sinks.ledger import LedgerStore
-from rillet.sources.topics import read_records, read_table
+from rillet.sources.topics import RECORD_SCHEMA, read_records, read_table
 
 from .compare import rows_of
 from .test_streams import split_table, write_some
@@ -60,3 +60,25 @@ def test_group_that_starts_at_the_latest_record_lands_what_arrives_later(spark,
     records = read_records(spark, tables, "maxwell_log").select("partition", "offset").distinct().collect()
     want = sorted((r.partition, r.offset) for r in records if r.offset > ends.get(r.partition, -1))
     assert sorted((r.partition, r.offset) for r in got) == want and want
+
+
+def test_router_keeps_no_message_that_it_neither_routes_nor_rejects(spark, scratch):
+    messages = [  # made up for the test
+        '{"type":"INSERT","table":"t","data":[{"id":1},{"id":2}]}',
+        '{"type":"UPDATE","table":"t","data":[{"id":1}]}',
+        '{"type":"DELETE","table":"t","data":[{"id":1}]}',
+        '{"type":"insert","table":"t","data":[{"id":1}]}',
+        '{"table":"t","data":[{"id":1}]}',
+        '{"type":"INSERT","table":null,"data":[{"id":1}]}',
+        "not json",
+        None,
+    ]
+    rows = [("feed", 0, i, None, value, None) for i, value in enumerate(messages)]
+    out = os.path.join(scratch, "router")
+    os.makedirs(os.path.join(scratch, "tables"))
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(os.path.join(scratch, "tables", "change_log.parquet"))
+    routed = S.canal_routing_stream(spark, os.path.join(scratch, "tables"), out_dir=out)
+    assert rows_of(routed.select("offset", "pos")) == [(0, 0), (0, 1)]
+    router = J.CanalRouter(spark, read_records(spark, os.path.join(scratch, "tables"), "change_log"), out)
+    assert {(r.offset, r.reason) for r in router.rejects().collect()} == {(5, "no_table"), (6, "malformed"), (7, "malformed")}
+    assert {r.offset for r in spark.read.parquet(f"{out}/staging").collect()} == {0, 5, 6, 7}
