canal_routing_stream: drop repeated records once, read positions once

Symptom: A live router dropped repeated landings by position, then shuffled whole messages again to drop repeats that were already gone. To save its positions it went through the micro-batch twice.
Evidence: 128 MB were shuffled on the 0.03 GB of tables, half of it by the second removal of repeats, and the plan scanned the stored micro-batch three times.
Fix: Batch jobs drop repeats before they hand over a batch, and streams hand theirs over as it is. The furthest position of each partition comes from one pass. Landers do the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 728 -> 629 s, shuffle 1.36 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 3.24 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 2417 -> 2152 s, shuffle 8.11 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 31.12 -> 17.07 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 252 -> 336 MB; with hot keys, at 1 GB of input CPU 670 -> 588 s, shuffle 1.36 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 3.24 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -150,11 +150,10 @@ def daily_bulk_sink(spark: SparkSession, tables_dir: str, batch_id: int = 0, out
 class Router:
     """Routes rows of change messages to ``ods_<table>`` destinations, resumably.
 
-    Per batch: de-duplicate repeated landings, parse and tag every message
-    once, and keep inserts and rejects in a staging table under the batch's key.
-    Then write the routed rows under ``topic=<destination>/run_no=/batch_id=`` in
-    one write and the rejects beside them, and only then save the batch's
-    positions. With ``send`` (see :func:`rillet.sinks.messages.sender`) every
+    Per batch, which holds every record once: parse and tag every message, and keep
+    inserts and rejects in a staging table under the batch's key. Then write the
+    routed rows under ``topic=<destination>/run_no=/batch_id=`` in one write and the
+    rejects beside them, and only then save the batch's positions. With ``send`` (see :func:`rillet.sinks.messages.sender`) every
     routed row also goes out as a message to the topic that it names.
     """
 
@@ -177,7 +176,7 @@ class Router:
 
     def stage(self, batch: DataFrame, key: BatchKey) -> DataFrame:
         """Parse the batch once and keep what is routed or rejected; only rejects keep their raw value."""
-        recs = batch.select("partition", "offset", "value").distinct()
+        recs = batch.select("partition", "offset", "value")
         rejected = F.col("reason").isNotNull()
         needed = self.tag(recs).where(F.col("type").isin(self.insert_types) | rejected)
         tagged = needed.withColumn("value", F.when(rejected, F.col("value")))
@@ -214,7 +213,9 @@ class Router:
         return self.consumer.committed(data).select(*columns)
 
     def run(self, max_records: int | None = None, stop: dict[int, int] | None = None) -> list[BatchKey]:
-        return self.consumer.run(self.handle, max_records, stop)
+        """Route what is unread; records that landed more than once count once."""
+        once = lambda batch, key: self.handle(batch.select("partition", "offset", "value").distinct(), key)
+        return self.consumer.run(once, max_records, stop)
 
     def routed(self) -> DataFrame:
         """Routed rows of committed batches."""
@@ -323,7 +324,10 @@ LANDED_SCHEMA = "topic string, partition int, offset long, key string, value str
 
 
 class RawLander:
-    """Lands records unchanged, exactly once, saving positions per batch."""
+    """Lands records unchanged, exactly once, saving positions per batch.
+
+    ``handle`` takes batches without repeats.
+    """
 
     def __init__(self, spark: SparkSession, records: DataFrame, out_dir: str, group_id: str,
                  columns: list[str], schema: str, base_ledger: DataFrame | None = None,
@@ -340,13 +344,15 @@ class RawLander:
                                        start_unsaved_at)
 
     def handle(self, batch: DataFrame, key: BatchKey) -> None:
-        rows = batch.select(*self.columns).distinct().withColumns(
+        rows = batch.select(*self.columns).withColumns(
             {"run_no": F.lit(key.run_no).cast("long"), "batch_id": F.lit(key.batch_id).cast("long")}
         )
         overwrite_partitions(rows, f"{self.out_dir}/landed", "run_no", "batch_id")
 
     def run(self, max_records: int | None = None, stop: dict[int, int] | None = None) -> list[BatchKey]:
-        return self.consumer.run(self.handle, max_records, stop)
+        """Land what is unread; records that landed more than once count once."""
+        once = lambda batch, key: self.handle(batch.select(*self.columns).distinct(), key)
+        return self.consumer.run(once, max_records, stop)
 
     def landed(self) -> DataFrame:
         data = read_or_none(self.spark, f"{self.out_dir}/landed", self.schema)

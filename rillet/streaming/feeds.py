@@ -3,7 +3,8 @@
 A stream hands each micro-batch to the job under the batch's own key, and the
 job saves its positions after its data. Spark repeats a batch that did not
 finish with the same records and the same key, so the job writes it over itself.
-Repeated landings are dropped by position, however far apart they arrive.
+Repeated landings are dropped by position, however far apart they arrive, so the
+job gets every record once.
 """
 
 from __future__ import annotations
@@ -64,10 +65,11 @@ def start(job, stream: DataFrame, trigger: dict, record_key: tuple[str, ...] = (
         # The state behind the stream is read once, for the data and the positions.
         batch = batch.persist()
         job.handle(batch, BatchKey(run_no, batch_id))
-        ends = offsets.offset_ranges(batch).select("topic", "partition", "until_offset")
-        own = consumer.saves().where((F.col("run_no") == run_no) & (F.col("batch_id") < batch_id))
-        reached = own.select("topic", "partition", "until_offset").join(ends, ["topic", "partition"], "left_semi")
-        latest = ends.union(reached).groupBy("topic", "partition").agg(F.max("until_offset").alias("until_offset"))
+        ends = offsets.offset_ranges(batch).select("topic", "partition", "until_offset", F.lit(True).alias("read"))
+        own = consumer.saves().where((F.col("run_no") == run_no) & (F.col("batch_id") < batch_id) & F.col("partition").isNotNull())
+        reached = own.select("topic", "partition", "until_offset", F.lit(False).alias("read"))
+        furthest = [F.max(column).alias(column) for column in ("until_offset", "read")]
+        latest = ends.union(reached).groupBy("topic", "partition").agg(*furthest).where("read")
         consumer.store.save(offsets.batch_saves(latest, consumer.group_id, run_no, batch_id))
         batch.unpersist()
 

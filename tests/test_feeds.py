@@ -82,3 +82,27 @@ def test_router_keeps_no_message_that_it_neither_routes_nor_rejects(spark, scrat
     router = J.CanalRouter(spark, read_records(spark, os.path.join(scratch, "tables"), "change_log"), out)
     assert {(r.offset, r.reason) for r in router.rejects().collect()} == {(5, "no_table"), (6, "malformed"), (7, "malformed")}
     assert {r.offset for r in spark.read.parquet(f"{out}/staging").collect()} == {0, 5, 6, 7}
+
+
+def test_batch_jobs_drop_repeated_landings_before_they_handle_a_batch(spark, odd, scratch, monkeypatch):
+    records = read_records(spark, odd, "change_log")
+    router = J.CanalRouter(spark, records, os.path.join(scratch, "router"))
+    lander = J.RawLander(spark, records, os.path.join(scratch, "lander"), "lander", ["topic", "partition", "offset", "key", "value"], J.LANDED_SCHEMA)
+    positions = records.select("partition", "offset").distinct().count()
+    assert positions < records.count()
+    for job in (router, lander):
+        handed = []
+        monkeypatch.setattr(job, "handle", lambda batch, key: handed.append(batch.count()))
+        job.run()
+        assert handed == [positions]
+
+
+def test_stream_saves_the_furthest_position_of_the_partitions_in_a_batch(spark, scratch):
+    """Offsets may arrive out of order; a partition without records in a batch gets no save."""
+    folder, out = os.path.join(scratch, "tables", "change_log.parquet"), os.path.join(scratch, "router")
+    for positions in ([(0, 7), (1, 2), (None, 9)], [(0, 3), (0, 3), (None, 4)], [(1, 5)]):
+        rows = [("feed", partition, offset, None, "{}", None) for partition, offset in positions]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        S.canal_routing_stream(spark, os.path.join(scratch, "tables"), out_dir=out)
+    saves = LedgerStore(spark, f"{out}/ledger").read().select("batch_id", "partition", "until_offset").collect()
+    assert {tuple(r) for r in saves} == {(0, 0, 8), (0, 1, 3), (0, None, 10), (1, 0, 8), (1, None, 5), (2, 1, 6)}
